@@ -1,0 +1,191 @@
+"""Boosted trees with L1 and L2 penalties on the leaf values, which MLlib does not offer.
+
+The objective is that of Chen and Guestrin (2016). Each pass over the data sums the residuals per
+node, feature and bin, and one level of splits is chosen from those sums.
+
+A tree is stored level by level as the ``(feature, threshold)`` of each node, whose children are
+nodes ``2 n`` and ``2 n + 1`` of the next level. A node that is not worth splitting sends all its
+rows left, so all leaves lie on the last level.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+from pyspark import RDD, StorageLevel
+from pyspark.ml import Model
+from pyspark.sql import DataFrame
+
+from fleetlife.functions.matrices import map_matrix
+from fleetlife.models.base import HeldOut, Regressor, balance, with_prediction
+from fleetlife.models.blocks import Block, reduce_blocks, to_blocks, trains_on
+from fleetlife.stages import Stage
+
+MIN_ROWS_PER_TASK = 4_000
+TREES_PER_CHECKPOINT = 10
+MIN_GAIN = 1e-6
+
+# Binned features (row by feature), and training mask and residuals (both model by row).
+State = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+# The feature and the last left bin of each node of one level, both model by node.
+Level = tuple[np.ndarray, np.ndarray]
+
+
+@dataclass(eq=False)
+class PenalisedBoosting(Regressor):
+    """Squared-error boosting in which ``l1`` and ``l2`` shrink both split gains and leaf values."""
+
+    trees: int = 100
+    max_depth: int = 6
+    learning_rate: float = 0.3
+    l1: float = 0.0
+    l2: float = 1.0
+    max_bins: int = 64
+
+    def _fit_rows(self, rows: DataFrame, held_out: HeldOut) -> list["PenalisedBoostingModel"]:
+        if self.max_depth < 1 or not 2 <= self.max_bins <= 256:
+            raise ValueError("max_depth must be at least 1, and max_bins between 2 and 256")
+        rows = balance(rows, MIN_ROWS_PER_TASK)
+        edges = self._bin_edges(rows)
+        blocks = to_blocks(rows, self.features)
+        total, count = reduce_blocks(blocks, partial(_label_sums, held_out=held_out))
+        start = total / count
+        begin = partial(_begin, edges=edges, start=start, held_out=held_out)
+        grown = self._boost(blocks.map(begin))
+        return [
+            PenalisedBoostingModel(
+                list(self.features),
+                float(start[model]),
+                [_export(levels, leaves, edges, model) for levels, leaves in grown],
+            )
+            for model in range(len(held_out))
+        ]
+
+    def _bin_edges(self, rows: DataFrame) -> np.ndarray:
+        """Each feature's upper bin edges: its quantiles, then infinity."""
+        shares = [step / self.max_bins for step in range(1, self.max_bins)]
+        quantiles = rows.approxQuantile(list(self.features), shares, 0.1 / self.max_bins)
+        return np.pad(quantiles, [(0, 0), (0, 1)], constant_values=np.inf)
+
+    def _boost(self, state: RDD[State]) -> list[tuple[list[Level], np.ndarray]]:
+        grown, cached = [], []
+        try:
+            for tree_nr in range(1, self.trees + 1):
+                cached.append(state.persist(StorageLevel.MEMORY_AND_DISK))
+                if tree_nr % TREES_PER_CHECKPOINT == 0:
+                    state.checkpoint()
+                levels, leaves = self._grow_tree(state)
+                grown.append((levels, leaves))
+                if len(cached) > 1:
+                    cached.pop(0).unpersist()
+                state = state.map(partial(_subtract_tree, levels=levels, leaves=leaves))
+        finally:
+            for rdd in cached:
+                rdd.unpersist()
+        return grown
+
+    def _grow_tree(self, state: RDD[State]) -> tuple[list[Level], np.ndarray]:
+        levels = []
+        for _ in range(self.max_depth):
+            sums = reduce_blocks(state, partial(_histograms, levels=levels, n_bins=self.max_bins))
+            level, child_sums = self._best_splits(sums)
+            levels = [*levels, level]
+        return levels, self.learning_rate * self._leaf_values(child_sums)
+
+    def _best_splits(self, histograms: np.ndarray) -> tuple[Level, np.ndarray]:
+        """Each node's best split, and the residual sums and counts of the resulting children."""
+        below = histograms.cumsum(axis=-1)
+        sides = np.stack([below, below[..., -1:] - below], axis=-1)
+        sides = sides.reshape(*sides.shape[:3], -1, 2)
+        worth = (self._leaf_values(sides) * self._shrunk(sides[0])).sum(axis=-1)
+        unsplit = self.max_bins - 1
+        gain = np.where(sides[1].all(axis=-1), worth - worth[..., [unsplit]], 0.0)
+        best = np.where(gain.max(axis=-1) > MIN_GAIN, gain.argmax(axis=-1), unsplit)
+        children = np.take_along_axis(sides, best[None, :, :, None, None], axis=3)
+        return np.divmod(best, self.max_bins), children.reshape(2, len(best), -1)
+
+    def _shrunk(self, residual_sums: np.ndarray) -> np.ndarray:
+        return residual_sums - np.clip(residual_sums, -self.l1, self.l1)
+
+    def _leaf_values(self, sums: np.ndarray) -> np.ndarray:
+        residual_sums, counts = sums
+        return self._shrunk(residual_sums) / (np.maximum(counts, 1) + self.l2)
+
+
+@dataclass(eq=False)
+class PenalisedBoostingModel(Stage, Model):
+    """``start`` plus one leaf value of each tree; a tree is a dict of ``levels`` and ``leaves``."""
+
+    features: Sequence[str]
+    start: float
+    trees: Sequence[dict]
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        start, trees = self.start, self.trees
+
+        def predict(x: np.ndarray) -> np.ndarray:
+            total = np.full(len(x), start)
+            for tree in trees:
+                total += np.take(tree["leaves"], _descend(x, tree["levels"]))
+            return total[:, None]
+
+        return with_prediction(dataset, self.features, map_matrix(predict, self.features)[0])
+
+
+def _descend(x: np.ndarray, levels: Sequence[tuple[Sequence[int], Sequence[float]]]) -> np.ndarray:
+    """The node that each row reaches below the given levels of one tree."""
+    row_starts = np.arange(len(x)) * x.shape[1]
+    node = np.zeros(len(x), dtype=np.intp)
+    for feature, threshold in levels:
+        value = np.take(x, row_starts + np.take(feature, node))
+        node = 2 * node + (value > np.take(threshold, node))
+    return node
+
+
+def _of_model(levels: Sequence[Level], model: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    return [(feature[model], last_left[model]) for feature, last_left in levels]
+
+
+def _label_sums(block: Block, held_out: HeldOut) -> np.ndarray:
+    _, y, folds = block
+    trains = trains_on(folds, held_out)
+    return np.array([trains @ y, trains.sum(axis=1)])
+
+
+def _begin(block: Block, edges: np.ndarray, start: np.ndarray, held_out: HeldOut) -> State:
+    x, y, folds = block
+    bins = np.column_stack(list(map(np.searchsorted, edges, x.T))).astype(np.uint8)
+    return bins, trains_on(folds, held_out), y - start[:, None]
+
+
+def _histograms(state: State, levels: Sequence[Level], n_bins: int) -> np.ndarray:
+    """Residual sums, then row counts, by model, node of the next level, feature and bin."""
+    bins, trains, residuals = state
+    shape = (2 ** len(levels), bins.shape[1], n_bins)
+    sums = np.empty((2, len(trains), *shape))
+    for model, rows in enumerate(trains):
+        own_bins, residual = bins[rows], residuals[model, rows]
+        first_cell = _descend(own_bins, _of_model(levels, model)) * n_bins
+        for feature, column in enumerate(own_bins.T):
+            cell = first_cell + column
+            for kind, weights in enumerate((residual, None)):
+                counted = np.bincount(cell, weights, minlength=shape[0] * n_bins)
+                sums[kind, model, :, feature] = counted.reshape(-1, n_bins)
+    return sums
+
+
+def _subtract_tree(state: State, levels: Sequence[Level], leaves: np.ndarray) -> State:
+    bins, trains, residuals = state
+    reached = np.array([_descend(bins, _of_model(levels, model)) for model in range(len(leaves))])
+    return bins, trains, residuals - np.take_along_axis(leaves, reached, axis=1)
+
+
+def _export(levels: Sequence[Level], leaves: np.ndarray, edges: np.ndarray, model: int) -> dict:
+    """One model's tree as plain lists, with thresholds in the features' own units."""
+    splits = [
+        (feature.tolist(), edges[feature, last_left].tolist())
+        for feature, last_left in _of_model(levels, model)
+    ]
+    return {"levels": splits, "leaves": leaves[model].tolist()}
