@@ -15,6 +15,7 @@ from fleetlife.stages import Stage
 from fleetlife.storage import materialize
 
 NO_FOLD = -1
+NOTHING_TO_LEARN = "no row has a label and every feature"
 
 HeldOut = Sequence[int | None]
 
@@ -49,7 +50,7 @@ def balance(rows: DataFrame, min_rows_per_task: int) -> DataFrame:
     stored = materialize(rows)
     n_rows = stored.count()
     if n_rows == 0:
-        raise ValueError("no row has a label and every feature")
+        raise ValueError(NOTHING_TO_LEARN)
     n_tasks = task_count(rows.sparkSession, n_rows, min_rows_per_task)
     return materialize(stored.repartition(n_tasks, "row_hash").sortWithinPartitions("row_hash"))
 

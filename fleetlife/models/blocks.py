@@ -15,7 +15,7 @@ from pyspark import RDD
 from pyspark.sql import DataFrame, Row
 
 from fleetlife.functions.matrices import row_array, to_matrix
-from fleetlife.models.base import HeldOut
+from fleetlife.models.base import NOTHING_TO_LEARN, HeldOut
 
 # No step of a reduction receives the sums of more than about this many tasks.
 FAN_IN = 32
@@ -23,15 +23,16 @@ FAN_IN = 32
 Block = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-def to_blocks(rows: DataFrame, features: Sequence[str]) -> RDD[Block]:
-    """One block of features, labels and folds per Arrow batch of ``rows``."""
+def to_blocks(rows: DataFrame, features: Sequence[str], block_rows: int = 10_000) -> RDD[Block]:
+    """The features, labels and folds of ``rows``, in blocks of at most ``block_rows``."""
     columns = [*features, "label", "fold"]
     width = len(columns)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield pa.record_batch({"block": [to_matrix(batch[0], width).tobytes()]})
+            matrix = to_matrix(batch[0], width)
+            for start in range(0, len(matrix), block_rows):
+                yield pa.record_batch({"block": [matrix[start : start + block_rows].tobytes()]})
 
     def unpack(row: Row) -> Block:
         matrix = np.frombuffer(row.block).reshape(-1, width)
@@ -47,8 +48,17 @@ def reduce_blocks[Item, Sums](
     merge: Callable[[Sums, Sums], Sums] = add,
 ) -> Sums:
     """Summarise every block and merge the summaries, in as many steps as the cluster needs."""
-    depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), FAN_IN)))
-    return blocks.map(summarize).treeReduce(merge, depth)
+    depth = math.ceil(math.log(max(2, blocks.getNumPartitions()), FAN_IN))
+
+    def combine(a: Sums | None, b: Sums | None) -> Sums | None:
+        if a is None or b is None:
+            return b if a is None else a
+        return merge(a, b)
+
+    sums = blocks.map(summarize).treeAggregate(None, combine, combine, depth)
+    if sums is None:
+        raise ValueError(NOTHING_TO_LEARN)
+    return sums
 
 
 def trains_on(folds: np.ndarray, held_out: HeldOut) -> np.ndarray:

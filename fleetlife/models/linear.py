@@ -14,7 +14,7 @@ from pyspark.ml import Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlife.models.base import HeldOut, Regressor
+from fleetlife.models.base import NOTHING_TO_LEARN, HeldOut, Regressor
 from fleetlife.models.blocks import Block, reduce_blocks, to_blocks
 from fleetlife.stages import Stage
 
@@ -35,7 +35,7 @@ class LeastSquares(Regressor):
         for omitted in held_out:
             used = [moments for fold, moments in sorted(per_fold.items()) if fold != omitted]
             if not used:
-                raise ValueError(f"no row outside fold {omitted} has a label and every feature")
+                raise ValueError(f"outside fold {omitted}, {NOTHING_TO_LEARN}")
             models.append(_solve(self.features, reduce(_merge, used)))
         return models
 
