@@ -4,18 +4,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def varies(value: Column) -> Column:
-    """Whether a group holds two different values; null if it holds none."""
-    return F.min(value) < F.max(value)
-
-
 def moments(value: Column, sample: bool) -> dict[str, Column]:
     """Count, mean and sample or population deviation of the non-null values.
 
     Summing equal values leaves rounding noise, which a z-score would blow up. A constant group
     therefore gets its value as the mean and exactly 0 as the deviation.
     """
-    spread = varies(value)
+    spread = F.min(value) < F.max(value)
     deviation = F.stddev_samp(value) if sample else F.stddev_pop(value)
     return {
         "n_values": F.count(value),
@@ -24,15 +19,13 @@ def moments(value: Column, sample: bool) -> dict[str, Column]:
     }
 
 
-def pearson(x: Column, y: Column) -> Column:
-    """Correlation of two columns that are null together; null if either is constant."""
-    return bounded_ratio(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-
-
-def bounded_ratio(covariance: Column, spread: Column) -> Column:
-    """``covariance / spread`` held to -1..1 against rounding; null without spread."""
-    ratio = F.try_divide(covariance, spread)
-    return F.when(spread > 0, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio)))
+def correlation_from_sums(
+    n: Column, x: Column, y: Column, xx: Column, yy: Column, xy: Column
+) -> Column:
+    """Pearson's correlation from a count and five sums, held to -1..1; null without spread."""
+    variances = (n * xx - x * x) * (n * yy - y * y)
+    ratio = F.try_divide(n * xy - x * y, F.sqrt(variances))
+    return F.when(variances > 0, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio)))
 
 
 def root_mean_square(error: Column) -> Column:

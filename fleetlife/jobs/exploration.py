@@ -67,15 +67,9 @@ SENSOR_CURVE_SQL = f"""
 
 def sensor_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every varied training sensor's values in 50 equal bins over its range."""
-
-    def values(rows: DataFrame) -> DataFrame:
-        return rows.unpivot([], list(SENSORS), "sensor", "value")
-
-    # Repeated rows cannot move a range, so this pass needs no deduplication.
-    stored = values(load_table(spark, data_dir, "varied_train"))
-    ranges = profiles.value_range(stored, "value", ["sensor"])
-    readings = values(load_readings(spark, data_dir, "varied_train"))
-    return profiles.histogram(readings, "value", ["sensor"], ranges=ranges)
+    stored = load_table(spark, data_dir, "varied_train")
+    readings = load_readings(spark, data_dir, "varied_train")
+    return profiles.sensor_histograms(readings, SENSORS, stored=stored)
 
 
 SENSOR_HISTOGRAM_SQL = sql.histogram(

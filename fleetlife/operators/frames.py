@@ -78,7 +78,8 @@ def all_present(columns: Iterable[str]) -> Column:
 def complete_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows that have a value in each of ``columns``. Unknown names are an error."""
     require_columns(df, columns)
-    return df.dropna(subset=list(columns))
+    # Not dropna: its one condition on many aliased columns makes planning exponentially slow.
+    return df.where(all_present(columns))
 
 
 def training_frame(df: DataFrame, features: Sequence[str], label: str = "label") -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from fleetlife.schema import unit_keys
 from fleetlife.storage import materialize
@@ -51,11 +51,12 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``facts`` to a stored table with one row per key; ``how`` is inner, left, semi or anti.
 
-    ``lookup`` is counted and broadcast if it is small. Otherwise the join is salted with the
+    ``lookup`` is measured, and broadcast if it is small. Otherwise the join is salted with the
     facts' partition number, and a lookup row is copied only to the partitions that ask for it.
     """
     keys = list(keys)
-    if lookup.count() * _row_bytes(lookup.schema) <= MAX_BROADCAST_BYTES:
+    row_size = F.lit(_size_in_bytes(F.struct(*lookup.columns), lookup.schema))
+    if lookup.agg(F.zeroifnull(F.sum(row_size))).first()[0] <= MAX_BROADCAST_BYTES:
         return facts.join(F.broadcast(lookup), keys, how)
     if facts.isStreaming:
         # A stream's keys are not known beforehand, so every lookup row gets every salt.
@@ -68,11 +69,15 @@ def lookup_join(
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _row_bytes(data_type: DataType) -> int:
-    """The size of a row of numbers and short names."""
+def _size_in_bytes(value: Column, data_type: DataType) -> Column | int:
+    """The size of a value made of numbers, strings, structs and arrays of numbers."""
     if isinstance(data_type, StructType):
-        return 8 + sum(_row_bytes(field.dataType) for field in data_type)
-    return 128 if isinstance(data_type, StringType) else 8
+        return 8 + sum(_size_in_bytes(value[field.name], field.dataType) for field in data_type)
+    if isinstance(data_type, ArrayType):
+        return 24 + 8 * F.zeroifnull(F.array_size(value))
+    if isinstance(data_type, StringType):
+        return 16 + F.zeroifnull(F.octet_length(value))
+    return 8
 
 
 def route_by_size(

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlife.operators.frames import all_present
 from fleetlife.operators.joins import lookup_join
 from fleetlife.schema import derived_name
 from fleetlife.storage import materialize
@@ -30,24 +31,19 @@ def running_totals(
     earlier = (
         Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     )
-    carry = {name: f"_carry_{name}" for name in totals}
+    amounts = {name: F.zeroifnull(value) for name, value in totals.items()}
     # Only one group can continue from one range into the next: at most one row per partition.
     carried = (
         ranged.groupBy("_group", "_range")
-        .agg(*(F.sum(F.sum(value)).over(earlier).alias(carry[n]) for n, value in totals.items()))
-        .dropna(how="all", subset=list(carry.values()))
+        .agg(*(F.sum(F.sum(amount)).over(earlier).alias(name) for name, amount in amounts.items()))
+        .where(all_present(totals))
     )
     so_far = (
         Window.partitionBy("_range", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     )
-    return (
-        ranged.withColumns({name: F.sum(value).over(so_far) for name, value in totals.items()})
-        .join(F.broadcast(carried), ["_group", "_range"], "left")
-        .select(
-            *df.columns,
-            *((F.zeroifnull(name) + F.zeroifnull(carry[name])).alias(name) for name in totals),
-        )
-    )
+    sums = ((F.sum(a).over(so_far) + F.zeroifnull(name)).alias(name) for name, a in amounts.items())
+    joined = ranged.join(F.broadcast(carried), ["_group", "_range"], "left")
+    return joined.select(*df.columns, *sums)
 
 
 def row_numbers(
@@ -57,24 +53,28 @@ def row_numbers(
     return running_totals(df, {name: F.lit(1)}, order, by)
 
 
-def value_ranks(counted: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The mean ``rank`` of each group's distinct values, from rows of ``value`` and weight ``n``.
-
-    Ties collapse to one row before anything is sorted, so a dominant value costs nothing extra.
-    """
-    distinct = counted.groupBy(*by, "value").agg(F.sum("n").alias("n"))
-    totalled = running_totals(distinct, {"at_most": F.col("n")}, order=["value"], by=by)
-    rank = F.col("at_most") - (F.col("n") - 1) / 2
-    return materialize(totalled.select(*by, "value", rank.alias("rank")))
+def mean_rank(at_most: Column, equal: Column) -> Column:
+    """The shared rank of ``equal`` tied values, given how many values are ``at_most`` as large."""
+    return at_most - (equal - 1) / 2
 
 
 def average_rank(
     df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), prefix: str = "rank"
 ) -> DataFrame:
-    """Add each column's rank within ``by``, ties sharing their mean rank. Nulls get no rank."""
-    values = df.select(*by, F.posexplode(F.array(*columns)).alias("column_nr", "value"))
-    counted = values.where(F.col("value").isNotNull()).withColumn("n", F.lit(1))
-    ranks = value_ranks(counted, ["column_nr", *by])
+    """Add each column's rank within ``by``, ties sharing their mean rank. Nulls get no rank.
+
+    Ties collapse to one row before anything is sorted, so a dominant value costs nothing extra.
+    """
+    group = [*by, "column_nr"]
+    counts = (
+        df.select(*by, F.posexplode(F.array(*columns)).alias("column_nr", "value"))
+        .where(F.col("value").isNotNull())
+        .groupBy(*group, "value")
+        .count()
+    )
+    totals = running_totals(counts, {"at_most": F.col("count")}, order=["value"], by=group)
+    rank = mean_rank(F.col("at_most"), F.col("count"))
+    ranks = materialize(totals.select(*group, "value", rank.alias("rank")))
     names = [derived_name(prefix, column) for column in columns]
     ranked = df
     for column_nr, (column, name) in enumerate(zip(columns, names, strict=True)):

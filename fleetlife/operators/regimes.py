@@ -7,7 +7,8 @@ in which a missing setting is a value like any other, and is spelled out only fo
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
-from typing import Literal
+from itertools import product
+from typing import Literal, get_args
 
 from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame
@@ -115,34 +116,36 @@ class RegimeNormalizerModel(Stage, Model):
     unseen: Unseen
     decimals: Precision
 
-    def attach_stats(self, readings: DataFrame, how: str = "inner") -> DataFrame:
-        """Add ``regime_stats``, a struct with the training moments of each sensor."""
+    def attach_stats(self, readings: DataFrame) -> DataFrame:
+        """Add each sensor's training statistics, as in ``sns_4_mean`` and ``sns_4_std``."""
+        if self.unseen not in get_args(Unseen):
+            raise ValueError(f"unseen must be one of {get_args(Unseen)}, not {self.unseen!r}")
         lookup = self.stats.select(
-            F.col("regime").alias("_regime"), F.struct(*self.sensors).alias("regime_stats")
+            F.col("regime").alias("_regime"),
+            F.lit(True).alias("regime_seen"),
+            *(F.col(source).alias(name) for name, source in self._stat_columns().items()),
         )
         keyed = readings.withColumn("_regime", _regime(self.decimals))
-        return lookup_join(keyed, lookup, ["_regime"], how).drop("_regime")
+        how = "inner" if self.unseen == "drop" else "left"
+        joined = lookup_join(keyed, lookup, ["_regime"], how)
+        seen = F.col("regime_seen").isNotNull()
+        if self.unseen == "null":
+            return joined.withColumn("regime_seen", seen).drop("_regime")
+        if self.unseen == "error":
+            problem = F.concat(F.lit("unseen regime "), F.col("_regime").cast("string"))
+            joined = joined.where(F.assert_true(seen, problem).isNull())
+        return joined.drop("_regime", "regime_seen")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        seen = F.col("regime_stats").isNotNull()
-        match self.unseen:
-            case "drop":
-                joined = self.attach_stats(dataset)
-            case "null":
-                joined = self.attach_stats(dataset, "left").withColumn("regime_seen", seen)
-            case "error":
-                problem = F.concat(F.lit("unseen regime "), _regime(self.decimals).cast("string"))
-                checked = F.assert_true(seen, problem).isNull()
-                joined = self.attach_stats(dataset, "left").where(checked)
-            case _:
-                raise ValueError(f"unseen must be 'drop', 'null' or 'error', not {self.unseen!r}")
-        scores = {derived_name("z", sensor): _z_score(sensor) for sensor in self.sensors}
-        return joined.withColumns(scores).drop("regime_stats")
-
-
-def _z_score(sensor: str) -> Column:
-    stats = f"regime_stats.{sensor}"
-    return F.try_divide(F.col(sensor) - F.col(f"{stats}.mean_value"), f"{stats}.std_value")
+        scores = {
+            derived_name("z", s): F.try_divide(F.col(s) - F.col(f"{s}_mean"), f"{s}_std")
+            for s in self.sensors
+        }
+        return self.attach_stats(dataset).withColumns(scores).drop(*self._stat_columns())
+
+    def _stat_columns(self) -> dict[str, str]:
+        kinds = product(self.sensors, ("mean", "std"))
+        return {f"{sensor}_{kind}": f"{sensor}.{kind}_value" for sensor, kind in kinds}
 
 
 def regime_zscore(readings: DataFrame, sensors: Sequence[str]) -> DataFrame:

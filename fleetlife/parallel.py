@@ -32,10 +32,12 @@ def task_count(spark: SparkSession, n_rows: int, min_rows: int) -> int:
     return max(1, worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK))
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
+def use_all_cores(scan: DataFrame, *unique_key: str) -> DataFrame:
     """Spread a scan of a few small files over all cores; a large scan is left as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    if 2 * scan.rdd.getNumPartitions() > cores:
+        return scan
+    return scan.repartition(cores, *unique_key)
 
 
 def fits_at_once(rows: DataFrame) -> int:

@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 
 from fleetlife.operators.frames import all_present, latest_per_key
 from fleetlife.operators.rolling import near_changes, revised_means, window_means
-from fleetlife.schema import MEASURES, STANDARD_LAYOUT, Layout, derived_names
+from fleetlife.schema import MEASURES, READING_KEY, STANDARD_LAYOUT, Layout, derived_names
 from fleetlife.sources.keyed_table import KeyedTable
 from fleetlife.sources.text import apply_layout, rejected_lines
 from fleetlife.storage import materialize
 
-READING_KEY = ("unit_nr", "cycle")
-
 # Of several messages for one reading, the one that is highest in these columns counts.
 MESSAGE_ORDER = ("received_at", "message_id")
 
@@ -73,7 +71,8 @@ class ReadingStore:
         """Upsert each reading's latest message, and quarantine messages without unit or cycle."""
         key = list(READING_KEY)
         usable = messages.where(names_a_reading()).select(*key, *MESSAGE_ORDER, *self.measures)
-        current = self.readings.read_part(lambda rows: rows.join(usable, key, "semi"))
+        named = usable.select(*key).distinct()
+        current = self.readings.read_part(lambda rows: rows.join(named, key, "semi"))
         was_loaded = F.col("origin").isin("kept", "replaced")
         self.readings.upsert_unseen(
             latest_per_key(usable, key, MESSAGE_ORDER)

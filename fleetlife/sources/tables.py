@@ -65,5 +65,6 @@ def load_fleet(spark: SparkSession, data_dir: str, fleet: str) -> tuple[DataFram
 
 def load_deliveries(spark: SparkSession, data_dir: str, fleet: str) -> Deliveries:
     """The delivered files of the ``steady`` or ``varied`` fleet, from the tables that hold them."""
-    lines = use_all_cores(load_table(spark, data_dir, f"{fleet}_lines"))
+    stored = load_table(spark, data_dir, f"{fleet}_lines")
+    lines = use_all_cores(stored, "delivery_id", "split", "line_nr")
     return Deliveries(lines, parse_truth_texts(load_table(spark, data_dir, "rul_texts")))

@@ -4,14 +4,21 @@ Two of them must count each message once however late its copy comes, so they re
 ``message_id``. Use the RocksDB state store for them when the feed is large.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife.operators.frames import last_observation
-from fleetlife.operators.regimes import RegimeNormalizerModel, list_regime_stats, regime_stats
+from fleetlife.operators.regimes import (
+    SETTING_DECIMALS,
+    RegimeNormalizerModel,
+    list_regime_stats,
+    regime_stats,
+)
 from fleetlife.plans.stores import MESSAGE_ORDER, names_a_reading
 from fleetlife.schema import derived_names
 from fleetlife.sources.keyed_table import KeyedTable
@@ -26,13 +33,14 @@ def latest_values(messages: DataFrame, folder: str, measures: Sequence[str]) ->
 
 def running_regime_stats(messages: DataFrame, folder: str, sensors: Sequence[str]) -> LiveJob:
     """Keep the count, mean and sample deviation of each sensor in each regime of the feed."""
-    stats = regime_stats(messages.dropDuplicates(["message_id"]), sensors)
+    stats = regime_stats(_each_once(messages, [*SETTING_DECIMALS, *sensors]), sensors)
     return _keep_current(stats, folder, key="regime", present=list_regime_stats)
 
 
 def daily_drift(messages: DataFrame, folder: str, normalizer: RegimeNormalizerModel) -> LiveJob:
     """Keep, per day of recording, the messages in unseen regimes and each sensor's mean z-score."""
-    dated = messages.dropna(subset=["recorded_at"]).dropDuplicates(["message_id"])
+    needed = ["recorded_at", *normalizer.decimals, *normalizer.sensors]
+    dated = _each_once(messages.dropna(subset=["recorded_at"]), needed)
     daily = (
         replace(normalizer, unseen="null")
         .transform(dated)
@@ -46,6 +54,22 @@ def daily_drift(messages: DataFrame, folder: str, normalizer: RegimeNormalizerMo
     return _keep_current(daily, folder, key="recorded_on")
 
 
+def _each_once(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of every message once.
+
+    Streaming deduplication shuffles all copies of a message to one task, so the copies within each
+    Arrow batch are removed beforehand.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["message_id"], return_index=True)
+            yield batch.take(firsts)
+
+    narrow = messages.select("message_id", *columns)
+    return narrow.mapInArrow(thin_out, narrow.schema).dropDuplicates(["message_id"])
+
+
 def _keep_current(
     aggregation: DataFrame,
     folder: str,

@@ -10,14 +10,8 @@ from pyspark.sql import functions as F
 from fleetlife.operators.joins import join_blocks, unit_blocks
 from fleetlife.operators.regimes import RegimeNormalizerModel
 from fleetlife.operators.rolling import RollingMean
-from fleetlife.plans.stores import (
-    MESSAGE_ORDER,
-    READING_KEY,
-    LineStore,
-    RollingMeanStore,
-    names_a_reading,
-)
-from fleetlife.schema import STANDARD_LAYOUT, Layout, derived_names
+from fleetlife.plans.stores import MESSAGE_ORDER, LineStore, RollingMeanStore, names_a_reading
+from fleetlife.schema import READING_KEY, STANDARD_LAYOUT, Layout, derived_names
 from fleetlife.sources.keyed_table import KeyedTable
 from fleetlife.storage import materialize
 from fleetlife.streaming.runner import LiveJob
