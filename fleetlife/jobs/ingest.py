@@ -8,10 +8,17 @@ from fleetlife.operators import audits
 from fleetlife.operators.labels import label_splits
 from fleetlife.plans.stores import LineStore, ReadingStore, RollingMeanStore, names_a_reading
 from fleetlife.schema import MEASURES, reading_keys, sensor_names
+from fleetlife.sources import text
 from fleetlife.sources.tables import load_deliveries, load_table
-from fleetlife.sources.text import parse_trajectories, parse_truth_texts
 from fleetlife.storage import new_folder, write_table
 
+_ALL_LINES_SQL = sql.split_lines("(FROM steady_lines UNION ALL BY NAME FROM varied_lines)")
+
+
+def _all_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    steady = load_table(spark, data_dir, "steady_lines")
+    return steady.unionByName(load_table(spark, data_dir, "varied_lines"))
+
 
 def read_trajectories(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the varied fleet's text lines into a typed table, quarantining unreadable lines.
@@ -26,9 +33,20 @@ def read_trajectories(spark: SparkSession, data_dir: str, output: str | None = N
 READ_TRAJECTORIES_SQL = f"SELECT * FROM {sql.parsed('varied_lines')}"
 
 
+def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every delivered line that is neither blank nor a reading, to send back to its source."""
+    return text.rejected_lines(_all_lines(spark, data_dir))
+
+
+REJECTED_LINES_SQL = f"""
+    SELECT delivery_id, split, line_nr, line FROM {_ALL_LINES_SQL}
+    WHERE len(fields) > 0 AND NOT is_reading
+"""
+
+
 def read_rul_truth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn truth files, in which a line's position is the unit number, into a keyed table."""
-    return parse_truth_texts(load_table(spark, data_dir, "rul_texts"))
+    return text.parse_truth_texts(load_table(spark, data_dir, "rul_texts"))
 
 
 READ_RUL_TRUTH_SQL = r"""
@@ -46,7 +64,7 @@ def label_delivered_files(
 ) -> DataFrame:
     """Store the steady fleet's delivered files as labelled readings, partitioned by split."""
     deliveries = load_deliveries(spark, data_dir, "steady")
-    labelled = label_splits(parse_trajectories(deliveries.lines), deliveries.truth)
+    labelled = label_splits(text.parse_trajectories(deliveries.lines), deliveries.truth)
     return write_table(
         labelled.select(*reading_keys(labelled), "rul", "label", *MEASURES),
         output or new_folder(spark, "labelled"),
@@ -65,14 +83,12 @@ LABEL_DELIVERED_FILES_SQL = f"""
 
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each delivery's bad and repeated lines, and whether its truth fits its test units."""
-    steady = load_table(spark, data_dir, "steady_lines")
-    varied = load_table(spark, data_dir, "varied_lines")
     texts = load_table(spark, data_dir, "rul_texts")
-    return audits.delivery_audit(steady.unionByName(varied), parse_truth_texts(texts), texts)
+    return audits.delivery_audit(_all_lines(spark, data_dir), text.parse_truth_texts(texts), texts)
 
 
 DELIVERY_AUDIT_SQL = f"""
-    WITH lines AS {sql.split_lines("(FROM steady_lines UNION ALL BY NAME FROM varied_lines)")},
+    WITH lines AS {_ALL_LINES_SQL},
     files AS (
         SELECT delivery_id, count(*) AS n_lines,
             count(*) FILTER (len(fields) = 0) AS blank,

@@ -57,6 +57,24 @@ REGIME_ZSCORE_SQL = f"""
 """
 
 
+def attach_regime_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each test value beside the training mean and deviation of its regime, if it has one."""
+    train = load_readings(spark, data_dir, "varied_train")
+    normalizer = regimes.RegimeNormalizer(REGIME_SENSORS, unseen="null").fit(train)
+    attached = normalizer.attach_stats(load_readings(spark, data_dir, "varied_test"))
+    triples = (sensor + suffix for sensor in REGIME_SENSORS for suffix in ("", "_mean", "_std"))
+    return attached.select("unit_nr", "cycle", "regime_seen", *triples)
+
+
+ATTACH_REGIME_STATS_SQL = f"""
+    SELECT unit_nr, cycle, s.regime IS NOT NULL AS regime_seen,
+        {sql.each("{c}, {c}_mean, {c}_std", REGIME_SENSORS)}
+    FROM {sql.with_regime(sql.distinct("varied_test"))} LEFT JOIN (
+        SELECT regime, {sql.each("avg({c}) AS {c}_mean, stddev({c}) AS {c}_std", REGIME_SENSORS)}
+        FROM {sql.with_regime(sql.distinct("varied_train"))} GROUP BY regime) s USING (regime)
+"""
+
+
 def apply_regime_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardise the test sensors by the training statistics, dropping unseen regimes."""
     train = load_readings(spark, data_dir, "varied_train")

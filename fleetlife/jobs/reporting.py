@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetlife.jobs import sql
 from fleetlife.operators import scores
-from fleetlife.operators.frames import of_split
+from fleetlife.operators.frames import latest_per_key, of_split
 from fleetlife.sources.tables import load_table
 from fleetlife.storage import new_folder, write_table
 
@@ -64,6 +64,38 @@ METRICS_REPORT_SQL = f"""
 """
 
 
+def cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each model's mean fold RMSE beside its pooled one; unequal folds drive them apart."""
+    held_out = of_split(_predictions(spark, data_dir), "cv").dropna(subset=["fold"])
+    return scores.cv_summary(scores.rmse(held_out, ["model_id", "fold"]), ["model_id"])
+
+
+CV_SUMMARY_SQL = f"""
+    WITH held_out AS (FROM {_SCORED_SQL} WHERE split = 'cv' AND fold IS NOT NULL),
+    folds AS (SELECT model_id, fold, {sql.RMSE} AS rmse FROM held_out GROUP BY ALL),
+    pooled AS (SELECT model_id, count(*) AS n_rows, {sql.RMSE} AS rmse FROM held_out GROUP BY ALL)
+    SELECT model_id, count(*) AS n_folds, n_rows, avg(f.rmse) AS rmse, p.rmse AS pooled_rmse
+    FROM folds f JOIN pooled p USING (model_id) GROUP BY ALL
+"""
+
+
+def last_cycle_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each model at every test unit's last scored cycle, where maintenance is decided."""
+    scored = of_split(_predictions(spark, data_dir), "test").dropna(subset=["label", "prediction"])
+    last = latest_per_key(scored, ["model_id", "unit_nr"], ["cycle"])
+    per_model = scores.rmse(last, ["model_id"])
+    return per_model.select("model_id", F.col("n_rows").alias("n_units"), "rmse", "bias")
+
+
+LAST_CYCLE_RMSE_SQL = f"""
+    SELECT model_id, count(*) AS n_units, {sql.RMSE} AS rmse, avg(prediction - label) AS bias
+    FROM (
+        FROM {_SCORED_SQL} WHERE split = 'test'
+        QUALIFY cycle = max(cycle) OVER (PARTITION BY model_id, unit_nr))
+    GROUP BY model_id
+"""
+
+
 def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cross-validated model with its fold scores, which are null if nothing was predicted."""
     held_out = of_split(_predictions(spark, data_dir), "cv")

@@ -8,13 +8,22 @@ from pyspark.sql import functions as F
 
 from fleetlife.jobs import sql
 from fleetlife.models import ForestModel, LeastSquares, validation
-from fleetlife.operators.frames import complete_rows, latest_per_key, of_split, small_table
+from fleetlife.operators.frames import (
+    complete_rows,
+    latest_per_key,
+    of_split,
+    small_table,
+    union_all,
+)
 from fleetlife.operators.labels import label_rul, label_rul_censored
+from fleetlife.operators.pruning import prune_trees
 from fleetlife.operators.ranks import row_numbers
+from fleetlife.operators.scores import rmse
 from fleetlife.operators.votes import score_forest
+from fleetlife.parallel import concurrently
 from fleetlife.plans import features, presets
 from fleetlife.schema import SENSORS
-from fleetlife.sources.tables import load_fleet, load_readings, load_table
+from fleetlife.sources.tables import load_fleet, load_newest_forest, load_readings, load_table
 from fleetlife.stages import store
 from fleetlife.storage import materialize, new_folder
 
@@ -70,7 +79,7 @@ def fit_boosted_penalised(
 def score_saved_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every steady test reading with the newest saved forest, counting its votes."""
     readings = load_readings(spark, data_dir, "steady_test")
-    scored = score_forest(readings, _newest_forest(spark, data_dir), SENSORS)
+    scored = score_forest(readings, load_newest_forest(spark, data_dir), SENSORS)
     return scored.select("unit_nr", "cycle", "n_votes", "prediction")
 
 
@@ -103,11 +112,41 @@ def evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     models = {
         "mean": LeastSquares(features=()).fit(train),
         "linear": LeastSquares(presets.SCREENED_SENSORS).fit(train),
-        "saved_forest": ForestModel(_newest_forest(spark, data_dir), SENSORS),
+        "saved_forest": ForestModel(load_newest_forest(spark, data_dir), SENSORS),
     }
     return validation.evaluate_holdout(models, test)
 
 
+def holdout_by_depth(
+    spark: SparkSession, data_dir: str, depths: Sequence[int | None] = (*range(16), None)
+) -> DataFrame:
+    """Show what each depth limit would cost the newest saved forest in test RMSE."""
+    _, test = _steady_splits(spark, data_dir)
+    forest = ForestModel(load_newest_forest(spark, data_dir), SENSORS)
+    scored = rmse(forest.transform_at_depths(test, depths), ["max_depth"])
+    return scored.select("max_depth", "n_rows", "rmse")
+
+
+def holdout_by_alpha(
+    spark: SparkSession, data_dir: str, alphas: Sequence[float] = (0.0, 0.5, 2.0, 10.0, 50.0)
+) -> DataFrame:
+    """Show the newest saved forest's size and test RMSE after pruning it at each of ``alphas``."""
+    _, test = _steady_splits(spark, data_dir)
+    test = materialize(features.model_input(test, SENSORS))
+    nodes = load_newest_forest(spark, data_dir)
+
+    def after_pruning(alpha: float) -> DataFrame:
+        pruned = materialize(prune_trees(nodes, alpha))
+        return rmse(ForestModel(pruned, SENSORS).transform(test)).select(
+            F.lit(float(alpha)).alias("alpha"),
+            F.lit(pruned.count()).cast("bigint").alias("n_nodes"),
+            "n_rows",
+            "rmse",
+        )
+
+    return union_all(concurrently(spark, after_pruning, alphas))
+
+
 def rank_units_by_rul(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the running varied units by predicted life at their latest usable reading."""
     table, _ = features.multi_regime_features(*load_fleet(spark, data_dir, "varied"))
@@ -141,10 +180,3 @@ def _fit_on_features(
     folder = output or new_folder(table.sparkSession, "fit")
     recipe.save(f"{folder}/recipe")
     return _fit_and_predict(learner, of_split(table, "train"), of_split(table, "test"), folder)
-
-
-def _newest_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nodes of the highest ``forest_id``. Its features are all sensors, in their own order."""
-    nodes = load_table(spark, data_dir, "forest_nodes")
-    newest = nodes.agg(F.max("forest_id")).first()[0]
-    return nodes.where(F.col("forest_id") == newest).withColumnRenamed("sensor_nr", "feature_nr")

@@ -104,6 +104,7 @@ def near_changes(
     around = Window.partitionBy(*unit).orderBy("block").rowsBetween(-reach, reach)
     nearby = (
         unit_blocks(readings)
+        .join(touched.select(*unit).distinct(), unit)
         .join(touched, [*unit, "block"], "left")
         .select(*unit, "block", F.max("touched").over(around).alias("near"))
         .where("near")

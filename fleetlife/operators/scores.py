@@ -33,11 +33,16 @@ def rmse(
 
 
 def cv_summary(fold_scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per group: ``n_folds``, their ``n_rows``, and the unweighted mean of their RMSEs."""
+    """Per group: ``n_folds``, ``n_rows``, and ``rmse``, the unweighted mean of the folds' RMSEs.
+
+    ``pooled_rmse`` weighs every row the same instead of every fold.
+    """
+    n_rows, score = F.col("n_rows"), F.col("rmse")
     return fold_scores.groupBy(*by).agg(
         F.count("fold").alias("n_folds"),
-        F.sum("n_rows").alias("n_rows"),
-        F.avg("rmse").alias("rmse"),
+        F.sum(n_rows).alias("n_rows"),
+        F.avg(score).alias("rmse"),
+        F.sqrt(F.try_divide(F.sum(n_rows * score * score), F.sum(n_rows))).alias("pooled_rmse"),
     )
 
 

@@ -1,20 +1,21 @@
 """A Parquet table that is kept current by upserts."""
 
+import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlife.operators.frames import latest_per_key, union_all
-from fleetlife.storage import find_file
+from fleetlife.storage import last_match
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """One current row per key: the one that is highest in the ``precedence`` columns.
 
-    The first write goes to ``path/base`` and later ones are appended to ``path/changes``; reading
+    The first write becomes the ``base`` and later ones are appended to its ``changes``; reading
     picks each key's winner. An upsert therefore costs only as much as its own rows, and repeating
     one, whole or after a failure halfway, changes nothing. Keys must not be null, and there must be
     one writer at a time.
@@ -33,13 +34,13 @@ class KeyedTable:
         """Upsert only versions that are not stored yet, so that a rerun writes no rows."""
         version = F.struct(*self.keys, *self.precedence).alias("_version")
         unseen = self._winners(rows).select("*", version)
-        for stored in self._parts():
-            unseen = unseen.join(stored.select(version), "_version", "anti")
+        if self._folders():
+            unseen = unseen.join(self.versions().select(version), "_version", "anti")
         self._append(unseen.drop("_version"))
 
     def read(self) -> DataFrame:
         """The current rows. While the changes are few, the base is not shuffled."""
-        base, *later = self._written_parts()
+        base, *later = self._parts()
         if not later:
             return base
         changes = later[0]
@@ -48,33 +49,44 @@ class KeyedTable:
         return untouched.unionByName(self._winners(contested)).select(*base.columns)
 
     def read_part(self, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The current rows of the keys that ``keep`` lets through; no others are shuffled."""
-        return self._winners(keep(union_all(self._written_parts())))
+        """The current rows of the keys that ``keep`` lets through."""
+        return self._winners(keep(self.versions()))
 
-    def compact_to(self, path: str) -> "KeyedTable":
-        """Copy the current rows, without their history, to a new table."""
-        compacted = replace(self, path=path)
-        compacted._append(self.read())
-        return compacted
+    def versions(self) -> DataFrame:
+        """All stored rows, the outranked ones included."""
+        return union_all(self._parts())
 
-    def _append(self, winners: DataFrame) -> None:
-        part = "changes" if self._has("base") else "base"
-        winners.write.mode("append").parquet(f"{self.path}/{part}")
+    def compact(self) -> None:
+        """Start a new generation whose base is the current rows.
+
+        It takes over once it is complete. Older generations stay for readers that still use them.
+        """
+        number = int(self._generation().rsplit("-", 2)[1]) + 1
+        self.read().write.parquet(f"{self.path}/generation-{number:06d}-{uuid.uuid4().hex}/base")
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         if not self.precedence:
             return rows.dropDuplicates(list(self.keys))
         return latest_per_key(rows, self.keys, self.precedence)
 
-    def _has(self, part: str) -> bool:
-        return find_file(self.spark, f"{self.path}/{part}/*.parquet") is not None
+    def _append(self, winners: DataFrame) -> None:
+        part = "changes" if self._folders() else "base"
+        winners.write.mode("append").parquet(f"{self._generation()}/{part}")
+
+    def _generation(self) -> str:
+        complete = last_match(self.spark, f"{self.path}/generation-*/base/_SUCCESS")
+        if complete is None:
+            return f"{self.path}/generation-000000-first"
+        return complete.removesuffix("/base/_SUCCESS")
 
-    def _parts(self) -> list[DataFrame]:
-        written = filter(self._has, ("base", "changes"))
-        return [self.spark.read.parquet(f"{self.path}/{part}") for part in written]
+    def _folders(self) -> list[str]:
+        generation = self._generation()
+        folders = (f"{generation}/base", f"{generation}/changes")
+        return [folder for folder in folders if last_match(self.spark, f"{folder}/*.parquet")]
 
-    def _written_parts(self) -> list[DataFrame]:
-        parts = self._parts()
-        if not parts:
+    def _parts(self) -> list[DataFrame]:
+        folders = self._folders()
+        if not folders:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        return parts
+        base = self.spark.read.parquet(folders[0])
+        return [base, *map(self.spark.read.schema(base.schema).parquet, folders[1:])]

@@ -1,6 +1,7 @@
 """The Parquet tables of a fleet data folder, read with declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlife.operators.frames import stack_splits
 from fleetlife.parallel import use_all_cores
@@ -68,3 +69,10 @@ def load_deliveries(spark: SparkSession, data_dir: str, fleet: str) -> Deliverie
     stored = load_table(spark, data_dir, f"{fleet}_lines")
     lines = use_all_cores(stored, "delivery_id", "split", "line_nr")
     return Deliveries(lines, parse_truth_texts(load_table(spark, data_dir, "rul_texts")))
+
+
+def load_newest_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nodes of the highest ``forest_id``. Its features are all sensors, in their own order."""
+    nodes = load_table(spark, data_dir, "forest_nodes")
+    newest = nodes.agg(F.max("forest_id")).first()[0]
+    return nodes.where(F.col("forest_id") == newest).withColumnRenamed("sensor_nr", "feature_nr")

@@ -45,8 +45,8 @@ def write_scratch(df: DataFrame) -> DataFrame:
     return write_table(df, new_folder(df.sparkSession, "scratch"))
 
 
-def find_file(spark: SparkSession, pattern: str) -> str | None:
-    """The first path that matches a glob ``pattern``, on any file system that Spark can read."""
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The last path, by name, that matches a glob ``pattern`` on a file system Spark can read."""
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
     found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return found[0].getPath().toString() if found else None
+    return found[-1].getPath().toString() if found else None

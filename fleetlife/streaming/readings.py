@@ -3,8 +3,8 @@
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.ml import Model, PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.ml import Model
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlife.operators.joins import join_blocks, unit_blocks
@@ -16,6 +16,9 @@ from fleetlife.sources.keyed_table import KeyedTable
 from fleetlife.storage import materialize
 from fleetlife.streaming.runner import LiveJob
 
+# A unit's newest block may have just begun, so its estimate is sought in the last two.
+RECENT_BLOCKS = 2
+
 
 def ingest_lines(lines: DataFrame, folder: str, layout: Layout = STANDARD_LAYOUT) -> LiveJob:
     """Parse arriving lines into a ``LineStore``. A correction wins even if it arrives first."""
@@ -71,7 +74,7 @@ def rul_estimates(
     def apply_batch(batch: DataFrame, batch_nr: int) -> None:
         readings.upsert(batch)
         units = batch.select("unit_nr").distinct()
-        latest = _latest_estimates(readings, units, PipelineModel([smoother, model]))
+        latest = _latest_estimates(readings, units, smoother, model)
         estimates.upsert(latest.withColumn("revision", F.lit(batch_nr).cast("bigint")))
 
     def current() -> DataFrame:
@@ -83,15 +86,32 @@ def rul_estimates(
     return LiveJob(updates, folder, apply_batch, current)
 
 
-def _latest_estimates(readings: KeyedTable, units: DataFrame, scorer: Model) -> DataFrame:
-    """The ``cycle`` and ``prediction`` of each of ``units``; nulls if no reading can be scored."""
-    history = readings.read_part(
-        lambda rows: join_blocks(rows, unit_blocks(rows).join(units, "unit_nr"), "semi")
-    )
-    scored = scorer.transform(materialize(history.where("regime_seen")))
-    latest = (
-        scored.dropna(subset=["prediction"])
-        .groupBy("unit_nr")
-        .agg(F.max("cycle").alias("cycle"), F.max_by("prediction", "cycle").alias("prediction"))
-    )
-    return units.join(latest, "unit_nr", "left")
+def _latest_estimates(
+    readings: KeyedTable, units: DataFrame, smoother: RollingMean, model: Model
+) -> DataFrame:
+    """The ``cycle`` and ``prediction`` of each of ``units``; nulls if no reading can be scored.
+
+    Only the end of a long history is read. That is enough if a whole window's worth of readings
+    can be scored there, for then the last of them lacks no predecessor.
+    """
+
+    def estimate(blocks: DataFrame) -> DataFrame:
+        history = readings.read_part(lambda rows: join_blocks(rows, blocks, "semi"))
+        scored = model.transform(smoother.transform(materialize(history.where("regime_seen"))))
+        scored_cycle = F.when(F.col("prediction").isNotNull(), F.col("cycle"))
+        return scored.groupBy("unit_nr").agg(
+            F.max(scored_cycle).alias("cycle"),
+            F.max_by("prediction", scored_cycle).alias("prediction"),
+            (F.count("prediction") >= smoother.window).alias("certain"),
+        )
+
+    age = F.row_number().over(Window.partitionBy("unit_nr").orderBy(F.desc("block")))
+    occupied = unit_blocks(readings.versions()).join(units, "unit_nr")
+    blocks = materialize(occupied.withColumn("age", age))
+    latest = materialize(estimate(blocks.where(F.col("age") <= RECENT_BLOCKS)))
+    cut_short = blocks.where(F.col("age") == RECENT_BLOCKS + 1).select("unit_nr")
+    doubtful = cut_short.join(latest.where("certain"), "unit_nr", "anti")
+    if not doubtful.isEmpty():
+        redone = estimate(blocks.join(doubtful, "unit_nr"))
+        latest = latest.join(doubtful, "unit_nr", "anti").unionByName(redone)
+    return units.join(latest.drop("certain"), "unit_nr", "left")

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetlife.storage import find_file
+from fleetlife.storage import last_match
 
 REPLAY_BATCHES = 3
 
@@ -68,7 +68,7 @@ def replay(
     if n_files > batches:
         return watch_folder(spark, path, schema, math.ceil(n_files / batches))
     finished = f"{scratch}/*/_SUCCESS"
-    if not find_file(spark, finished):
+    if not last_match(spark, finished):
         stored.repartition(batches).write.parquet(f"{scratch}/{uuid.uuid4().hex}")
-    pieces = find_file(spark, finished).removesuffix("/_SUCCESS")
+    pieces = last_match(spark, finished).removesuffix("/_SUCCESS")
     return watch_folder(spark, pieces, schema, files_per_batch=1)

@@ -130,8 +130,8 @@ class Tree:
 
         def best(position: int) -> float:
             as_leaf = self.cost(position) + alpha
-            as_split = sum(map(best, self.children(position))) or np.inf
-            if as_split < as_leaf - 1e-9:
+            as_split = sum(map(best, self.children(position)))
+            if self.children(position) and as_split < as_leaf - 1e-9:
                 return as_split
             collapsed.add(position)
             return as_leaf

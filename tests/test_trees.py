@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from fleetlife.jobs import diagnostics
+from fleetlife.jobs import diagnostics, training
 from fleetlife.operators import pruning, trees, votes
 from fleetlife.schema import SENSORS
 from fleetlife.sources.tables import NODES_SCHEMA, load_readings
@@ -98,3 +98,31 @@ def test_forests_vote_at_every_depth(spark, awkward_dir, mixed_sizes, request, l
     nodes = spark.createDataFrame(forest, NODES_SCHEMA).withColumnRenamed("sensor_nr", "feature_nr")
     scored = votes.score_forest_at_depths(readings, nodes, SENSORS, depths)
     assert_same_rows(scored.select(*columns), pd.DataFrame(expected, columns=columns))
+
+
+def holdout_score(data_dir, nodes, depth=None):
+    test = brute.labelled(data_dir, "steady_test").dropna(subset=[*SENSORS, "label"])
+    walkers = [brute.Tree(tree) for _, tree in nodes.groupby("tree_id")]
+    cast = [[tree.vote(x, depth) for tree in walkers] for x in test[list(SENSORS)].to_numpy()]
+    return {"n_rows": len(test), "rmse": brute.rmse(test.assign(prediction=np.mean(cast, axis=1)))}
+
+
+def newest_forest(data_dir):
+    nodes = brute.table(data_dir, "forest_nodes")
+    return nodes[nodes.forest_id == nodes.forest_id.max()]
+
+
+def test_holdout_by_depth(spark, awkward_dir):
+    expected = pd.DataFrame(
+        {"max_depth": depth, **holdout_score(awkward_dir, newest_forest(awkward_dir), depth)}
+        for depth in (*range(16), None)
+    )
+    assert_same_rows(training.holdout_by_depth(spark, awkward_dir), expected)
+
+
+def test_holdout_by_alpha(spark, awkward_dir):
+    found = rows(training.holdout_by_alpha(spark, awkward_dir))
+    assert [alpha for alpha, *_ in found] == [0, 0.5, 2, 10, 50]
+    for alpha, *outcome in found:
+        pruned = brute.pruned_trees(newest_forest(awkward_dir), alpha)
+        assert outcome == pytest.approx([len(pruned), *holdout_score(awkward_dir, pruned).values()])
