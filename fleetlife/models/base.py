@@ -1,5 +1,6 @@
 """What all regressors share: their training rows, and fitting several folds at once."""
 
+import math
 from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -9,11 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife.operators.frames import all_present, complete_rows
-from fleetlife.parallel import task_count
+from fleetlife.parallel import MAX_CONCURRENT_JOBS
 from fleetlife.schema import reading_keys
 from fleetlife.stages import Stage
 from fleetlife.storage import materialize
 
+MAX_ROWS_PER_TASK = 1_000_000
 NO_FOLD = -1
 NOTHING_TO_LEARN = "no row has a label and every feature"
 
@@ -45,14 +47,32 @@ class Regressor(Stage, Estimator):
         """Fit on complete rows of the features, ``label``, ``fold`` and a stable ``row_hash``."""
 
 
-def balance(rows: DataFrame, min_rows_per_task: int) -> DataFrame:
-    """Store training rows in even partitions and a fixed order, which makes seeded fits repeat."""
-    stored = materialize(rows)
-    n_rows = stored.count()
-    if n_rows == 0:
-        raise ValueError(NOTHING_TO_LEARN)
-    n_tasks = task_count(rows.sparkSession, n_rows, min_rows_per_task)
-    return materialize(stored.repartition(n_tasks, "row_hash").sortWithinPartitions("row_hash"))
+@dataclass(frozen=True)
+class TrainingSet:
+    """Training rows stored in even partitions and a fixed order, which makes seeded fits repeat."""
+
+    rows: DataFrame
+    n_rows: int
+    n_tasks: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, min_rows_per_task: int) -> "TrainingSet":
+        """Use one partition per core, unless that makes the tasks tiny or oversized."""
+        stored = materialize(rows)
+        n_rows = stored.count()
+        if n_rows == 0:
+            raise ValueError(NOTHING_TO_LEARN)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        worthwhile = min(cores, math.ceil(n_rows / min_rows_per_task))
+        n_tasks = max(worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK))
+        ordered = stored.repartition(n_tasks, "row_hash").sortWithinPartitions("row_hash")
+        return cls(materialize(ordered), n_rows, n_tasks)
+
+    @property
+    def fits_at_once(self) -> int:
+        """How many fits it takes to keep the cluster busy; one if the rows are many."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        return min(MAX_CONCURRENT_JOBS, math.ceil(2 * cores / self.n_tasks))
 
 
 def without_fold(frame: DataFrame, fold: int | None) -> DataFrame:

@@ -11,24 +11,27 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlife.models.base import HeldOut, Regressor, balance, with_prediction, without_fold
+from fleetlife.models.base import HeldOut, Regressor, TrainingSet, with_prediction, without_fold
 from fleetlife.operators.frames import union_all
 from fleetlife.operators.trees import LEAF
 from fleetlife.operators.votes import score_forest_at_depths
-from fleetlife.parallel import concurrently, fits_at_once
+from fleetlife.parallel import concurrently, heap_bytes
 from fleetlife.stages import Stage
 from fleetlife.storage import new_folder
 
 # MLlib's deepest tree, which stands in for unlimited depth.
 DEEPEST = 30
 
-TREES_PER_FIT = 13
+# Limits on the trees that are grown together, and what MLlib needs for a node while it grows them.
+MAX_TREES_PER_FIT = 13
+MAX_NODES_PER_FIT = 1_000_000
+BYTES_PER_NODE = 300
 
 # Every task allocates and ships a histogram for every open node, so small tasks only add work.
 MIN_ROWS_PER_TASK = 100_000
 
-# Memory for node histograms, shared between the fits that run at the same time.
-HISTOGRAM_MEMORY_MB = 512
+# A fit's node histograms get this much memory, or less if the heap is small.
+MAX_HISTOGRAM_MB = 256
 
 # The fields of a saved MLlib forest that make up a node table.
 SAVED_NODES_SCHEMA = """
@@ -64,39 +67,54 @@ class RandomForest(Regressor):
             raise ValueError(f"cannot try {self.max_features!r} of {n_features} features per split")
         return count
 
+    @property
+    def _depth(self) -> int:
+        return DEEPEST if self.max_depth is None else self.max_depth
+
     def _fit_rows(self, rows: DataFrame, held_out: HeldOut) -> list["ForestModel"]:
         spark = rows.sparkSession
-        rows = balance(rows, MIN_ROWS_PER_TASK)
+        training = TrainingSet.of(rows, MIN_ROWS_PER_TASK)
         assembler = VectorAssembler(inputCols=list(self.features), outputCol="_vector")
-        vectors = assembler.transform(rows)
-        at_once = fits_at_once(rows)
+        vectors = assembler.transform(training.rows)
+        groups, at_once, histogram_mb = self._portion(training)
         folder = new_folder(spark, "forest")
-        first_trees = range(0, self.trees, TREES_PER_FIT)
 
-        def grow(fit: tuple[int | None, int]) -> DataFrame:
-            fold, first_tree = fit
-            path = f"{folder}/without-{fold}/from-{first_tree}"
-            learner = self._learner(first_tree, HISTOGRAM_MEMORY_MB // at_once)
-            learner.fit(without_fold(vectors, fold)).save(path)
-            return saved_nodes(spark, path, first_tree)
+        def grow(fit: tuple[int | None, range]) -> DataFrame:
+            fold, trees = fit
+            path = f"{folder}/without-{fold}/from-{trees.start}"
+            self._learner(trees, histogram_mb).fit(without_fold(vectors, fold)).save(path)
+            return saved_nodes(spark, path, trees.start)
 
-        fits = list(product(held_out, first_trees))
+        fits = list(product(held_out, groups))
         grown = dict(zip(fits, concurrently(spark, grow, fits, at_once), strict=True))
         return [
-            ForestModel(union_all(grown[fold, first] for first in first_trees), list(self.features))
+            ForestModel(union_all(grown[fold, trees] for trees in groups), list(self.features))
             for fold in held_out
         ]
 
-    def _learner(self, first_tree: int, memory_mb: int) -> RandomForestRegressor:
+    def _portion(self, training: TrainingSet) -> tuple[list[range], int, int]:
+        """The groups of trees to grow together, how many at once, and each one's histogram memory.
+
+        Half of the heap is planned for; a histogram is held twice while it is shuffled.
+        """
+        nodes_per_tree = 2 * min(2**self._depth, training.n_rows)
+        size = max(1, min(MAX_TREES_PER_FIT, MAX_NODES_PER_FIT // nodes_per_tree))
+        groups = [range(self.trees)[first : first + size] for first in range(0, self.trees, size)]
+        usable_mb = heap_bytes(training.rows.sparkSession) // 2 // 2**20
+        histogram_mb = min(MAX_HISTOGRAM_MB, usable_mb // (3 * training.fits_at_once))
+        fit_mb = size * nodes_per_tree * BYTES_PER_NODE // 2**20 + 2 * histogram_mb
+        return groups, max(1, min(training.fits_at_once, usable_mb // fit_mb)), histogram_mb
+
+    def _learner(self, trees: range, histogram_mb: int) -> RandomForestRegressor:
         return RandomForestRegressor(
             featuresCol="_vector",
-            numTrees=min(TREES_PER_FIT, self.trees - first_tree),
-            maxDepth=DEEPEST if self.max_depth is None else self.max_depth,
+            numTrees=len(trees),
+            maxDepth=self._depth,
             featureSubsetStrategy=str(self.features_per_split),
             bootstrap=self.bootstrap,
             maxBins=self.max_bins,
-            seed=self.seed + (first_tree << 32),
-            maxMemoryInMB=memory_mb,
+            seed=self.seed + (trees.start << 32),
+            maxMemoryInMB=histogram_mb,
             # Without these two, every task is sent all nodes grown so far.
             cacheNodeIds=True,
             checkpointInterval=4,

@@ -18,7 +18,7 @@ from pyspark.ml import Model
 from pyspark.sql import DataFrame
 
 from fleetlife.functions.matrices import map_matrix
-from fleetlife.models.base import HeldOut, Regressor, balance, with_prediction
+from fleetlife.models.base import HeldOut, Regressor, TrainingSet, with_prediction
 from fleetlife.models.blocks import Block, reduce_blocks, to_blocks, trains_on
 from fleetlife.stages import Stage
 
@@ -47,7 +47,7 @@ class PenalisedBoosting(Regressor):
     def _fit_rows(self, rows: DataFrame, held_out: HeldOut) -> list["PenalisedBoostingModel"]:
         if self.max_depth < 1 or not 2 <= self.max_bins <= 256:
             raise ValueError("max_depth must be at least 1, and max_bins between 2 and 256")
-        rows = balance(rows, MIN_ROWS_PER_TASK)
+        rows = TrainingSet.of(rows, MIN_ROWS_PER_TASK).rows
         edges = self._bin_edges(rows)
         blocks = to_blocks(rows, self.features)
         total, count = reduce_blocks(blocks, partial(_label_sums, held_out=held_out))

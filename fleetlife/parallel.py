@@ -1,6 +1,5 @@
-"""Keeping a cluster busy: sizing tasks, and submitting independent Spark jobs side by side."""
+"""Keeping a cluster busy: spreading small inputs, and submitting jobs side by side."""
 
-import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -8,7 +7,6 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 MAX_CONCURRENT_JOBS = 8
-MAX_ROWS_PER_TASK = 1_000_000
 
 
 def concurrently[Item, Result](
@@ -26,12 +24,6 @@ def concurrently[Item, Result](
         pool.shutdown(cancel_futures=True)
 
 
-def task_count(spark: SparkSession, n_rows: int, min_rows: int) -> int:
-    """Partitions for an iterative fit: one per core, unless tasks would be tiny or oversized."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / min_rows))
-    return max(1, worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK))
-
-
 def use_all_cores(scan: DataFrame, *unique_key: str) -> DataFrame:
     """Spread a scan of a few small files over all cores; a large scan is left as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
@@ -40,7 +32,6 @@ def use_all_cores(scan: DataFrame, *unique_key: str) -> DataFrame:
     return scan.repartition(cores, *unique_key)
 
 
-def fits_at_once(rows: DataFrame) -> int:
-    """How many fits on stored ``rows`` it takes to fill the cluster; one if they are large."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return min(MAX_CONCURRENT_JOBS, math.ceil(2 * cores / rows.rdd.getNumPartitions()))
+def heap_bytes(spark: SparkSession) -> int:
+    """The heap size of the session's JVM, in which MLlib holds the models that it is fitting."""
+    return spark._jvm.java.lang.Runtime.getRuntime().maxMemory()

@@ -22,9 +22,8 @@ def smoothing() -> PipelineModel:
 
 def regime_smoothing() -> Pipeline:
     """Z-scores within each regime, then trailing means of them, across changes of regime."""
-    sensors = (*presets.REGIME_LEVEL_SENSORS, *presets.REGIME_TREND_SENSORS)
     trends = derived_names("z", presets.REGIME_TREND_SENSORS)
-    return Pipeline(stages=[RegimeNormalizer(sensors), RollingMean(trends)])
+    return Pipeline(stages=[RegimeNormalizer(presets.REGIME_INPUTS), RollingMean(trends)])
 
 
 def model_input(labelled: DataFrame, features: Sequence[str]) -> DataFrame:

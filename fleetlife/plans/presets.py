@@ -26,6 +26,7 @@ SMOOTHED_MODELS = {
 REGIME_SENSORS = sensor_names(4, 5, 6, 7, 8, 9, 10, 11, 12, 13, 14, 15, 17, 20, 21)
 REGIME_LEVEL_SENSORS = sensor_names(8, 9, 13, 14)
 REGIME_TREND_SENSORS = sensor_names(4, 7, 11, 12, 15, 17, 20, 21)
+REGIME_INPUTS = REGIME_LEVEL_SENSORS + REGIME_TREND_SENSORS
 REGIME_FEATURES = (
     *derived_names("z", REGIME_LEVEL_SENSORS),
     *derived_names("roll", REGIME_TREND_SENSORS),

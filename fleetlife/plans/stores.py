@@ -72,12 +72,17 @@ class ReadingStore:
         key = list(READING_KEY)
         usable = messages.where(names_a_reading()).select(*key, *MESSAGE_ORDER, *self.measures)
         named = usable.select(*key).distinct()
-        current = self.readings.read_part(lambda rows: rows.join(named, key, "semi"))
+        current = self.readings.read_part(
+            lambda rows: rows.drop(*self.measures).join(named, key, "semi")
+        )
+        version, stored_version = F.struct(*MESSAGE_ORDER), F.col("stored_version")
         was_loaded = F.col("origin").isin("kept", "replaced")
-        self.readings.upsert_unseen(
+        self.readings.upsert_unique(
             latest_per_key(usable, key, MESSAGE_ORDER)
-            .join(current.select(*key, "origin"), key, "left")
+            .join(current.select(*key, "origin", version.alias("stored_version")), key, "left")
+            .where(stored_version.isNull() | (version > stored_version))
             .withColumn("origin", F.when(was_loaded, "replaced").otherwise("inserted"))
+            .drop("stored_version")
         )
         self.quarantine.upsert_unseen(messages.where(~names_a_reading()))
 
@@ -105,4 +110,4 @@ class RollingMeanStore:
 
     def _store(self, smoothed: DataFrame, revision: int) -> None:
         means = smoothed.select(*READING_KEY, "n_window", *derived_names("roll", self.sensors))
-        self.means.upsert(means.withColumn("revision", F.lit(revision).cast("bigint")))
+        self.means.upsert_unique(means.withColumn("revision", F.lit(revision).cast("bigint")))

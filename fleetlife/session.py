@@ -12,8 +12,8 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for every column expression is slow on tables this wide.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Several aggregates for each of 24 measures still fit whole-stage code generation.
-    "spark.sql.codegen.maxFields": "200",
+    # Over TCP, every Python task stalls for some 40 ms, which adds up in iterative fits.
+    "spark.python.unix.domain.socket.enabled": "true",
 }
 
 

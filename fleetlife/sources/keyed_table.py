@@ -28,7 +28,12 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert ``rows``, replacing the stored rows that they outrank."""
-        self._append(self._winners(rows))
+        self.upsert_unique(self._winners(rows))
+
+    def upsert_unique(self, rows: DataFrame) -> None:
+        """Upsert ``rows`` that are already one per key, which takes no shuffle."""
+        part = "changes" if self._folders() else "base"
+        rows.write.mode("append").parquet(f"{self._generation()}/{part}")
 
     def upsert_unseen(self, rows: DataFrame) -> None:
         """Upsert only versions that are not stored yet, so that a rerun writes no rows."""
@@ -36,7 +41,7 @@ class KeyedTable:
         unseen = self._winners(rows).select("*", version)
         if self._folders():
             unseen = unseen.join(self.versions().select(version), "_version", "anti")
-        self._append(unseen.drop("_version"))
+        self.upsert_unique(unseen.drop("_version"))
 
     def read(self) -> DataFrame:
         """The current rows. While the changes are few, the base is not shuffled."""
@@ -69,10 +74,6 @@ class KeyedTable:
             return rows.dropDuplicates(list(self.keys))
         return latest_per_key(rows, self.keys, self.precedence)
 
-    def _append(self, winners: DataFrame) -> None:
-        part = "changes" if self._folders() else "base"
-        winners.write.mode("append").parquet(f"{self._generation()}/{part}")
-
     def _generation(self) -> str:
         complete = last_match(self.spark, f"{self.path}/generation-*/base/_SUCCESS")
         if complete is None:

@@ -80,6 +80,6 @@ def _keep_current(
     table = KeyedTable(aggregation.sparkSession, f"{folder}/current", [key], ["revision"])
 
     def apply_batch(changed: DataFrame, batch_nr: int) -> None:
-        table.upsert(changed.withColumn("revision", F.lit(batch_nr).cast("bigint")))
+        table.upsert_unique(changed.withColumn("revision", F.lit(batch_nr).cast("bigint")))
 
     return LiveJob(aggregation, folder, apply_batch, lambda: present(table.read().drop("revision")))

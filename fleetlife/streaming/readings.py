@@ -75,7 +75,7 @@ def rul_estimates(
         readings.upsert(batch)
         units = batch.select("unit_nr").distinct()
         latest = _latest_estimates(readings, units, smoother, model)
-        estimates.upsert(latest.withColumn("revision", F.lit(batch_nr).cast("bigint")))
+        estimates.upsert_unique(latest.withColumn("revision", F.lit(batch_nr).cast("bigint")))
 
     def current() -> DataFrame:
         return estimates.read().dropna(subset=["prediction"]).drop("revision")
