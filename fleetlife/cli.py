@@ -3,6 +3,7 @@
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 
@@ -37,6 +38,8 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command given by ``argv``, by default the process's own arguments."""
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(name)s: %(message)s")
+    logging.getLogger("fleetlife").setLevel(logging.INFO)
     arguments.run(arguments)
 
 

@@ -10,7 +10,7 @@ from fleetlife.plans import features, presets
 from fleetlife.schema import SENSORS, derived_name, derived_names, sensor_names
 from fleetlife.sources.tables import load_fleet, load_readings
 from fleetlife.stages import store
-from fleetlife.storage import new_folder, write_table
+from fleetlife.storage import output_folder, write_table
 
 _POLYNOMIAL_TERMS_SQL = (
     "roll_11 * roll_11 AS roll_11_sq, roll_11 * roll_4 AS roll_11_x_4, roll_4 * roll_4 AS roll_4_sq"
@@ -36,7 +36,7 @@ TRAINING_FRAME_SQL = f"""
 
 def align_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a raw and a smoothed feature set apart, then combine them by unit and cycle."""
-    folder = output or new_folder(spark, "feature-sets")
+    folder = output_folder(spark, output, "feature-sets")
     readings = load_readings(spark, data_dir, "steady_train")
 
     def stored(name: str, rows: DataFrame, columns: list[str]) -> DataFrame:
@@ -86,7 +86,7 @@ POLYNOMIAL_FEATURES_SQL = f"""
 def scaler_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit every steady sensor's fleet-wide mean and deviation, and save them as a scaler."""
     scaler = Standardizer(SENSORS).fit(load_readings(spark, data_dir, "steady_train"))
-    saved = store(scaler, output or new_folder(spark, "scaler"))
+    saved = store(scaler, output_folder(spark, output, "scaler"))
     return frames.arrange_columns(saved.stats, rename={"feature": "sensor"})
 
 

@@ -10,7 +10,7 @@ from fleetlife.plans.stores import LineStore, ReadingStore, RollingMeanStore, na
 from fleetlife.schema import MEASURES, reading_keys, sensor_names
 from fleetlife.sources import text
 from fleetlife.sources.tables import load_deliveries, load_table
-from fleetlife.storage import new_folder, write_table
+from fleetlife.storage import output_folder, write_table
 
 _ALL_LINES_SQL = sql.split_lines("(FROM steady_lines UNION ALL BY NAME FROM varied_lines)")
 
@@ -25,7 +25,7 @@ def read_trajectories(spark: SparkSession, data_dir: str, output: str | None = N
 
     Running it again with the same ``output`` writes nothing new.
     """
-    store = LineStore(spark, output or new_folder(spark, "trajectories"))
+    store = LineStore(spark, output_folder(spark, output, "trajectories"))
     store.load(load_deliveries(spark, data_dir, "varied").lines)
     return store.readings.read()
 
@@ -67,7 +67,7 @@ def label_delivered_files(
     labelled = label_splits(text.parse_trajectories(deliveries.lines), deliveries.truth)
     return write_table(
         labelled.select(*reading_keys(labelled), "rul", "label", *MEASURES),
-        output or new_folder(spark, "labelled"),
+        output_folder(spark, output, "labelled"),
         partition_by=["split"],
     )
 
@@ -133,7 +133,7 @@ def merge_live_readings(spark: SparkSession, data_dir: str, output: str | None =
 
     Running it again with the same ``output``, also after a stop, gives the same table.
     """
-    store = ReadingStore(spark, output or new_folder(spark, "merged"))
+    store = ReadingStore(spark, output_folder(spark, output, "merged"))
     store.load(load_table(spark, data_dir, "varied_test"))
     store.merge(load_table(spark, data_dir, "live_readings"))
     return store.readings.read().select("unit_nr", "cycle", "origin", "message_id", *MEASURES)
@@ -152,7 +152,7 @@ def refresh_rolling_features(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store the running units' rolling means, then revise and return those the feed touches."""
-    folder, sensors = output or new_folder(spark, "rolling"), sensor_names(4, 11)
+    folder, sensors = output_folder(spark, output, "rolling"), sensor_names(4, 11)
     messages = load_table(spark, data_dir, "live_readings")
     store, features = ReadingStore(spark, folder, sensors), RollingMeanStore(spark, folder, sensors)
     store.load(load_table(spark, data_dir, "varied_test"))

@@ -11,7 +11,7 @@ from fleetlife.plans import presets
 from fleetlife.plans.features import regime_smoothing
 from fleetlife.schema import MEASURES, sensor_names
 from fleetlife.sources.tables import TABLE_SCHEMAS, load_readings, table_path
-from fleetlife.storage import new_folder
+from fleetlife.storage import output_folder
 from fleetlife.streaming import aggregates, readings
 from fleetlife.streaming.runner import replay
 
@@ -22,7 +22,7 @@ def _stream_and_folder(
     spark: SparkSession, data_dir: str, table: str, output: str | None
 ) -> tuple[DataFrame, str]:
     """A table as a stream, and the job's folder. Passing the same ``output`` again resumes."""
-    folder = output or new_folder(spark, "live")
+    folder = output_folder(spark, output, "live")
     path = table_path(data_dir, table)
     return replay(spark, path, TABLE_SCHEMAS[table], f"{folder}/replay"), folder
 

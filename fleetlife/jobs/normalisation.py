@@ -8,7 +8,7 @@ from fleetlife.plans.presets import REGIME_SENSORS
 from fleetlife.schema import SETTINGS, derived_names
 from fleetlife.sources.tables import load_readings
 from fleetlife.stages import store
-from fleetlife.storage import new_folder
+from fleetlife.storage import output_folder
 
 _Z_SCORES = derived_names("z", REGIME_SENSORS)
 
@@ -30,7 +30,7 @@ def regime_stats(spark: SparkSession, data_dir: str, output: str | None = None)
     """Fit each sensor's mean and deviation per regime, and save them as a normalizer."""
     train = load_readings(spark, data_dir, "varied_train")
     normalizer = regimes.RegimeNormalizer(REGIME_SENSORS).fit(train)
-    saved = store(normalizer, output or new_folder(spark, "normalizer"))
+    saved = store(normalizer, output_folder(spark, output, "normalizer"))
     return regimes.list_regime_stats(saved.stats)
 
 

@@ -7,7 +7,7 @@ from fleetlife.jobs import sql
 from fleetlife.operators import scores
 from fleetlife.operators.frames import latest_per_key, of_split
 from fleetlife.sources.tables import load_table
-from fleetlife.storage import new_folder, write_table
+from fleetlife.storage import output_folder, write_table
 
 _SCORED_SQL = f"(FROM {sql.distinct('prediction_log')} WHERE prediction - label IS NOT NULL)"
 
@@ -47,7 +47,7 @@ def metrics_report(spark: SparkSession, data_dir: str, output: str | None = None
     """Write the report of every model's train, cross-validation and test RMSE."""
     models = load_table(spark, data_dir, "study_models").select("model_id", "study_id", "family")
     report = scores.metrics_report(_predictions(spark, data_dir), models)
-    return write_table(report, output or new_folder(spark, "metrics"))
+    return write_table(report, output_folder(spark, output, "metrics"))
 
 
 METRICS_REPORT_SQL = f"""

@@ -10,9 +10,9 @@ from fleetlife.operators import correlation, profiles, ranks
 from fleetlife.operators.labels import label_rul
 from fleetlife.plans import studies
 from fleetlife.plans.presets import REGIME_SENSORS
-from fleetlife.schema import MEASURES, SENSORS, sensor_names
+from fleetlife.schema import MEASURES, SENSORS, derived_names, sensor_names
 from fleetlife.sources.tables import load_readings
-from fleetlife.storage import materialize, new_folder, write_table
+from fleetlife.storage import materialize, output_folder, write_table
 
 _MATRIX_COLUMNS = ("cycle", "rul", *MEASURES)
 _STEADY_SQL = sql.labelled("steady_train")
@@ -54,8 +54,10 @@ def average_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank sensors 4 and 17 across the varied fleet and within each unit, ties sharing a rank."""
     sensors = sensor_names(4, 17)
     readings = load_readings(spark, data_dir, "varied_train").select("unit_nr", "cycle", *sensors)
-    in_fleet = ranks.average_rank(materialize(readings), sensors)
-    return ranks.average_rank(in_fleet, sensors, by=["unit_nr"], prefix="unit_rank").drop(*sensors)
+    in_unit = ranks.average_rank(materialize(readings), sensors, by=["unit_nr"], prefix="unit_rank")
+    return ranks.average_rank(in_unit, sensors).select(
+        "unit_nr", "cycle", *derived_names("rank", sensors), *derived_names("unit_rank", sensors)
+    )
 
 
 AVERAGE_RANK_SQL = f"""
@@ -148,7 +150,7 @@ def select_by_correlation(
     """List the sensors that track remaining life, and store the training table cut down to them."""
     table = _steady_with_rul(spark, data_dir).select("unit_nr", "cycle", "rul", *SENSORS)
     kept, reduced = correlation.select_by_correlation(table, SENSORS, "rul", min_abs)
-    write_table(reduced, output or new_folder(spark, "selected"))
+    write_table(reduced, output_folder(spark, output, "selected"))
     return kept.select(F.col("feature").alias("sensor"), "rho")
 
 

@@ -25,7 +25,7 @@ from fleetlife.plans import features, presets
 from fleetlife.schema import SENSORS
 from fleetlife.sources.tables import load_fleet, load_newest_forest, load_readings, load_table
 from fleetlife.stages import store
-from fleetlife.storage import materialize, new_folder
+from fleetlife.storage import materialize, output_folder
 
 
 def fit_linear(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +168,7 @@ def _fit_and_predict(
     learner: Estimator, train: DataFrame, test: DataFrame, output: str | None
 ) -> DataFrame:
     """Predict with the saved copy of the model, so that the result is what later jobs will get."""
-    folder = output or new_folder(train.sparkSession, "fit")
+    folder = output_folder(train.sparkSession, output, "fit")
     model = store(learner.fit(train), f"{folder}/model")
     return model.transform(test).select("unit_nr", "cycle", "label", "prediction")
 
@@ -177,6 +177,6 @@ def _fit_on_features(
     learner: Estimator, table: DataFrame, recipe: PipelineModel, output: str | None
 ) -> DataFrame:
     """``_fit_and_predict`` on a feature table, saving its recipe beside the model."""
-    folder = output or new_folder(table.sparkSession, "fit")
+    folder = output_folder(table.sparkSession, output, "fit")
     recipe.save(f"{folder}/recipe")
     return _fit_and_predict(learner, of_split(table, "train"), of_split(table, "test"), folder)

@@ -30,8 +30,8 @@ BYTES_PER_NODE = 300
 # Every task allocates and ships a histogram for every open node, so small tasks only add work.
 MIN_ROWS_PER_TASK = 100_000
 
-# A fit's node histograms get this much memory, or less if the heap is small.
-MAX_HISTOGRAM_MB = 256
+# The fits that run at once share this much memory for node histograms, or less on a small heap.
+MAX_HISTOGRAM_MB = 512
 
 # The fields of a saved MLlib forest that make up a node table.
 SAVED_NODES_SCHEMA = """
@@ -101,7 +101,7 @@ class RandomForest(Regressor):
         size = max(1, min(MAX_TREES_PER_FIT, MAX_NODES_PER_FIT // nodes_per_tree))
         groups = [range(self.trees)[first : first + size] for first in range(0, self.trees, size)]
         usable_mb = heap_bytes(training.rows.sparkSession) // 2 // 2**20
-        histogram_mb = min(MAX_HISTOGRAM_MB, usable_mb // (3 * training.fits_at_once))
+        histogram_mb = min(MAX_HISTOGRAM_MB, usable_mb // 3) // training.fits_at_once
         fit_mb = size * nodes_per_tree * BYTES_PER_NODE // 2**20 + 2 * histogram_mb
         return groups, max(1, min(training.fits_at_once, usable_mb // fit_mb)), histogram_mb
 

@@ -15,6 +15,9 @@ BLOCK_CYCLES = 2**12
 MAX_BROADCAST_BYTES = 64 * 2**20
 STREAM_SALTS = 32
 
+# A key is hot if it holds more than one in this many rows, so there are fewer hot keys than this.
+MAX_HOT_KEYS = 100_000
+
 
 def cycle_block(width: int = BLOCK_CYCLES) -> Column:
     """The number of the ``width``-cycle block in which a reading lies."""
@@ -51,21 +54,38 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``facts`` to a stored table with one row per key; ``how`` is inner, left, semi or anti.
 
-    ``lookup`` is measured, and broadcast if it is small. Otherwise the join is salted with the
-    facts' partition number, and a lookup row is copied only to the partitions that ask for it.
+    ``lookup`` is measured, and broadcast if it is small. Otherwise both sides are shuffled, in a
+    way that sends no task more than a small share of the facts.
     """
     keys = list(keys)
     row_size = F.lit(_size_in_bytes(F.struct(*lookup.columns), lookup.schema))
     if lookup.agg(F.zeroifnull(F.sum(row_size))).first()[0] <= MAX_BROADCAST_BYTES:
         return facts.join(F.broadcast(lookup), keys, how)
-    if facts.isStreaming:
-        # A stream's keys are not known beforehand, so every lookup row gets every salt.
-        salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), F.lit(STREAM_SALTS)))
-        salts = F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))
-        copies = lookup.withColumn("_salt", F.explode(salts))
-    else:
-        salted = materialize(facts.withColumn("_salt", F.spark_partition_id()))
-        copies = salted.select(*keys, "_salt").distinct().join(lookup.hint("merge"), keys)
+    join = _join_salted if facts.isStreaming else _join_hot_keys_apart
+    return join(facts, lookup, keys, how)
+
+
+def _join_hot_keys_apart(
+    facts: DataFrame, lookup: DataFrame, keys: list[str], how: str
+) -> DataFrame:
+    """Broadcast the lookup rows of the few frequent keys, and shuffle only the other facts.
+
+    Keys are counted as structs, so that a frequent null key also stays out of the shuffle.
+    """
+    stored, key = materialize(facts), F.struct(*keys)
+    counts = stored.groupBy(key.alias("_hot_key")).count()
+    frequent = counts.where(F.col("count") > stored.count() / MAX_HOT_KEYS).select("_hot_key")
+    hot, is_hot = F.broadcast(materialize(frequent)), key == F.col("_hot_key")
+    hot_rows = F.broadcast(lookup.join(hot, is_hot, "semi"))
+    in_place = stored.join(hot, is_hot, "semi").join(hot_rows, keys, how)
+    shuffled = stored.join(hot, is_hot, "anti").join(lookup.hint("merge"), keys, how)
+    return in_place.unionByName(shuffled)
+
+
+def _join_salted(stream: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """A stream's frequent keys are not known beforehand, so every lookup row gets every salt."""
+    salted = stream.withColumn("_salt", F.pmod(F.hash(*stream.columns), F.lit(STREAM_SALTS)))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 

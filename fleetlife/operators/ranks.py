@@ -1,15 +1,19 @@
 """Exact running totals, row numbers and ranks over groups of any size."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlife.operators.frames import all_present
-from fleetlife.operators.joins import lookup_join
+from fleetlife.operators.joins import lookup_join, route_by_size
 from fleetlife.schema import derived_name
 from fleetlife.storage import materialize
 
+# Groups up to this many rows are ranked by a plain window.
+MAX_WINDOW_ROWS = 50_000
+
 
 def running_totals(
     df: DataFrame,
@@ -61,13 +65,29 @@ def mean_rank(at_most: Column, equal: Column) -> Column:
 def average_rank(
     df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), prefix: str = "rank"
 ) -> DataFrame:
-    """Add each column's rank within ``by``, ties sharing their mean rank. Nulls get no rank.
+    """Add each column's rank within ``by``, ties sharing their mean rank. Nulls get no rank."""
+    names = {column: derived_name(prefix, column) for column in columns}
+    from_counts = partial(_rank_from_counts, names=names, by=by)
+    if not by:
+        return from_counts(df)
+    in_windows = partial(_rank_in_windows, names=names, by=by)
+    return route_by_size(df, by, MAX_WINDOW_ROWS, small=in_windows, large=from_counts)
 
-    Ties collapse to one row before anything is sorted, so a dominant value costs nothing extra.
-    """
+
+def _rank_in_windows(df: DataFrame, names: Mapping[str, str], by: Sequence[str]) -> DataFrame:
+    def rank(value: Column) -> Column:
+        ordered = Window.partitionBy(*by).orderBy(value.asc_nulls_last())
+        first, last = F.rank().over(ordered), F.count(value).over(ordered)
+        return F.when(value.isNotNull(), (first + last) / 2)
+
+    return df.withColumns({name: rank(F.col(column)) for column, name in names.items()})
+
+
+def _rank_from_counts(df: DataFrame, names: Mapping[str, str], by: Sequence[str]) -> DataFrame:
+    """Ties collapse to one row before anything is sorted, so a dominant value costs no more."""
     group = [*by, "column_nr"]
     counts = (
-        df.select(*by, F.posexplode(F.array(*columns)).alias("column_nr", "value"))
+        df.select(*by, F.posexplode(F.array(*names)).alias("column_nr", "value"))
         .where(F.col("value").isNotNull())
         .groupBy(*group, "value")
         .count()
@@ -75,11 +95,10 @@ def average_rank(
     totals = running_totals(counts, {"at_most": F.col("count")}, order=["value"], by=group)
     rank = mean_rank(F.col("at_most"), F.col("count"))
     ranks = materialize(totals.select(*group, "value", rank.alias("rank")))
-    names = [derived_name(prefix, column) for column in columns]
     ranked = df
-    for column_nr, (column, name) in enumerate(zip(columns, names, strict=True)):
+    for column_nr, (column, name) in enumerate(names.items()):
         of_column = ranks.where(F.col("column_nr") == column_nr).select(
             *by, F.col("value").alias(column), F.col("rank").alias(name)
         )
         ranked = lookup_join(ranked, of_column, [*by, column], "left")
-    return ranked.select(*df.columns, *names)
+    return ranked.select(*df.columns, *names.values())

@@ -3,12 +3,15 @@
 Nothing here overwrites or deletes: writing to a path that exists is an error.
 """
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+logger = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset."""
@@ -28,6 +31,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/fleetlife/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, output: str | None, purpose: str) -> str:
+    """Where a job puts what it stores: at ``output``, or else in a new shared folder."""
+    folder = output or new_folder(spark, purpose)
+    logger.info("storing %s in %s", purpose, folder)
+    return folder
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a reliable checkpoint, fixing its rows and cutting its lineage."""
     shared_folder(df.sparkSession)

@@ -64,11 +64,11 @@ def replay(
     ``scratch``. A resumed job finds the finished pieces there and goes on with the same files.
     """
     stored = spark.read.schema(schema).parquet(path)
-    n_files = len(stored.inputFiles())
-    if n_files > batches:
-        return watch_folder(spark, path, schema, math.ceil(n_files / batches))
-    finished = f"{scratch}/*/_SUCCESS"
-    if not last_match(spark, finished):
-        stored.repartition(batches).write.parquet(f"{scratch}/{uuid.uuid4().hex}")
-    pieces = last_match(spark, finished).removesuffix("/_SUCCESS")
-    return watch_folder(spark, pieces, schema, files_per_batch=1)
+    if len(stored.inputFiles()) < max(2, batches):
+        finished = f"{scratch}/*/_SUCCESS"
+        if last_match(spark, finished) is None:
+            pieces = stored.repartition(batches * max(1, stored.rdd.getNumPartitions()))
+            pieces.write.parquet(f"{scratch}/{uuid.uuid4().hex}")
+        path = last_match(spark, finished).removesuffix("/_SUCCESS")
+        stored = spark.read.schema(schema).parquet(path)
+    return watch_folder(spark, path, schema, max(1, len(stored.inputFiles()) // batches))

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from fleetlife.operators import correlation, joins, trees, votes
+from fleetlife.operators import correlation, joins, ranks, trees, votes
 from fleetlife.session import build_session
 from tests.awkward_fleet import write_tables
 
@@ -69,6 +69,8 @@ def as_if_huge(monkeypatch, configure, many_partitions):
     """Lower every size limit, so that small data takes the routes meant for very large data."""
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 10)
+    monkeypatch.setattr(ranks, "MAX_WINDOW_ROWS", 100)
     monkeypatch.setattr(correlation, "MAX_LOCAL_READINGS", 100)
     monkeypatch.setattr(trees, "MAX_LOCAL_NODES", 5)
     monkeypatch.setattr(votes, "MAX_BROADCAST_NODES", 16)

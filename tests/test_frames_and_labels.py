@@ -2,7 +2,7 @@
 
 import pytest
 
-from fleetlife.operators import frames, labels, profiles, scaling
+from fleetlife.operators import frames, labels, profiles, rolling, scaling
 from tests.compare import rows
 
 
@@ -59,6 +59,19 @@ def test_scaling_uses_the_population_deviation_of_train(spark, readings):
     ]
 
 
+def test_rounding_noise_in_a_smoothed_constant_is_not_scaled_up(readings):
+    smoothed = rolling.rolling_mean(readings, ["flat"])
+    assert smoothed.select("roll_flat").distinct().count() > 1
+    scaled = scaling.Standardizer(["roll_flat"]).fit(smoothed).transform(smoothed)
+    assert rows(scaled, "roll_flat") == 9 * [(pytest.approx(0),)]
+
+
+def test_curves_can_be_traced_per_unit(readings):
+    curves = profiles.sensor_curve(readings, ["x", "gone"], along="cycle", by=["unit_nr"])
+    expected = [(2, "x", 1, 1, 3.0), (2, "x", 2, 1, 6.0), (2, "x", 3, 1, 4.0)]
+    assert rows(curves.where("unit_nr = 2")) == expected
+
+
 def test_polynomial_terms_are_named_products(spark):
     df = spark.createDataFrame([(2.0, 3.0), (2.0, None)], ["a", "b"])
     expanded = scaling.polynomial_features(df, ["a", "b"])

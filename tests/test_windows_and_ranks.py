@@ -58,7 +58,7 @@ def test_running_totals_continue_across_ranges(spark, many_partitions):
     assert_same_rows(totals, table.assign(total=expected))
 
 
-def test_ties_share_their_mean_rank(spark, histories, many_partitions):
+def test_ties_share_their_mean_rank_in_small_and_large_groups(spark, histories, as_if_huge):
     ranked = ranks.average_rank(to_spark(spark, histories), ["x"], by=["unit_nr"])
     assert_same_rows(ranked, histories.assign(rank_x=histories.groupby("unit_nr").x.rank()))
 
@@ -82,8 +82,9 @@ def test_an_empty_table_still_lists_its_features(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_a_salted_lookup_equals_a_plain_join(spark, histories, as_if_huge, how):
-    facts = to_spark(spark, histories)
+def test_a_large_lookup_equals_a_plain_join(spark, histories, as_if_huge, how):
+    keys = [0.5] * 40 + [None] * 30 + [1.0] * 20 + [2.0, 2.0, 3.0]
+    facts = spark.createDataFrame(enumerate(keys), ["id", "x"])
     lookup = spark.createDataFrame([(0.5, "half"), (2.0, "two"), (9.0, "unused")], ["x", "name"])
     assert rows(lookup_join(facts, lookup, ["x"], how)) == rows(facts.join(lookup, "x", how))
 
