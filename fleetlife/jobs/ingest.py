@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fleetlife.jobs import sql
 from fleetlife.operators import audits
 from fleetlife.operators.labels import label_splits
+from fleetlife.operators.rolling import near_changes
 from fleetlife.plans.stores import LineStore, ReadingStore, RollingMeanStore, names_a_reading
 from fleetlife.schema import MEASURES, reading_keys, sensor_names
 from fleetlife.sources import text
@@ -158,7 +159,9 @@ def refresh_rolling_features(
     store.load(load_table(spark, data_dir, "varied_test"))
     features.rebuild(store.readings.read())
     store.merge(messages)
-    revised = features.refresh(store.readings, messages.where(names_a_reading()), revision=1)
+    changed = messages.where(names_a_reading())
+    nearby = store.readings.read_part(lambda rows: near_changes(rows, changed))
+    revised = features.refresh(nearby, changed, revision=1)
     is_new = (F.col("origin") == "inserted").alias("is_new")
     return revised.select("unit_nr", "cycle", is_new, "roll_4", "roll_11")
 

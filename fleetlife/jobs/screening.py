@@ -1,6 +1,6 @@
 """Finding out which measures say anything about remaining life."""
 
-from itertools import combinations
+from itertools import combinations, product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -167,7 +167,8 @@ def life_half_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     half = F.when(F.col("cycle") > F.col("rul"), "late").otherwise("early")
     readings = _steady_with_rul(spark, data_dir).withColumn("life_half", half)
     found = correlation.spearman(readings, SENSORS, "rul", by=["life_half"])
-    complete = correlation.fill_absent(found, {"feature": SENSORS, "life_half": ("early", "late")})
+    expected = product(SENSORS, ("early", "late"))
+    complete = correlation.fill_absent(found, ["feature", "life_half"], expected)
     return complete.withColumnRenamed("feature", "sensor")
 
 

@@ -54,8 +54,8 @@ class LinearModel(Stage, Model):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         fitted = zip(self.features, self.means, self.deviations, self.coefficients, strict=True)
-        terms = ((F.col(name) - mean) * (weight / scale) for name, mean, scale, weight in fitted)
-        return dataset.withColumn("prediction", sum(terms, start=F.lit(self.intercept)))
+        terms = (f"(`{x}` - {mean}D) * {weight / scale}D" for x, mean, scale, weight in fitted)
+        return dataset.withColumn("prediction", F.expr(" + ".join([f"{self.intercept}D", *terms])))
 
 
 def _fold_moments(block: Block) -> dict[int, Moments]:

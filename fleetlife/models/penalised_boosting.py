@@ -64,7 +64,7 @@ class PenalisedBoosting(Regressor):
         ]
 
     def _bin_edges(self, rows: DataFrame) -> np.ndarray:
-        """Each feature's upper bin edges: its quantiles, then infinity."""
+        """Each feature's upper bin edges, shared by all folds: its quantiles, then infinity."""
         shares = [step / self.max_bins for step in range(1, self.max_bins)]
         quantiles = rows.approxQuantile(list(self.features), shares, 0.1 / self.max_bins)
         return np.pad(quantiles, [(0, 0), (0, 1)], constant_values=np.inf)

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
-from operator import and_
 from typing import Any
 
 import pyarrow as pa
@@ -72,7 +71,7 @@ def arrange_columns(
 
 def all_present(columns: Iterable[str]) -> Column:
     """Whether none of ``columns`` is null."""
-    return reduce(and_, (F.col(name).isNotNull() for name in columns))
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
 
 
 def complete_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -150,7 +149,5 @@ def summarize_columns(
 def one_row_per_column(summaries: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
     """Turn struct columns into rows: the column's ``name`` followed by the struct's fields."""
     carried = [column for column in summaries.columns if column not in columns]
-    cells = (F.struct(F.lit(c).alias(name), F.col(c).alias("_summary")) for c in columns)
-    return summaries.select(*carried, F.inline(F.array(*cells))).select(
-        *carried, name, "_summary.*"
-    )
+    listed = summaries.unpivot(carried, list(columns), name, "_summary")
+    return listed.select(*carried, name, "_summary.*")

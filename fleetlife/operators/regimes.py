@@ -120,11 +120,8 @@ class RegimeNormalizerModel(Stage, Model):
         """Add each sensor's training statistics, as in ``sns_4_mean`` and ``sns_4_std``."""
         if self.unseen not in get_args(Unseen):
             raise ValueError(f"unseen must be one of {get_args(Unseen)}, not {self.unseen!r}")
-        lookup = self.stats.select(
-            F.col("regime").alias("_regime"),
-            F.lit(True).alias("regime_seen"),
-            *(F.col(source).alias(name) for name, source in self._stat_columns().items()),
-        )
+        flattened = (f"{source} AS `{name}`" for name, source in self._stat_columns().items())
+        lookup = self.stats.selectExpr("regime AS _regime", "true AS regime_seen", *flattened)
         keyed = readings.withColumn("_regime", _regime(self.decimals))
         how = "inner" if self.unseen == "drop" else "left"
         joined = lookup_join(keyed, lookup, ["_regime"], how)
@@ -145,7 +142,7 @@ class RegimeNormalizerModel(Stage, Model):
 
     def _stat_columns(self) -> dict[str, str]:
         kinds = product(self.sensors, ("mean", "std"))
-        return {f"{sensor}_{kind}": f"{sensor}.{kind}_value" for sensor, kind in kinds}
+        return {f"{sensor}_{kind}": f"`{sensor}`.{kind}_value" for sensor, kind in kinds}
 
 
 def regime_zscore(readings: DataFrame, sensors: Sequence[str]) -> DataFrame:

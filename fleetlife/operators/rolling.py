@@ -91,24 +91,31 @@ class RollingMean(Stage, Transformer):
         return rolling_mean(dataset, self.columns, self.window, self.min_periods)
 
 
-def near_changes(
-    readings: DataFrame, changed: DataFrame, window: int = WINDOW_READINGS
+def blocks_near_changes(
+    blocks: DataFrame, changed: DataFrame, window: int = WINDOW_READINGS
 ) -> DataFrame:
-    """Cut ``readings`` down to the blocks that can share a window with a ``changed`` reading.
+    """Those of the occupied ``blocks`` that can share a window with a ``changed`` reading.
 
     Every occupied block holds a reading, so ``window - 1`` blocks to either side are enough.
-    ``readings`` must include the changed ones, and both may hold several versions of a reading.
+    ``blocks`` must include those of the changed readings.
     """
-    unit, reach = unit_keys(readings), window - 1
-    touched = unit_blocks(changed).select(*unit, "block", F.lit(True).alias("touched"))
+    unit, reach = unit_keys(blocks), window - 1
+    touched = unit_blocks(changed).select(*unit, "block", F.lit(True).alias("_touched"))
     around = Window.partitionBy(*unit).orderBy("block").rowsBetween(-reach, reach)
-    nearby = (
-        unit_blocks(readings)
-        .join(touched.select(*unit).distinct(), unit)
+    return (
+        blocks.join(touched.select(*unit).distinct(), unit)
         .join(touched, [*unit, "block"], "left")
-        .select(*unit, "block", F.max("touched").over(around).alias("near"))
-        .where("near")
+        .withColumn("_near", F.max("_touched").over(around))
+        .where("_near")
+        .select(*blocks.columns)
     )
+
+
+def near_changes(
+    readings: DataFrame, changed: DataFrame, window: int = WINDOW_READINGS
+) -> DataFrame:
+    """The rows of ``readings`` in ``blocks_near_changes``; they may be several per reading."""
+    nearby = blocks_near_changes(unit_blocks(readings), changed, window)
     return join_blocks(readings, nearby, "semi")
 
 

@@ -21,7 +21,7 @@ from fleetlife.storage import materialize, write_scratch
 LEAF = -1
 
 # Trees up to this many nodes are traversed inside one task; larger ones level by level with joins.
-MAX_LOCAL_NODES = 500_000
+MAX_LOCAL_NODES = 1_000_000
 
 
 def is_split() -> Column:

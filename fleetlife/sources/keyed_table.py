@@ -61,13 +61,14 @@ class KeyedTable:
         """All stored rows, the outranked ones included."""
         return union_all(self._parts())
 
-    def compact(self) -> None:
-        """Start a new generation whose base is the current rows.
+    def compact(self, cluster_by: Sequence[str] = ()) -> None:
+        """Start a new generation whose base is the current rows, by default in key order.
 
         It takes over once it is complete. Older generations stay for readers that still use them.
         """
         number = int(self._generation().rsplit("-", 2)[1]) + 1
-        self.read().write.parquet(f"{self.path}/generation-{number:06d}-{uuid.uuid4().hex}/base")
+        ordered = self.read().orderBy(*(cluster_by or self.keys))
+        ordered.write.parquet(f"{self.path}/generation-{number:06d}-{uuid.uuid4().hex}/base")
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         if not self.precedence:

@@ -7,10 +7,15 @@ from pyspark.ml import Model
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlife.operators.joins import join_blocks, unit_blocks
 from fleetlife.operators.regimes import RegimeNormalizerModel
-from fleetlife.operators.rolling import RollingMean
-from fleetlife.plans.stores import MESSAGE_ORDER, LineStore, RollingMeanStore, names_a_reading
+from fleetlife.operators.rolling import RollingMean, blocks_near_changes
+from fleetlife.plans.stores import (
+    MESSAGE_ORDER,
+    FeedHistory,
+    LineStore,
+    RollingMeanStore,
+    names_a_reading,
+)
 from fleetlife.schema import READING_KEY, STANDARD_LAYOUT, Layout, derived_names
 from fleetlife.sources.keyed_table import KeyedTable
 from fleetlife.storage import materialize
@@ -29,12 +34,12 @@ def ingest_lines(lines: DataFrame, folder: str, layout: Layout = STANDARD_LAYOUT
 def rolling_means(messages: DataFrame, folder: str, sensors: Sequence[str]) -> LiveJob:
     """Keep trailing means per reading, revising the windows that follow a late or corrected one."""
     spark = messages.sparkSession
-    readings = KeyedTable(spark, f"{folder}/readings", READING_KEY, MESSAGE_ORDER)
-    store = RollingMeanStore(spark, folder, sensors)
+    history, store = FeedHistory(spark, folder), RollingMeanStore(spark, folder, sensors)
 
     def apply_batch(batch: DataFrame, batch_nr: int) -> None:
-        readings.upsert(batch)
-        store.refresh(readings, batch, revision=batch_nr)
+        history.add(batch, batch_nr)
+        nearby = history.read(materialize(blocks_near_changes(history.blocks(), batch)))
+        store.refresh(nearby, batch, revision=batch_nr)
 
     updates = messages.where(names_a_reading()).select(*READING_KEY, *MESSAGE_ORDER, *sensors)
     return LiveJob(updates, folder, apply_batch, lambda: store.means.read().drop("revision"))
@@ -68,13 +73,13 @@ def rul_estimates(
     A correction can make that reading unusable, so an estimate may also move back or disappear.
     """
     spark = messages.sparkSession
-    readings = KeyedTable(spark, f"{folder}/readings", READING_KEY, MESSAGE_ORDER)
+    history = FeedHistory(spark, folder)
     estimates = KeyedTable(spark, f"{folder}/estimates", ["unit_nr"], ["revision"])
 
     def apply_batch(batch: DataFrame, batch_nr: int) -> None:
-        readings.upsert(batch)
+        history.add(batch, batch_nr)
         units = batch.select("unit_nr").distinct()
-        latest = _latest_estimates(readings, units, smoother, model)
+        latest = _latest_estimates(history, units, smoother, model)
         estimates.upsert_unique(latest.withColumn("revision", F.lit(batch_nr).cast("bigint")))
 
     def current() -> DataFrame:
@@ -87,7 +92,7 @@ def rul_estimates(
 
 
 def _latest_estimates(
-    readings: KeyedTable, units: DataFrame, smoother: RollingMean, model: Model
+    history: FeedHistory, units: DataFrame, smoother: RollingMean, model: Model
 ) -> DataFrame:
     """The ``cycle`` and ``prediction`` of each of ``units``; nulls if no reading can be scored.
 
@@ -96,8 +101,8 @@ def _latest_estimates(
     """
 
     def estimate(blocks: DataFrame) -> DataFrame:
-        history = readings.read_part(lambda rows: join_blocks(rows, blocks, "semi"))
-        scored = model.transform(smoother.transform(materialize(history.where("regime_seen"))))
+        readings = materialize(history.read(blocks).where("regime_seen"))
+        scored = model.transform(smoother.transform(readings))
         scored_cycle = F.when(F.col("prediction").isNotNull(), F.col("cycle"))
         return scored.groupBy("unit_nr").agg(
             F.max(scored_cycle).alias("cycle"),
@@ -106,8 +111,7 @@ def _latest_estimates(
         )
 
     age = F.row_number().over(Window.partitionBy("unit_nr").orderBy(F.desc("block")))
-    occupied = unit_blocks(readings.versions()).join(units, "unit_nr")
-    blocks = materialize(occupied.withColumn("age", age))
+    blocks = materialize(history.blocks().join(units, "unit_nr").withColumn("age", age))
     latest = materialize(estimate(blocks.where(F.col("age") <= RECENT_BLOCKS)))
     cut_short = blocks.where(F.col("age") == RECENT_BLOCKS + 1).select("unit_nr")
     doubtful = cut_short.join(latest.where("certain"), "unit_nr", "anti")

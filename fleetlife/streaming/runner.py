@@ -1,6 +1,5 @@
 """Running a streaming job, and replaying stored data through one."""
 
-import math
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass

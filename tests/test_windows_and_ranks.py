@@ -79,6 +79,7 @@ def test_each_pair_is_ranked_among_its_own_rows(spark, many_partitions):
 def test_an_empty_table_still_lists_its_features(spark):
     empty = spark.createDataFrame([], "a DOUBLE, b DOUBLE")
     assert rows(spearman(empty, ["a"], "b")) == [("a", 0, None)]
+    assert rows(spearman_matrix(empty, ["a", "b"])) == [("a", "b", 0, None)]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
