@@ -74,7 +74,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _run_study(arguments: argparse.Namespace) -> None:
     deliveries = read_deliveries(build_session(), arguments.train, arguments.test, arguments.truth)
-    STUDIES[arguments.name](deliveries).publish(arguments.output)
+    studies.run_study(STUDIES[arguments.name], deliveries, arguments.output)
 
 
 def _run_score(arguments: argparse.Namespace) -> None:

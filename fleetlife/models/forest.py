@@ -1,5 +1,6 @@
 """Random forests, grown by MLlib and kept as node tables."""
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -19,6 +20,8 @@ from fleetlife.parallel import concurrently, heap_bytes
 from fleetlife.stages import Stage
 from fleetlife.storage import new_folder
 
+logger = logging.getLogger(__name__)
+
 # MLlib's deepest tree, which stands in for unlimited depth.
 DEEPEST = 30
 
@@ -103,6 +106,8 @@ class RandomForest(Regressor):
         usable_mb = heap_bytes(training.rows.sparkSession) // 2 // 2**20
         histogram_mb = min(MAX_HISTOGRAM_MB, usable_mb // 3) // training.fits_at_once
         fit_mb = size * nodes_per_tree * BYTES_PER_NODE // 2**20 + 2 * histogram_mb
+        if fit_mb > usable_mb:
+            logger.warning("these trees may need %d MB; set max_depth or enlarge the heap", fit_mb)
         return groups, max(1, min(training.fits_at_once, usable_mb // fit_mb)), histogram_mb
 
     def _learner(self, trees: range, histogram_mb: int) -> RandomForestRegressor:
