@@ -19,9 +19,9 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, statement: str, data_dir: str) -> None:
     """The same columns, types and rows as the statement gives."""
-    actual, expected = result.toArrow(), run_sql(statement, data_dir)
+    actual, expected = _arrow(result), run_sql(statement, data_dir)
     assert _types(actual) == _types(expected)
     assert_same_rows(actual, expected)
 

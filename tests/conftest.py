@@ -1,10 +1,12 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from fleetlife.operators import correlation, joins, ranks, trees, votes
 from fleetlife.session import build_session
 from tests.awkward_fleet import write_tables
+from tests.job_runs import ALL_DATA, execute
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -38,11 +40,30 @@ def awkward_dir(tmp_path_factory):
     return str(folder)
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
+@pytest.fixture(params=ALL_DATA)
 def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def finished_runs(request, spark, tmp_path_factory):
+    """The outcome of every run that the selected tests of this module ask for."""
+    tests = [item for item in request.session.items if item.module is request.module]
+    cases = dict.fromkeys(t.callspec.params["run"] for t in tests if "run" in t.fixturenames)
+    outcomes = {}
+    with ThreadPoolExecutor(4) as pool:
+        for job, data in cases:
+            output = tmp_path_factory.mktemp(job.__name__) / "output"
+            data_dir = request.getfixturevalue(data)
+            outcomes[job, data] = pool.submit(execute, spark, job, data_dir, output)
+    return outcomes
+
+
+@pytest.fixture
+def run(request, finished_runs):
+    return finished_runs[request.param].result()
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

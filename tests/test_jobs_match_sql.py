@@ -6,6 +6,7 @@ import pytest
 
 from fleetlife.cli import available_jobs
 from tests.compare import assert_matches_sql
+from tests.job_runs import ALL_DATA, runs
 
 JOBS = available_jobs()
 STATEMENTS = {
@@ -15,9 +16,9 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_statement(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), STATEMENTS[name], data_dir)
+@runs(*(JOBS[name] for name in STATEMENTS), on=ALL_DATA)
+def test_job_matches_its_statement(run):
+    assert_matches_sql(run.table, STATEMENTS[run.name], run.data_dir)
 
 
 @pytest.mark.parametrize(

@@ -12,6 +12,7 @@ from fleetlife.sources.tables import load_deliveries
 from fleetlife.sources.text import parse_trajectories
 from tests import brute_force as brute
 from tests.compare import assert_same_rows, run_sql
+from tests.job_runs import runs
 
 pytestmark = pytest.mark.slow
 
@@ -26,38 +27,34 @@ def error_limit(data_dir, fleet="steady"):
 
 
 def assert_predicts_complete_rows(predicted, test, features, limit):
-    predicted = predicted.toPandas().sort_values(["unit_nr", "cycle"], ignore_index=True)
+    predicted = predicted.to_pandas().sort_values(["unit_nr", "cycle"], ignore_index=True)
     assert_same_rows(predicted[LABELLED_KEY], test[LABELLED_KEY])
     assert np.isfinite(predicted.prediction).tolist() == test[features].notna().all(axis=1).tolist()
     assert brute.rmse(predicted) < limit
 
 
-@pytest.mark.parametrize(
-    ("job", "features"),
-    [
-        (training.fit_forest, brute.SCREENED),
-        (training.fit_boosted, brute.SMOOTHED),
-        (training.fit_kernel_svr, brute.SMOOTHED),
-    ],
-)
-def test_steady_models_predict_unseen_units(spark, awkward_dir, job, features):
+@runs(training.fit_forest, training.fit_boosted, training.fit_kernel_svr)
+def test_steady_models_predict_unseen_units(run, awkward_dir):
+    features = brute.SCREENED if run.name == "fit_forest" else brute.SMOOTHED
     test = brute.smoothed(brute.labelled(awkward_dir, "steady_test"))
-    assert_predicts_complete_rows(job(spark, awkward_dir), test, features, error_limit(awkward_dir))
+    assert_predicts_complete_rows(run.table, test, features, error_limit(awkward_dir))
 
 
-def test_penalised_boosting_predicts_unseen_units(spark, awkward_dir):
+@runs(training.fit_boosted_penalised)
+def test_penalised_boosting_predicts_unseen_units(run, awkward_dir):
     test = brute.labelled(awkward_dir, "varied_test")
     featured = brute.regime_free(test, brute.labelled(awkward_dir, "varied_train"))
     assert_predicts_complete_rows(
-        training.fit_boosted_penalised(spark, awkward_dir),
+        run.table,
         test.join(featured[brute.REGIME_FREE]),
         brute.REGIME_FREE,
         error_limit(awkward_dir, "varied"),
     )
 
 
-def test_units_are_ranked_at_their_latest_usable_reading(spark, awkward_dir):
-    ranked = training.rank_units_by_rul(spark, awkward_dir).toPandas()
+@runs(training.rank_units_by_rul)
+def test_units_are_ranked_at_their_latest_usable_reading(run, awkward_dir):
+    ranked = run.table.to_pandas()
     test = brute.labelled(awkward_dir, "varied_test")
     featured = brute.regime_free(test, brute.labelled(awkward_dir, "varied_train"))
     latest = featured.dropna(subset=brute.REGIME_FREE).groupby("unit_nr").tail(1)
@@ -68,8 +65,9 @@ def test_units_are_ranked_at_their_latest_usable_reading(spark, awkward_dir):
     assert brute.rmse(ranked) < error_limit(awkward_dir, "varied")
 
 
-def test_all_families_are_cross_validated_on_the_same_folds(spark, awkward_dir):
-    scores = validation.cross_validate_models(spark, awkward_dir).toPandas()
+@runs(validation.cross_validate_models)
+def test_all_families_are_cross_validated_on_the_same_folds(run, awkward_dir):
+    scores = run.table.to_pandas()
     table = brute.smoothed(brute.labelled(awkward_dir, "steady_train"))
     table = brute.with_folds(table.dropna(subset=brute.SMOOTHED))
     expected = [
@@ -82,9 +80,9 @@ def test_all_families_are_cross_validated_on_the_same_folds(spark, awkward_dir):
     assert (others.mean(skipna=False) < error_limit(awkward_dir)).all()
 
 
-def test_grid_search_scores_ten_forests_and_saves_the_best(spark, awkward_dir, tmp_path):
-    output = str(tmp_path / "best")
-    results = validation.grid_search(spark, awkward_dir, output).orderBy("candidate").toPandas()
+@runs(validation.grid_search)
+def test_grid_search_scores_ten_forests_and_saves_the_best(run, awkward_dir):
+    results = run.table.sort_by("candidate").to_pandas()
     assert results.candidate.tolist() == list(range(10))
     assert results.max_depth.tolist() == [8, 8, 10, 10, 11, 11, 12, 12, 15, 15]
     assert results.max_features.tolist() == ["sqrt", "all"] * 5
@@ -95,13 +93,14 @@ def test_grid_search_scores_ten_forests_and_saves_the_best(spark, awkward_dir, t
     assert results.std_rmse.tolist() == pytest.approx(folds.std(axis=1))
     assert results.mean_rmse.max() < error_limit(awkward_dir)
     assert results.candidate[results.is_best].tolist() == [results.mean_rmse.idxmin()]
-    saved = depth_profile(ForestModel.load(output).nodes).toPandas()
+    saved = depth_profile(ForestModel.load(str(run.output)).nodes).toPandas()
     assert saved.tree_id.nunique() == 100
     assert saved.depth.max() == results.max_depth[results.is_best].item()
 
 
-def test_tree_nodes_form_consistent_trees(spark, awkward_dir):
-    nodes = diagnostics.tree_nodes(spark, awkward_dir).toPandas().set_index(["tree_id", "node_pos"])
+@runs(diagnostics.tree_nodes)
+def test_tree_nodes_form_consistent_trees(run, awkward_dir):
+    nodes = run.table.to_pandas().set_index(["tree_id", "node_pos"])
     train = brute.labelled(awkward_dir, "steady_train").dropna(subset=brute.SCREENED)
     roots, splits = nodes.xs(0, level="node_pos"), nodes[nodes.left_pos != -1]
     assert sorted(roots.index) == list(range(100))
@@ -122,8 +121,9 @@ def test_tree_nodes_form_consistent_trees(spark, awkward_dir):
         assert thresholds.between(values.min(), values.max()).all()
 
 
-def test_refitted_tree_is_pruned_down_to_the_label_variance(spark, awkward_dir):
-    path = diagnostics.refit_pruning_path(spark, awkward_dir).orderBy("step_nr").toPandas()
+@runs(diagnostics.refit_pruning_path)
+def test_refitted_tree_is_pruned_down_to_the_label_variance(run, awkward_dir):
+    path = run.table.sort_by("step_nr").to_pandas()
     table = brute.smoothed(brute.labelled(awkward_dir, "steady_train"))
     train = table.dropna(subset=brute.SMOOTHED)
     variance = train.label.var(ddof=0)
@@ -177,20 +177,20 @@ def assert_saved_models_repeat_test_scores(spark, data_dir, fleet, folder, repor
         assert brute.rmse(predicted.merge(labels, on=key)) == pytest.approx(score)
 
 
-def test_smoothed_model_study(spark, awkward_dir, tmp_path, capsys):
-    folder = tmp_path / "study"
-    report = studies.smoothed_model_study(spark, awkward_dir, str(folder)).toPandas()
+@runs(studies.smoothed_model_study)
+def test_smoothed_model_study(run, spark, awkward_dir):
+    report, folder = run.table.to_pandas(), run.output
     train, test = delivered(awkward_dir, "steady")
     assert_reports(report, brute.smoothed(train), brute.smoothed(test), brute.SMOOTHED, ["train"])
-    assert "svr_rmse" in capsys.readouterr().out
+    assert_same_rows(pd.read_parquet(folder / "report"), report)
     assert len(pd.read_parquet(folder / "unit_correlations")) == 24 * train.unit_nr.nunique()
     assert pd.read_parquet(folder / "pruning_path").n_leaves.min() == 1
     assert_saved_models_repeat_test_scores(spark, awkward_dir, "steady", folder, report)
 
 
-def test_multi_regime_study(spark, awkward_dir, tmp_path):
-    folder = tmp_path / "study"
-    report = studies.multi_regime_study(spark, awkward_dir, str(folder)).toPandas()
+@runs(studies.multi_regime_study)
+def test_multi_regime_study(run, spark, awkward_dir):
+    report, folder = run.table.to_pandas(), run.output
     train, test = delivered(awkward_dir, "varied")
     featured = brute.regime_free(train, train), brute.regime_free(test, train)
     assert_reports(report, *featured, brute.REGIME_FREE, ["train", "test"])
@@ -198,9 +198,9 @@ def test_multi_regime_study(spark, awkward_dir, tmp_path):
     assert_saved_models_repeat_test_scores(spark, awkward_dir, "varied", folder, report)
 
 
-def test_tuned_forest_study(spark, awkward_dir, tmp_path):
-    folder = tmp_path / "study"
-    report = studies.tuned_forest_study(spark, awkward_dir, str(folder)).toPandas()
+@runs(studies.tuned_forest_study)
+def test_tuned_forest_study(run, spark, awkward_dir):
+    report, folder = run.table.to_pandas(), run.output
     assert_reports(report, *delivered(awkward_dir, "steady"), brute.SCREENED, ["train", "test"])
     by_split = report.set_index("split")
     candidates = pd.read_parquet(folder / "candidates")
