@@ -39,8 +39,11 @@ def join_blocks(readings: DataFrame, per_block: DataFrame, how: str = "inner") -
     keys = {name: F.col(name) for name in unit_keys(readings)} | {"block": cycle_block()}
     aliases = {name: f"_block_{name}" for name in keys}
     matches = [key == F.col(aliases[name]) for name, key in keys.items()]
-    joined = readings.join(per_block.withColumnsRenamed(aliases), matches, how)
-    return joined.drop(*aliases.values())
+    blocks = per_block.withColumnsRenamed(aliases)
+    if how != "semi":
+        # The blocks are the smaller side, whatever the estimates say; hashing them spares a sort.
+        blocks = blocks.hint("shuffle_hash")
+    return readings.join(blocks, matches, how).drop(*aliases.values())
 
 
 def join_units(readings: DataFrame, per_unit: DataFrame, how: str = "inner") -> DataFrame:

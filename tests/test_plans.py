@@ -43,10 +43,9 @@ def test_a_filter_on_units_reaches_every_scan(spark, awkward_dir, plan_of):
     assert len(re.findall(r"PushedFilters: .*In\(unit_nr", plan)) == plan.count("ReadSchema") > 0
 
 
-def test_smoothing_reuses_the_shuffle_of_labelling(spark, awkward_dir, configure, plan_of):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+def test_smoothing_reuses_the_shuffle_of_labelling(spark, awkward_dir, plan_of):
     plan = plan_of(available_jobs()["multi_regime_features"](spark, awkward_dir))
-    above_the_label_join = plan[: plan.index("SortMergeJoin")]
+    above_the_label_join = plan[: plan.index("ShuffledHashJoin")]
     assert "Window" in above_the_label_join and "Exchange" not in above_the_label_join
 
 
