@@ -1,6 +1,7 @@
 """Hashed features of texts for linear models (Weinberger et al., 2009)."""
 
 import string
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,10 +14,11 @@ from fleetlife.llm.batches import as_bytes, pieces
 
 WHITE_SPACE = regex.compile(rb"\s")
 PIECE_BYTES = 2**18
+STEM_BYTES = 6
 
 # A text's shape keeps its punctuation and spacing and reduces everything else to a, A or 0.
 SHAPES = bytes.maketrans(
-    (string.ascii_lowercase + string.ascii_uppercase + string.digits).encode() + bytes(range(128, 256)),
+    (string.ascii_letters + string.digits).encode() + bytes(range(128, 256)),
     b"a" * 26 + b"A" * 26 + b"0" * 10 + b"a" * 128,
 )
 PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
@@ -29,7 +31,7 @@ PROFILE_WEIGHT = 10.0
 class TextFeatures:
     """Three kinds of feature in ``2**hash_bits`` columns, where colliding ones add up.
 
-    * Each lower-cased word that is present has the value 1.
+    * Each lower-cased word that is present has the value 1, and so has each stem of a longer word.
     * Each pair of neighbouring shape characters has the root of its share of all such pairs.
     * Repetition is the share of words equal to the word before, and of word triples seen before.
     """
@@ -42,8 +44,8 @@ class TextFeatures:
         return [self._of_text(text, lowered) for text, lowered in both]
 
     def _of_text(self, text: bytes, lowered: bytes) -> tuple[np.ndarray, np.ndarray]:
-        words = _word_hashes(lowered)
-        present = _distinct(words)
+        words, stems = _word_hashes(lowered)
+        present = _distinct(np.concatenate([words, stems]))
         pairs, shares = _shape_pairs(text)
         profile = np.concatenate([pairs, [2**14, 2**14 + 1]]).astype(np.uint64)
         columns = np.concatenate([present, profile * 0x9E3779B97F4A7C15]) >> (64 - self.hash_bits)
@@ -52,11 +54,18 @@ class TextFeatures:
         return columns.view(np.int64), values
 
 
-def _word_hashes(lowered: bytes) -> np.ndarray:
-    parts = pieces(lowered.translate(PUNCTUATION_TO_SPACE), WHITE_SPACE, PIECE_BYTES)
-    return np.concatenate(
-        [np.fromiter(map(xxhash.xxh64_intdigest, part.split()), np.uint64) for part in parts]
-    )
+def _word_hashes(lowered: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the words in order, and those of their stems."""
+    in_order, stems = [], []
+    for part in pieces(lowered.translate(PUNCTUATION_TO_SPACE), WHITE_SPACE, PIECE_BYTES):
+        words = part.split()
+        in_order.append(_hashes(words))
+        stems.append(_hashes({w[:STEM_BYTES] + b"-" for w in words if len(w) > STEM_BYTES}))
+    return np.concatenate(in_order), np.concatenate(stems)
+
+
+def _hashes(tokens: Iterable[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, tokens), np.uint64)
 
 
 def _shape_pairs(text: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -69,7 +78,8 @@ def _shape_pairs(text: bytes) -> tuple[np.ndarray, np.ndarray]:
 def _repetition(words: np.ndarray) -> tuple[float, float]:
     doubled = np.count_nonzero(words[1:] == words[:-1])
     triples = words[:-2] * 5 + words[1:-1] * 3 + words[2:]
-    return doubled / max(len(words), 1), (len(triples) - len(_distinct(triples))) / max(len(words), 1)
+    repeated = len(triples) - len(_distinct(triples))
+    return doubled / max(len(words), 1), repeated / max(len(words), 1)
 
 
 def _distinct(hashes: np.ndarray) -> np.ndarray:
