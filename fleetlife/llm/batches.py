@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -74,8 +75,8 @@ def batched(
             function = function or prepare()
             length = pc.list_value_length if pa.types.is_list(chunk.type) else pc.binary_length
             sizes = length(chunk).fill_null(0).to_numpy().tolist()
-            for rows in balanced_batches(range(len(chunk)), sizes.__getitem__, BATCH_BYTES, max_rows):
-                yield function(chunk.slice(rows[0], len(rows)))
+            for rows in balanced_batches(enumerate(sizes), itemgetter(1), BATCH_BYTES, max_rows):
+                yield function(chunk.slice(rows[0][0], len(rows)))
 
     # The function is deterministic. The mark stops the optimizer from copying it into a filter on
     # its result, which would run it twice.

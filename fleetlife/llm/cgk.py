@@ -85,7 +85,7 @@ class Scheme:
             yield starts + offset - margin, np.vstack([walk.keys(windows) for walk in self.walks])
 
     def join(self, texts: Sequence[bytes]) -> tuple[bytes, np.ndarray]:
-        """``texts`` with zeros between them, so that they do not interact, and where each begins."""
+        """``texts`` kept apart by zeros, so that they do not interact, and where each begins."""
         gap = self.width + self.spacing
         return bytes(gap).join(texts), np.cumsum([0, *(len(text) + gap for text in texts)])
 
@@ -106,13 +106,14 @@ class PassageIndex:
         self._occupied[self._keys >> self._shift] = True
 
     def candidates(self, texts: Sequence[bytes]) -> np.ndarray:
-        """Sorted distinct rows of a text, a passage, and where in the text the passage would begin."""
+        """Sorted distinct rows of a text, a passage, and where in the text it would begin."""
         joined, begins = self.scheme.join(texts)
         found = [np.empty((0, 3), np.int64)]
         for starts, keys in self.scheme.keys(joined):
             plausible = np.flatnonzero(self._occupied.take((keys >> self._shift).view(np.int64)))
             asked, entries = self._look_up(keys.ravel()[plausible])
-            collisions = np.unique(starts[plausible[asked] % keys.shape[1]] << 31 | self._starts[entries])
+            asked_at = starts[plausible[asked] % keys.shape[1]]
+            collisions = np.unique(asked_at << 31 | self._starts[entries])
             text_nr, in_text = _locate(collisions >> 31, begins)
             passage_nr, in_passage = _locate(collisions & (2**31 - 1), self._begins)
             found.append(np.column_stack([text_nr, passage_nr, in_text - in_passage]))
@@ -127,7 +128,9 @@ class PassageIndex:
         return np.repeat(hits, counts), np.repeat(first[hits], counts) + within
 
 
-def calibrate(passages: Sequence[bytes], edit_rate: float, target_recall: float, seed: int) -> Scheme:
+def calibrate(
+    passages: Sequence[bytes], edit_rate: float, target_recall: float, seed: int
+) -> Scheme:
     """Add walks, and then windows, until edited copies of ``passages`` are found often enough.
 
     The copies carry the full number of edits allowed, at random places. Windows and spacing fit
@@ -158,9 +161,9 @@ def edited_copy(passage: bytes, edits: int, rng: np.random.Generator) -> bytes:
     """``passage`` after random insertions, deletions and substitutions, amid random symbols."""
     symbols = bytes(rng.choice(np.frombuffer(passage, np.uint8), edits + 2 * CONTEXT_BYTES))
     copy = bytearray(passage)
-    for nr, (place, kind) in enumerate(zip(rng.random(edits), rng.integers(3, size=edits), strict=True)):
-        at = int(place * len(copy))
-        copy[at : at + (kind > 0)] = symbols[nr : nr + (kind < 2)]
+    for nr, (place, kind) in enumerate(rng.random((edits, 2)).tolist()):
+        at, removes, inserts = int(place * len(copy)), kind > 1 / 3, kind < 2 / 3
+        copy[at : at + removes] = symbols[nr : nr + inserts]
     return symbols[edits:-CONTEXT_BYTES] + copy + symbols[-CONTEXT_BYTES:]
 
 

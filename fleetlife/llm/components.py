@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife.operators.joins import lookup_join
@@ -57,12 +57,13 @@ def _components(links: DataFrame, round_nr: int) -> DataFrame:
     if links.count() <= MAX_TASK_LINKS:
         return links.coalesce(1).mapInArrow(_resolve, "id BIGINT, component_id BIGINT")
 
-    def priority(name: str):
+    def priority(name: str) -> Column:
         return F.xxhash64(name, F.lit(round_nr))
 
     first_end = F.when(priority("id") <= priority("other"), F.col("id")).otherwise(F.col("other"))
     offers = links.select(F.explode(F.array("id", "other")).alias("id"), first_end.alias("label"))
-    leaders = write_scratch(offers.groupBy("id").agg(F.min_by("label", priority("label")).alias("label")))
+    best_offer = F.min_by("label", priority("label")).alias("label")
+    leaders = write_scratch(offers.groupBy("id").agg(best_offer))
     contracted = _store(_relabel(_relabel(links, "id", leaders), "other", leaders))
     merged = write_scratch(_components(contracted, round_nr + 1))
     labelled = write_scratch(_relabel(leaders, "label", merged))

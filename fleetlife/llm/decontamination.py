@@ -79,7 +79,9 @@ def find_leaks(
     return matches.groupBy("doc_id", "item_id").agg(F.min("edit_distance").alias("edit_distance"))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = DEFAULT_RULE) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rule: LeakRule = DEFAULT_RULE
+) -> DataFrame:
     """The rows of ``docs`` in which ``find_leaks`` finds nothing."""
     return drop_documents(docs, find_leaks(docs, benchmark, rule))
 
@@ -166,4 +168,5 @@ def _scan(docs: DataFrame, matcher: Matcher) -> DataFrame:
         return pa.array(found, pa.list_(pa.struct({"item_id": "int64", "edit_distance": "int32"})))
 
     matches = batched(lambda: search, "ARRAY<STRUCT<item_id BIGINT, edit_distance INT>>")
-    return docs.select("doc_id", matches(whole_text()).alias("found")).select("doc_id", F.inline("found"))
+    searched = docs.select("doc_id", matches(whole_text()).alias("found"))
+    return searched.select("doc_id", F.inline("found"))

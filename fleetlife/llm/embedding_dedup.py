@@ -55,7 +55,7 @@ DEFAULT_RULE = LinkRule()
 
 
 def embedding_groups(vectors: DataFrame, rule: LinkRule = DEFAULT_RULE) -> DataFrame:
-    """One row per ``vec_id``, with its ``n_links``, its ``component_id`` and whether it is ``kept``.
+    """One row per ``vec_id``, with its ``n_links`` and ``component_id`` and whether it is ``kept``.
 
     ``n_links`` counts the other rows whose ``embedding`` was found at ``rule.min_cosine`` or more,
     in double precision; no pair below it links. A component is named by its smallest ``vec_id``,
@@ -164,8 +164,9 @@ class VectorIndex:
         units = _units(tile, self.dimension)
         links, sets = np.zeros(len(ids), np.int64), DisjointSets(len(ids))
         pairs = self._screen(tile, units)
-        for left, right in np.array_split(pairs, 1 + pairs.size * self.dimension // PORTION_VALUES, 1):
-            left, right = _not_counted_elsewhere(tile, left, right)
+        portions = 1 + pairs.size * self.dimension // PORTION_VALUES
+        for portion in np.array_split(pairs, portions, axis=1):
+            left, right = _not_counted_elsewhere(tile, *portion)
             close = np.einsum("ij,ij->i", units[left], units[right]) >= self.rule.min_cosine
             left, right = left[close], right[close]
             np.add.at(links, left, weights[right])
@@ -204,8 +205,10 @@ def _not_counted_elsewhere(
 
 def _core_links(coded: DataFrame) -> DataFrame:
     inside = coded.where(F.col("core") != NO_CORE)
-    cores = inside.groupBy("core").agg(F.sum("occurrences").alias("all"), F.min("id").alias("other"))
-    others = F.col("all") - F.col("occurrences")
+    cores = inside.groupBy("core").agg(
+        F.sum("occurrences").alias("members"), F.min("id").alias("other")
+    )
+    others = F.col("members") - F.col("occurrences")
     return inside.join(F.broadcast(cores), "core").select("id", others.alias("links"), "other")
 
 
@@ -232,9 +235,8 @@ def _tiles(coded: DataFrame, block_size: int) -> DataFrame:
     draw = F.xxhash64("id")
     block = F.when(core == main_core, open_blocks + F.pmod(draw, core_blocks))
     partners = F.when(core == main_core, open_blocks).otherwise(open_blocks + core_blocks)
-    cuts = sizes.select("table", "cell", "occurrences", "main_core", "in_main_core")
     return (
-        join_counted(placed.withColumnRenamed("occurrences", "copies"), cuts, ["table", "cell"])
+        join_counted(placed.withColumnRenamed("occurrences", "copies"), sizes, ["table", "cell"])
         .where(open_blocks > 0)
         .withColumn("block", block.otherwise(F.pmod(draw, open_blocks)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))

@@ -30,7 +30,9 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit.alias("over_limit"))
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Encode and decode each document, and give the SHA-256 of its ids and of the decoded bytes."""
     ranks = vocabulary_file(RANK_FILE, tokenizer_dir)
     both_ways = byte_bpe.decode(byte_bpe.encode(load_documents(spark, data_dir), ranks), ranks)

@@ -58,16 +58,16 @@ class LanguageIdentifier(Stage, Estimator):
             return LanguageModel([], [], self.longest_ngram, self.hash_bits)
 
         packed = np.stack([np.frombuffer(row["ngrams"], np.uint8) for row in chosen])
-        gram, moments = np.hsplit(_normal_sums(examples, packed, languages, spectrum), [len(packed)])
+        sums = _normal_sums(examples, packed, languages, spectrum)
+        gram, moments = np.hsplit(sums, [len(packed)])
         basis = _unpack(packed)
         duals = np.linalg.lstsq(gram + self.ridge * (basis @ basis.T), moments, rcond=1e-10)[0]
         weights = duals.T.astype(np.float32) @ basis
         return LanguageModel(languages, weights.tolist(), self.longest_ngram, self.hash_bits)
 
     def _sample(self, labelled: DataFrame, counts: dict[str, int]) -> DataFrame:
-        available = F.lit(1)
-        for language, count in counts.items():
-            available += F.when(F.col("lang") == language, count - 1).otherwise(0)
+        entries = (F.lit(entry) for pair in counts.items() for entry in pair)
+        available = F.create_map(*entries).cast("MAP<STRING, BIGINT>")[F.col("lang")]
         drawn = F.pmod(F.xxhash64("doc_id"), available) < self.examples_per_language
         return labelled.where(drawn & _has_letter()).select("lang", whole_text().alias("text"))
 
@@ -146,7 +146,7 @@ def _draw_landmarks(examples: DataFrame, per_language: int, spectrum: Spectrum)
     """The ``lang`` and bit-packed ``ngrams`` of up to ``per_language`` distinct texts each."""
 
     def pack(texts: pa.Array) -> pa.Array:
-        return pa.array([row.tobytes() for row in np.packbits(spectrum.presence(texts) > 0, axis=1)])
+        return pa.array([np.packbits(row > 0).tobytes() for row in spectrum.presence(texts)])
 
     hashed = examples.withColumn("draw", F.xxhash64("text"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))

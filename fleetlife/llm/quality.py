@@ -12,7 +12,7 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlife.llm.batches import batched, list_array, whole_text
+from fleetlife.llm.batches import BatchFunction, batched, list_array, whole_text
 from fleetlife.llm.ordinal import SparseRows, fit_cumulative_link
 from fleetlife.llm.text_features import TextFeatures
 from fleetlife.stages import Stage
@@ -95,7 +95,7 @@ class QualityModel(Stage, Model):
             )
         # The score passes through one of the output columns, so that it can clash with no other.
         score = F.col("expected_grade")
-        reaches = [F.lit(1.0), *(1 / (1 + F.exp(threshold - score)) for threshold in self.thresholds)]
+        reaches = [F.lit(1.0), *(1 / (1 + F.exp(edge - score)) for edge in self.thresholds)]
         rises = [high - low for low, high in pairwise([0, *self.grades])]
         wanted = self.grades[-1] if self.min_grade is None else self.min_grade
         tail = [*reaches, F.lit(0.0)][np.searchsorted(self.grades, wanted)]
@@ -110,7 +110,7 @@ class QualityModel(Stage, Model):
     def _score(self) -> Column:
         features, columns, fitted = TextFeatures(self.hash_bits), self.columns, self.weights
 
-        def prepare():
+        def prepare() -> BatchFunction:
             weights = np.zeros(2**features.hash_bits)
             weights[columns] = fitted
             return lambda texts: pa.array([weights[at] @ x for at, x in features.of_batch(texts)])

@@ -57,7 +57,7 @@ def assign_shards(
             "doc_id",
             F.greatest(F.col(size).cast("bigint"), F.lit(0)).alias("bytes"),
             F.xxhash64(together or "doc_id").alias("tie"),
-            *(_position(docs, name).alias(axis) for name, axis in zip(dimensions, axes, strict=True)),
+            *(_position(docs, name).alias(axes[nr]) for nr, name in enumerate(dimensions)),
         )
         .dropDuplicates(["doc_id"])
     )
@@ -143,7 +143,9 @@ def _grow_tree(points: DataFrame, axes: list[str], shards: int, tolerance: float
     return placed
 
 
-def _weighted_medians(keyed: DataFrame, goals: dict[int, float], tolerance: float) -> dict[int, int]:
+def _weighted_medians(
+    keyed: DataFrame, goals: dict[int, float], tolerance: float
+) -> dict[int, int]:
     """For each node, a key below which lie ``goals[node]`` bytes, found without sorting the rows.
 
     Each pass adds up the bytes in bins of keys and keeps only the bin in which the goal is reached.
@@ -152,8 +154,8 @@ def _weighted_medians(keyed: DataFrame, goals: dict[int, float], tolerance: floa
     cuts = {}
     while ranges:
         lowest = _of_node({node: low for node, (low, _) in ranges.items()})
-        width = _of_node({node: (high - low) // MEDIAN_BINS for node, (low, high) in ranges.items()})
-        inside = F.call_function("div", F.col("key") - lowest, width + 1)
+        widths = {node: (high - low) // MEDIAN_BINS for node, (low, high) in ranges.items()}
+        inside = F.call_function("div", F.col("key") - lowest, _of_node(widths) + 1)
         bin_nr = F.when(F.col("key") < lowest, -1).otherwise(F.least(inside, F.lit(MEDIAN_BINS)))
         is_open = _of_node(dict.fromkeys(ranges, 1)) == 1
         bins = keyed.groupBy("shard", F.when(is_open, bin_nr).alias("bin")).agg(

@@ -69,14 +69,16 @@ def simhash_groups(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
+) -> DataFrame:
     """Keep, of each component of ``simhash_groups``, the document with the smallest ``doc_id``."""
     groups = simhash_groups(docs, shingle_words, max_distance)
     return drop_documents(docs, groups.where(F.col("doc_id") != F.col("component_id")))
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
-    """The bits that are set in the XXH64 hashes of more than half the shingles, repeats included."""
+    """The bits that are set in the XXH64 hashes of over half the shingles, repeats included."""
     ones, total = np.zeros(64, np.int64), 0
     for shingles in _shingles(text, shingle_words):
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")

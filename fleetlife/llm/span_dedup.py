@@ -17,7 +17,8 @@ from fleetlife.storage import write_scratch
 # A line feed, a stop with its closing marks before white space, or a full-width stop in UTF-8.
 # Starting with a plain set of bytes lets the search skip quickly over everything else.
 SENTENCE_END = re.compile(
-    rb"[\n.!?\xe3\xef](?:(?<=\n)|(?<=[.!?])[\"')\]]*\s|(?<=\xe3)\x80\x82|(?<=\xef)\xbc[\x81\x9f])\s*"
+    rb"[\n.!?\xe3\xef]"
+    rb"(?:(?<=\n)|(?<=[.!?])[\"')\]]*\s|(?<=\xe3)\x80\x82|(?<=\xef)\xbc[\x81\x9f])\s*"
 )
 
 SPAN_FIELDS = [("high", "<i8"), ("low", "<i8"), ("start", "<i4"), ("end", "<i4"), ("again", "?")]
@@ -74,13 +75,14 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = DEFAULT_RULE) -> Dat
     white space after it. A later copy of a whole text becomes empty. Null texts, texts too short
     for one span and rows without a ``doc_id`` are returned as they are.
     """
-    ranges = repeated_spans(docs, rule).groupBy("doc_id").agg(F.collect_list(F.array("start", "end")))
+    repeats = repeated_spans(docs, rule)
+    ranges = repeats.groupBy("doc_id").agg(F.collect_list(F.array("start", "end")))
     cut = F.arrow_udf(_cut_batch, "STRUCT<text STRING, bytes_removed BIGINT>").asNondeterministic()
     return attach_edits(docs, ranges, lambda edit: cut(F.make_valid_utf8("text"), edit))
 
 
 def repeated_spans(docs: DataFrame, rule: SpanRule = DEFAULT_RULE) -> DataFrame:
-    """The ``doc_id`` and byte range (``start``, ``end``) of each span that repeats an earlier one."""
+    """The ``doc_id`` and byte range (``start``, ``end``) of each repeat of an earlier span."""
 
     def hash_spans(texts: pa.Array) -> pa.Array:
         per_text = [rule.spans(text) for text in as_bytes(texts)]

@@ -29,7 +29,7 @@ class Cells:
     def draw(
         cls, cells: int, dimension: int, cosine: float, recall: float, rng: np.random.Generator
     ) -> "Cells":
-        """Enough tables for two vectors at ``cosine`` to share a cell with probability ``recall``."""
+        """Enough tables for a pair at ``cosine`` to share a cell with probability ``recall``."""
         choices = max(math.ceil(math.log(cells, MAX_DIRECTIONS)), 1)
         count = math.ceil(cells ** (1 / choices))
         first, noise = rng.standard_normal((2, COLLISION_TRIALS, count), np.float32)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetlife.llm.batches import BatchFunction, balanced_batches, batched, pieces, whole_text
 
-# Places to cut a text, from the most to the least frequent. Which are safe depends on the tokenizer.
+# Places to cut a text, the most frequent first. Which are safe depends on the tokenizer.
 BOUNDARIES = (
     # Where byte-level tokenizers end a word: before white space, punctuation or a number.
     r"(?<=\S)(?=[ \t\r\n])|(?<=[\p{L}\p{N}])(?=\p{P})|(?<=\p{L})(?=[0-9])",

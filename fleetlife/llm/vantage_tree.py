@@ -47,7 +47,8 @@ class ShardTree:
             if len(points) > shard_share * len(sample) and (split := best_split(points, radius)):
                 children = 2 * len(branches) + 1, 2 * len(branches) + 2
                 branches[node] = split, *children
-                pending += zip(children, (points[side] for side in split.sides(points)), strict=True)
+                halves = [points[side] for side in split.sides(points)]
+                pending += zip(children, halves, strict=True)
         return cls(branches)
 
     def route(self, points: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
