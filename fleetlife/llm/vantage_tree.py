@@ -12,10 +12,9 @@ from dataclasses import dataclass
 import numpy as np
 
 LEAF_POINTS = 256
-VANTAGE_CANDIDATES = 3
 
-# A split that leaves more than this share of the points on one side is not worth making.
-MAX_SIDE_SHARE = 0.9
+# A split is made only if its two sides have less than this share of the node's pairs together.
+MAX_PAIR_SHARE = 0.95
 
 
 @dataclass(frozen=True)
@@ -66,15 +65,20 @@ class ShardTree:
 
 
 def best_split(points: np.ndarray, radius: int) -> Split | None:
-    """The split with the smallest larger side, among a few vantage points; None if all are poor."""
-    best, smallest = None, MAX_SIDE_SHARE * len(points)
-    for vantage in np.random.default_rng(len(points)).choice(points, VANTAGE_CANDIDATES):
+    """The split that leaves the fewest pairs, among a few vantage points; None if all are poor.
+
+    A member as the vantage point separates clusters. A cloud of near copies lies at nearly one
+    distance from each of its members, and spreads out only when seen from a random point.
+    """
+    rng = np.random.default_rng(len(points))
+    best, fewest = None, MAX_PAIR_SHARE * len(points) ** 2
+    for vantage in (rng.choice(points), *rng.integers(2**64, size=3, dtype=np.uint64)):
         distances = np.bitwise_count(points ^ vantage)
         within = np.cumsum(np.bincount(distances, minlength=65 + radius))
-        larger_side = np.maximum(within[radius:], len(points) - within[:65])
-        boundary = int(larger_side.argmin())
-        if larger_side[boundary] < smallest:
-            best, smallest = Split(int(vantage), boundary, radius), larger_side[boundary]
+        pairs = within[radius:] ** 2 + (len(points) - within[:65]) ** 2
+        boundary = int(pairs.argmin())
+        if pairs[boundary] < fewest:
+            best, fewest = Split(int(vantage), boundary, radius), pairs[boundary]
     return best
 
 
