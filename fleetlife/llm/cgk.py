@@ -19,6 +19,9 @@ TABLES_PER_WALK = 4
 SAMPLED_STEPS = 14
 MAX_WALKS = 8
 
+# Windows are kept so short that they expect no more edits than this; walks rarely survive more.
+EDITS_PER_WINDOW = 2.4
+
 # Planted copies on which the recall of an index is measured, and the text on either side of one.
 RECALL_TRIALS = 1000
 CONTEXT_BYTES = 32
@@ -95,28 +98,29 @@ class PassageIndex:
 
     def __init__(self, passages: Sequence[bytes], scheme: Scheme):
         self.scheme = scheme
-        joined, self._begins = scheme.join(passages)
+        joined, begins = scheme.join(passages)
         starts, keys = map(np.hstack, zip(*scheme.keys(joined), strict=True))
-        order = np.argsort(keys, axis=None)
-        self._keys = keys.ravel()[order]
-        self._starts = starts[order % len(starts)].astype(np.int32)
+        owners = np.repeat(_locate(starts, begins)[0].astype(np.int32), len(keys))
+        order = np.argsort(keys.T, axis=None, kind="stable")
+        keys, owners = keys.T.ravel()[order], owners[order]
+        is_new = np.append(True, (keys[1:] != keys[:-1]) | (owners[1:] != owners[:-1]))
+        self._keys, self._owners = keys[is_new], owners[is_new]
         # Which leading bits occur among the keys: this turns most other keys away without a search.
         self._shift = 64 - min(len(self._keys).bit_length() + 4, 26)
         self._occupied = np.zeros(2 ** (64 - self._shift), bool)
         self._occupied[self._keys >> self._shift] = True
 
     def candidates(self, texts: Sequence[bytes]) -> np.ndarray:
-        """Sorted distinct rows of a text, a passage, and where in the text it would begin."""
+        """Sorted distinct rows of a text, a passage, and the place in the text that collides."""
         joined, begins = self.scheme.join(texts)
         found = [np.empty((0, 3), np.int64)]
         for starts, keys in self.scheme.keys(joined):
             plausible = np.flatnonzero(self._occupied.take((keys >> self._shift).view(np.int64)))
             asked, entries = self._look_up(keys.ravel()[plausible])
             asked_at = starts[plausible[asked] % keys.shape[1]]
-            collisions = np.unique(asked_at << 31 | self._starts[entries])
-            text_nr, in_text = _locate(collisions >> 31, begins)
-            passage_nr, in_passage = _locate(collisions & (2**31 - 1), self._begins)
-            found.append(np.column_stack([text_nr, passage_nr, in_text - in_passage]))
+            collisions = np.unique(asked_at << 31 | self._owners[entries])
+            text_nr, place = _locate(collisions >> 31, begins)
+            found.append(np.column_stack([text_nr, collisions & (2**31 - 1), place]))
         return np.unique(np.vstack(found), axis=0)
 
     def _look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -128,23 +132,27 @@ class PassageIndex:
         return np.repeat(hits, counts), np.repeat(first[hits], counts) + within
 
 
+def window_width(passage_bytes: int, edit_rate: float) -> int:
+    """Two thirds of a passage, which leaves a third for the window to start in, or less."""
+    return min(2 * passage_bytes // 3, round(EDITS_PER_WINDOW / max(edit_rate, 0.01)))
+
+
 def calibrate(
     passages: Sequence[bytes], edit_rate: float, target_recall: float, seed: int
 ) -> Scheme:
-    """Add walks, and then windows, until edited copies of ``passages`` are found often enough.
+    """Add walks, then shorten the windows, until edited copies of ``passages`` are found enough.
 
     The copies carry the full number of edits allowed, at random places. Windows and spacing fit
     into the shortest passage, so an unedited copy is always found.
     """
     rng = np.random.default_rng(seed)
-    shortest = min(map(len, passages))
-    tried = [passages[nr] for nr in rng.permutation(len(passages))[:RECALL_TRIALS]]
+    width = window_width(min(map(len, passages)), edit_rate)
+    # Length only adds chances of a collision, so trying the start of a long passage errs safely.
+    tried = [passages[nr][: 8 * width] for nr in rng.permutation(len(passages))[:RECALL_TRIALS]]
     originals = np.arange(RECALL_TRIALS) % len(tried)
     copies = [edited_copy(tried[nr], int(edit_rate * len(tried[nr])), rng) for nr in originals]
-    width = 2 * shortest // 3
-    spacing = shortest - width
-    while spacing:
-        scheme, found = Scheme(width, spacing), set()
+    while width >= 4:
+        scheme, found = Scheme(width, width // 2), set()
         for _ in range(MAX_WALKS):
             walk = Walk.draw(width, rng)
             scheme = replace(scheme, walks=(*scheme.walks, walk))
@@ -153,7 +161,7 @@ def calibrate(
             found.update(copy_nr[originals[copy_nr] == passage_nr].tolist())
             if len(found) >= target_recall * RECALL_TRIALS:
                 return scheme
-        spacing //= 2
+        width = 3 * width // 4
     raise ValueError(f"a recall of {target_recall} is out of reach at an edit rate of {edit_rate}")
 
 

@@ -1,6 +1,7 @@
 """Finding and removing documents that contain benchmark items, exactly or with small edits."""
 
 import string
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife.llm.batches import as_bytes, balanced_batches, batched, whole_text
-from fleetlife.llm.cgk import PassageIndex, calibrate
+from fleetlife.llm.cgk import PassageIndex, calibrate, window_width
 from fleetlife.llm.joins import drop_documents
 from fleetlife.operators.frames import union_all
 from fleetlife.storage import write_scratch
@@ -21,9 +22,6 @@ from fleetlife.storage import write_scratch
 NOT_WORD = bytes(range(32)) + string.punctuation.encode()
 NOT_WORD_TO_SPACE = bytes.maketrans(NOT_WORD, b" " * len(NOT_WORD))
 
-# Passages share an index, and so a window size, if their lengths differ by less than this factor.
-LENGTH_RATIO = 8
-
 
 @dataclass(frozen=True)
 class LeakRule:
@@ -123,15 +121,18 @@ def infix_distance(pattern: bytes, text: bytes) -> int:
 
 
 class Matcher:
-    """The indexes of one block of passages, each of which comes with its item's id."""
+    """The indexes of one block of passages, each of which comes with its item's id.
+
+    Passages share an index if the windows that suit them lie within the same power of two.
+    """
 
     def __init__(self, block: Sequence[tuple[bytes, int | None]], rule: LeakRule):
+        by_width = defaultdict(list)
+        for entry in block:
+            by_width[window_width(len(entry[0]), rule.edit_rate).bit_length()].append(entry)
         self._edit_rate = rule.edit_rate
         self._classes = []
-        while block:
-            limit = LENGTH_RATIO * min(len(passage) for passage, _ in block)
-            members = [entry for entry in block if len(entry[0]) < limit]
-            block = [entry for entry in block if len(entry[0]) >= limit]
+        for members in by_width.values():
             passages = [passage for passage, _ in members]
             scheme = calibrate(passages, rule.edit_rate, rule.target_recall, rule.seed)
             self._classes.append((members, PassageIndex(passages, scheme)))
@@ -143,20 +144,20 @@ class Matcher:
             for (text_nr, passage_nr), rows in groupby(candidates, itemgetter(0, 1)):
                 passage, item_id = members[passage_nr]
                 allowed = int(self._edit_rate * len(passage))
-                windows = _windows([begin for _, _, begin in rows], len(passage), allowed)
+                windows = _windows([place for _, _, place in rows], len(passage), allowed)
                 distance = min(infix_distance(passage, texts[text_nr][at]) for at in windows)
                 if distance <= allowed:
                     yield text_nr, item_id, distance
 
 
-def _windows(begins: list[int], length: int, slack: int) -> list[slice]:
-    """Item-sized windows at the sorted ``begins``, widened by ``slack``; overlapping ones merge."""
+def _windows(places: list[int], length: int, slack: int) -> list[slice]:
+    """The stretches that hold every item-sized window through one of the sorted ``places``."""
     windows = []
-    for begin in begins:
-        start = max(begin - slack, 0)
+    for place in places:
+        start = max(place - length - slack, 0)
         if windows and start < windows[-1].stop:
             start = windows.pop().start
-        windows.append(slice(start, begin + length + slack))
+        windows.append(slice(start, place + length + slack))
     return windows
 
 
