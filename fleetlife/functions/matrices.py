@@ -18,14 +18,18 @@ def to_matrix(rows: pa.ListArray, width: int) -> np.ndarray:
     return rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), width)
 
 
+def from_matrix(matrix: np.ndarray) -> pa.ListArray:
+    """One array for each row of ``matrix``."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
 def map_matrix(transform: Callable[[np.ndarray], np.ndarray], columns: Sequence[str]) -> Column:
     """Apply a matrix-to-matrix function to batches of rows; each row gets an array of doubles."""
     width = len(columns)
 
     @F.arrow_udf("array<double>")
     def transform_batch(rows: pa.Array) -> pa.Array:
-        result = transform(to_matrix(rows, width))
-        offsets = np.arange(len(rows) + 1, dtype=np.int32) * result.shape[1]
-        return pa.ListArray.from_arrays(offsets, result.ravel())
+        return from_matrix(transform(to_matrix(rows, width)))
 
     return transform_batch(row_array(columns))
