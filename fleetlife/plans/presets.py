@@ -7,14 +7,16 @@ from fleetlife.models import (
     PenalisedBoosting,
     RandomForest,
 )
-from fleetlife.operators.scaling import polynomial_terms
+from fleetlife.operators.scaling import Standardizer, polynomial_terms
 from fleetlife.schema import derived_names, sensor_names
 
 # Smoothed study: the sensors that vary in one operating condition, and the two that are smoothed.
 STEADY_SENSORS = sensor_names(2, 3, 4, 6, 7, 8, 9, 11, 12, 13, 14, 15, 17, 20, 21)
 TREND_SENSORS = sensor_names(11, 4)
 TREND_MEANS = derived_names("roll", TREND_SENSORS)
-SMOOTHED_FEATURES = (*STEADY_SENSORS, *TREND_MEANS, *polynomial_terms(TREND_MEANS))
+TREND_FEATURES = (*TREND_MEANS, *polynomial_terms(TREND_MEANS))
+SMOOTHED_FEATURES = (*STEADY_SENSORS, *TREND_FEATURES)
+SMOOTHED_SCALER = Standardizer(SMOOTHED_FEATURES, inexact=TREND_FEATURES)
 SMOOTHED_MODELS = {
     "linear": LeastSquares(SMOOTHED_FEATURES),
     "forest": RandomForest(SMOOTHED_FEATURES, max_depth=13, max_features="sqrt"),

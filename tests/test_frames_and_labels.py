@@ -62,7 +62,8 @@ def test_scaling_uses_the_population_deviation_of_train(spark, readings):
 def test_rounding_noise_in_a_smoothed_constant_is_not_scaled_up(readings):
     smoothed = rolling.rolling_mean(readings, ["flat"])
     assert smoothed.select("roll_flat").distinct().count() > 1
-    scaled = scaling.Standardizer(["roll_flat"]).fit(smoothed).transform(smoothed)
+    scaler = scaling.Standardizer(["roll_flat"], inexact=["roll_flat"])
+    scaled = scaler.fit(smoothed).transform(smoothed)
     assert rows(scaled, "roll_flat") == 9 * [(pytest.approx(0),)]
 
 
@@ -97,3 +98,8 @@ def test_histograms_close_the_last_bin_and_widen_a_single_value(spark):
         ("spread", 0, 0.0, 2.0, 2),
         ("spread", 1, 2.0, 4.0, 3),
     ]
+
+
+def test_a_raw_sensor_is_constant_only_if_its_values_are_equal(spark):
+    readings = spark.createDataFrame([(1e15,), (1e15 + 8,)], ["x"])
+    assert rows(scaling.scaler_stats(readings, ["x"]), "std_value", "divisor") == [(4, 4)]
