@@ -8,7 +8,7 @@ from fleetlife.operators.labels import label_rul
 from fleetlife.operators.scaling import Standardizer, polynomial_terms
 from fleetlife.plans import features, presets
 from fleetlife.schema import SENSORS, derived_name, derived_names, sensor_names
-from fleetlife.sources.tables import load_fleet, load_readings
+from fleetlife.sources.tables import load_fleet, load_readings, load_table
 from fleetlife.stages import store
 from fleetlife.storage import output_folder, write_table
 
@@ -60,7 +60,8 @@ ALIGN_FEATURES_SQL = f"""
 def rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth eight raw sensors of the varied fleet over each unit's last five readings."""
     sensors = presets.REGIME_TREND_SENSORS
-    smoothed = rolling.rolling_mean(load_readings(spark, data_dir, "varied_train"), sensors)
+    readings = rolling.distinct_readings(load_table(spark, data_dir, "varied_train"))
+    smoothed = rolling.rolling_mean(readings, sensors)
     return smoothed.select("unit_nr", "cycle", *derived_names("roll", sensors))
 
 
@@ -72,7 +73,8 @@ ROLLING_MEAN_SQL = f"""
 
 def polynomial_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth the steady fleet's two trend sensors and add the means' second-degree terms."""
-    expanded = features.smoothing().transform(load_readings(spark, data_dir, "steady_train"))
+    readings = rolling.distinct_readings(load_table(spark, data_dir, "steady_train"))
+    expanded = features.smoothing().transform(readings)
     means = presets.TREND_MEANS
     return expanded.select("unit_nr", "cycle", *means, *polynomial_terms(means))
 

@@ -7,7 +7,7 @@ from fleetlife.jobs import sql
 from fleetlife.operators import audits
 from fleetlife.operators.labels import label_splits
 from fleetlife.operators.rolling import near_changes
-from fleetlife.plans.stores import LineStore, ReadingStore, RollingMeanStore, names_a_reading
+from fleetlife.plans.stores import LineStore, ReadingStore, RollingMeanStore
 from fleetlife.schema import MEASURES, reading_keys, sensor_names
 from fleetlife.sources import text
 from fleetlife.sources.tables import load_deliveries, load_table
@@ -152,16 +152,20 @@ MERGE_LIVE_READINGS_SQL = f"""
 def refresh_rolling_features(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store the running units' rolling means, then revise and return those the feed touches."""
+    """Store the running units' rolling means, then revise and return those the feed touches.
+
+    A later run with the same ``output`` writes only the means that have changed since.
+    """
     folder, sensors = output_folder(spark, output, "rolling"), sensor_names(4, 11)
-    messages = load_table(spark, data_dir, "live_readings")
     store, features = ReadingStore(spark, folder, sensors), RollingMeanStore(spark, folder, sensors)
-    store.load(load_table(spark, data_dir, "varied_test"))
-    features.rebuild(store.readings.read())
-    store.merge(messages)
-    changed = messages.where(names_a_reading())
+    if not store.readings.is_loaded():
+        store.load(load_table(spark, data_dir, "varied_test"))
+    features.load(store.readings.read())
+    store.merge(load_table(spark, data_dir, "live_readings"))
+    # Asking the store rather than the feed also finds what a stopped run has merged.
+    changed = store.readings.versions().where(F.col("message_id").isNotNull())
     nearby = store.readings.read_part(lambda rows: near_changes(rows, changed))
-    revised = features.refresh(nearby, changed, revision=1)
+    revised = features.refresh(nearby, changed)
     is_new = (F.col("origin") == "inserted").alias("is_new")
     return revised.select("unit_nr", "cycle", is_new, "roll_4", "roll_11")
 

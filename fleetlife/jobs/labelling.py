@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlife.jobs import sql
 from fleetlife.operators import labels
-from fleetlife.sources.tables import load_readings, load_table
+from fleetlife.operators.rolling import distinct_readings
+from fleetlife.sources.tables import load_table
 
 
 def unit_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +18,7 @@ UNIT_LIFETIME_SQL = "SELECT unit_nr, max(cycle) AS life FROM varied_train GROUP
 
 def label_rul(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every run-to-failure reading its remaining life in cycles, in percent and capped."""
-    labelled = labels.label_rul(load_readings(spark, data_dir, "varied_train"))
+    labelled = distinct_readings(labels.label_rul(load_table(spark, data_dir, "varied_train")))
     return labels.rul_percent(labelled).select(
         "unit_nr", "cycle", "life", "rul", "rul_percent", "label"
     )
@@ -31,9 +32,9 @@ LABEL_RUL_SQL = f"""
 
 def label_rul_censored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label the readings of units that were cut off before failure and whose outcome is listed."""
-    readings = load_readings(spark, data_dir, "varied_test")
+    readings = load_table(spark, data_dir, "varied_test")
     labelled = labels.label_rul_censored(readings, load_table(spark, data_dir, "unit_truth"))
-    return labelled.select("unit_nr", "cycle", "life", "rul", "label")
+    return distinct_readings(labelled).select("unit_nr", "cycle", "life", "rul", "label")
 
 
 LABEL_RUL_CENSORED_SQL = f"""

@@ -12,6 +12,9 @@ from fleetlife.storage import materialize
 # A unit has one reading per cycle, so a block of its history has at most this many rows.
 BLOCK_CYCLES = 2**12
 
+# A unit's blocks are dealt into this many lanes, however dense or sparse its cycles are.
+LANES = 2**14
+
 MAX_BROADCAST_BYTES = 64 * 2**20
 STREAM_SALTS = 32
 
@@ -24,32 +27,33 @@ def cycle_block(width: int = BLOCK_CYCLES) -> Column:
     return F.expr(f"cycle div {width}")
 
 
-def unit_blocks(readings: DataFrame) -> DataFrame:
-    """One row per unit and occupied ``block``, with the block's ``last_cycle``."""
-    return readings.groupBy(*unit_keys(readings), cycle_block().alias("block")).agg(
+def lane() -> Column:
+    """Which of a unit's ``LANES`` a reading belongs to. All readings of a block share one."""
+    return F.pmod(F.hash(cycle_block()), F.lit(LANES))
+
+
+def unit_lanes(readings: DataFrame) -> DataFrame:
+    """One row per unit and occupied ``lane``, with the lane's ``last_cycle``."""
+    return readings.groupBy(*unit_keys(readings), lane().alias("lane")).agg(
         F.max("cycle").alias("last_cycle")
     )
 
 
-def join_blocks(readings: DataFrame, per_block: DataFrame, how: str = "inner") -> DataFrame:
-    """Join readings to a table with one row per unit and ``block``.
+def join_lanes(readings: DataFrame, per_lane: DataFrame, how: str = "inner") -> DataFrame:
+    """Join readings to a table with one row per unit and ``lane``.
 
     A long history is spread over many tasks, partitioned the way that trailing windows need it.
     """
-    keys = {name: F.col(name) for name in unit_keys(readings)} | {"block": cycle_block()}
-    aliases = {name: f"_block_{name}" for name in keys}
+    keys = {name: F.col(name) for name in unit_keys(readings)} | {"lane": lane()}
+    aliases = {name: f"_lane_{name}" for name in keys}
     matches = [key == F.col(aliases[name]) for name, key in keys.items()]
-    blocks = per_block.withColumnsRenamed(aliases)
-    if how != "semi":
-        # The blocks are the smaller side, whatever the estimates say; hashing them spares a sort.
-        blocks = blocks.hint("shuffle_hash")
-    return readings.join(blocks, matches, how).drop(*aliases.values())
+    return readings.join(per_lane.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
 def join_units(readings: DataFrame, per_unit: DataFrame, how: str = "inner") -> DataFrame:
-    """Join readings to a table with one row per unit, block by block."""
-    blocks = unit_blocks(readings).drop("last_cycle")
-    return join_blocks(readings, blocks.join(per_unit, unit_keys(readings)), how)
+    """Join readings to a table with one row per unit, lane by lane."""
+    lanes = unit_lanes(readings).drop("last_cycle")
+    return join_lanes(readings, lanes.join(per_unit, unit_keys(readings)), how)
 
 
 def lookup_join(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlife.operators.joins import join_blocks, unit_blocks
+from fleetlife.operators.joins import join_lanes, unit_lanes
 from fleetlife.schema import unit_keys
 
 # Wear shows only near the end of life, so models learn a label that is flat above this RUL.
@@ -17,7 +17,7 @@ def unit_lifetime(readings: DataFrame) -> DataFrame:
 
 def attach_lifetime(readings: DataFrame) -> DataFrame:
     """Add ``life``, the unit's highest cycle, to every reading."""
-    return join_blocks(readings, _observed_life(readings))
+    return join_lanes(readings, _observed_life(readings))
 
 
 def attach_truth(readings: DataFrame, truth: DataFrame, how: str = "inner") -> DataFrame:
@@ -26,9 +26,9 @@ def attach_truth(readings: DataFrame, truth: DataFrame, how: str = "inner") -> D
     Units that ``truth`` lacks are dropped, or kept with a null life if ``how`` is ``"left"``.
     """
     unit = unit_keys(readings)
-    blocks = _observed_life(readings).join(truth, unit_keys(truth))
+    lanes = _observed_life(readings).join(truth, unit_keys(truth))
     life = (F.col("life") + F.col("rul_last")).alias("life")
-    return join_blocks(readings, blocks.select(*unit, "block", life), how)
+    return join_lanes(readings, lanes.select(*unit, "lane", life), how)
 
 
 def label_rul(readings: DataFrame, cap: int = RUL_CAP) -> DataFrame:
@@ -49,10 +49,10 @@ def label_splits(readings: DataFrame, truth: DataFrame, cap: int = RUL_CAP) -> D
     Test readings without truth stay, with null labels.
     """
     unit = unit_keys(readings)
-    blocks = _observed_life(readings).join(truth, unit_keys(truth), "left")
+    lanes = _observed_life(readings).join(truth, unit_keys(truth), "left")
     left_at_end = F.when(F.col("split") == "train", 0).otherwise(F.col("rul_last"))
     life = (F.col("life") + left_at_end).alias("life")
-    return _label(join_blocks(readings, blocks.select(*unit, "block", life)), cap)
+    return _label(join_lanes(readings, lanes.select(*unit, "lane", life)), cap)
 
 
 def clip_rul(df: DataFrame, upper: int = RUL_CAP) -> DataFrame:
@@ -66,10 +66,10 @@ def rul_percent(df: DataFrame) -> DataFrame:
 
 
 def _observed_life(readings: DataFrame) -> DataFrame:
-    """The unit's highest cycle for each of its blocks. The window sees blocks, not readings."""
+    """The unit's highest cycle for each of its lanes. The window sees lanes, not readings."""
     unit = unit_keys(readings)
     life = F.max("last_cycle").over(Window.partitionBy(*unit))
-    return unit_blocks(readings).select(*unit, "block", life.alias("life"))
+    return unit_lanes(readings).select(*unit, "lane", life.alias("life"))
 
 
 def _label(df: DataFrame, cap: int) -> DataFrame:

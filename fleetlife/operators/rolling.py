@@ -4,14 +4,15 @@ A window counts readings, not cycles, so it reaches across gaps of any length.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Transformer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetlife.operators.frames import union_all
-from fleetlife.operators.joins import BLOCK_CYCLES, cycle_block, join_blocks, unit_blocks
+from fleetlife.operators.joins import BLOCK_CYCLES, cycle_block, lane
+from fleetlife.operators.ranks import row_numbers
 from fleetlife.schema import derived_name, reading_keys, require_columns, unit_keys
 from fleetlife.stages import Stage
 from fleetlife.storage import materialize
@@ -22,6 +23,17 @@ WINDOW_READINGS = 5
 STRETCH_CYCLES = (BLOCK_CYCLES, 2**28)
 
 
+def distinct_readings(readings: DataFrame) -> DataFrame:
+    """One row per unit and cycle, on the partitioning that labels and trailing windows use.
+
+    Applied between those two steps, it adds no shuffle: copies cannot change a label.
+    """
+    by_lane = readings.repartition(*unit_keys(readings), lane())
+    previous = F.lag("cycle").over(_stretches(readings, BLOCK_CYCLES))
+    marked = by_lane.withColumn("_is_copy", previous.eqNullSafe(F.col("cycle")))
+    return marked.where(~F.col("_is_copy")).drop("_is_copy")
+
+
 def trailing(readings: DataFrame, aggregates: Mapping[str, Column], window: int) -> DataFrame:
     """Add each of ``aggregates`` over a reading and its unit's ``window - 1`` previous readings.
 
@@ -37,7 +49,7 @@ def trailing(readings: DataFrame, aggregates: Mapping[str, Column], window: int)
     pending = readings.withColumn("_open", F.lit(True))
     settled = []
     for width in STRETCH_CYCLES:
-        stretch = Window.partitionBy(*unit, cycle_block(width)).orderBy("cycle")
+        stretch = _stretches(readings, width)
         position = {
             "_full": F.lag("cycle", reach).over(stretch).isNotNull(),
             "_near_end": F.lead("cycle", reach).over(stretch).isNull(),
@@ -51,6 +63,11 @@ def trailing(readings: DataFrame, aggregates: Mapping[str, Column], window: int)
     return union_all(settled).drop("_open")
 
 
+def _stretches(readings: DataFrame, width: int) -> WindowSpec:
+    in_lane = [lane()] if width == BLOCK_CYCLES else []
+    return Window.partitionBy(*unit_keys(readings), *in_lane, cycle_block(width)).orderBy("cycle")
+
+
 def _over(aggregates: Mapping[str, Column], ordered: WindowSpec, reach: int) -> dict[str, Column]:
     frame = ordered.rowsBetween(-reach, 0)
     return {name: aggregate.over(frame) for name, aggregate in aggregates.items()}
@@ -81,42 +98,41 @@ def rolling_mean(
 
 @dataclass(eq=False)
 class RollingMean(Stage, Transformer):
-    """``rolling_mean`` as a pipeline stage."""
+    """``rolling_mean`` as a pipeline stage.
+
+    If ``among`` names a boolean column, only the readings that it marks enter the windows. The
+    others are kept, with null means.
+    """
 
     columns: Sequence[str]
     window: int = WINDOW_READINGS
     min_periods: int = 1
+    among: str | None = None
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return rolling_mean(dataset, self.columns, self.window, self.min_periods)
-
-
-def blocks_near_changes(
-    blocks: DataFrame, changed: DataFrame, window: int = WINDOW_READINGS
-) -> DataFrame:
-    """Those of the occupied ``blocks`` that can share a window with a ``changed`` reading.
-
-    Every occupied block holds a reading, so ``window - 1`` blocks to either side are enough.
-    ``blocks`` must include those of the changed readings.
-    """
-    unit, reach = unit_keys(blocks), window - 1
-    touched = unit_blocks(changed).select(*unit, "block", F.lit(True).alias("_touched"))
-    around = Window.partitionBy(*unit).orderBy("block").rowsBetween(-reach, reach)
-    return (
-        blocks.join(touched.select(*unit).distinct(), unit)
-        .join(touched, [*unit, "block"], "left")
-        .withColumn("_near", F.max("_touched").over(around))
-        .where("_near")
-        .select(*blocks.columns)
-    )
+        if self.among is None:
+            return rolling_mean(dataset, self.columns, self.window, self.min_periods)
+        is_marked = F.col(self.among).eqNullSafe(True)
+        smoothed = replace(self, among=None).transform(dataset.where(is_marked))
+        return smoothed.unionByName(dataset.where(~is_marked), allowMissingColumns=True)
 
 
 def near_changes(
     readings: DataFrame, changed: DataFrame, window: int = WINDOW_READINGS
 ) -> DataFrame:
-    """The rows of ``readings`` in ``blocks_near_changes``; they may be several per reading."""
-    nearby = blocks_near_changes(unit_blocks(readings), changed, window)
-    return join_blocks(readings, nearby, "semi")
+    """The rows in the blocks that can share a window with a ``changed`` one of ``readings``.
+
+    Every occupied block holds a reading, so ``window - 1`` of them to either side are enough.
+    There may be several rows per reading.
+    """
+    unit, reach = unit_keys(readings), window - 1
+    block = [*unit, "_block"]
+    placed, touched = (rows.withColumn("_block", cycle_block()) for rows in (readings, changed))
+    occupied = row_numbers(placed.select(*block).distinct(), "_place", ["_block"], by=unit)
+    around = F.explode(F.sequence(F.col("_place") - reach, F.col("_place") + reach))
+    wanted = occupied.join(touched, block, "semi").select(*unit, around.alias("_place"))
+    nearby = occupied.join(wanted, [*unit, "_place"], "semi")
+    return placed.join(nearby, block, "semi").select(*readings.columns)
 
 
 def window_means(

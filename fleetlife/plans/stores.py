@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlife.operators.frames import all_present, latest_per_key
-from fleetlife.operators.joins import join_blocks, unit_blocks
 from fleetlife.operators.rolling import revised_means, window_means
 from fleetlife.schema import MEASURES, READING_KEY, STANDARD_LAYOUT, Layout, derived_names
 from fleetlife.sources.keyed_table import KeyedTable
@@ -88,61 +87,33 @@ class ReadingStore:
         self.quarantine.upsert_unseen(messages.where(~names_a_reading()))
 
 
-class FeedHistory:
-    """The latest message for each reading of a feed, retrievable block by block.
-
-    An index notes the batch in which each block of a unit began. Reading some blocks skips the
-    files of all earlier batches, so its cost follows the running units, not the feed's whole past.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._readings = KeyedTable(spark, f"{folder}/readings", READING_KEY, MESSAGE_ORDER)
-        self._index = KeyedTable(spark, f"{folder}/blocks", ["unit_nr", "block"])
-
-    def add(self, messages: DataFrame, batch_nr: int) -> None:
-        """Store a batch of messages. Batch numbers must not fall."""
-        arrival = F.lit(batch_nr).cast("bigint").alias("batch_nr")
-        self._index.upsert_unseen(unit_blocks(messages).select("unit_nr", "block", arrival))
-        self._readings.upsert(messages.select("*", arrival))
-
-    def blocks(self) -> DataFrame:
-        """One row per unit and occupied ``block``."""
-        return self._index.versions()
-
-    def read(self, blocks: DataFrame) -> DataFrame:
-        """The current readings in a materialized selection from ``blocks()``."""
-        recent = F.col("batch_nr") >= blocks.agg(F.min("batch_nr")).first()[0]
-        return self._readings.read_part(
-            lambda rows: join_blocks(rows.where(recent).drop("batch_nr"), blocks, "semi")
-        )
-
-    def compact(self) -> None:
-        """Merge the files of many batches, keeping them in order of arrival."""
-        self._readings.compact(cluster_by=["batch_nr", *READING_KEY])
-        self._index.compact()
-
-
 class RollingMeanStore:
     """Stored trailing ``means`` of some sensors, revised only where readings change."""
 
     def __init__(self, spark: SparkSession, folder: str, sensors: Sequence[str]):
         self.sensors = sensors
         self.means = KeyedTable(spark, f"{folder}/rolling_means", READING_KEY, ["revision"])
+        self._values = ("n_window", *derived_names("roll", sensors))
 
-    def rebuild(self, readings: DataFrame, revision: int = 0) -> None:
-        """Compute and store the means of all ``readings``."""
-        self._store(window_means(readings, self.sensors), revision)
+    def load(self, readings: DataFrame) -> None:
+        """Compute and store the means of all ``readings``, unless an earlier run has."""
+        if not self.means.is_loaded():
+            self.store(window_means(readings, self.sensors), revision=0)
 
-    def refresh(self, nearby: DataFrame, changed: DataFrame, revision: int) -> DataFrame:
-        """Recompute the windows that hold a ``changed`` reading, store them, and return them.
+    def refresh(self, nearby: DataFrame, changed: DataFrame) -> DataFrame:
+        """Recompute and return the windows that hold a ``changed`` reading; store the stale ones.
 
-        ``nearby`` holds the current readings in the blocks near the changes. ``revision`` must
-        rise with each refresh.
+        ``nearby`` holds the current readings in the blocks near the changes.
         """
         revised = materialize(revised_means(nearby, changed, self.sensors))
-        self._store(revised, revision)
+        stored = self.means.read_part(lambda rows: rows.join(revised, list(READING_KEY), "semi"))
+        content = F.struct(*READING_KEY, *self._values).alias("content")
+        stale = revised.select("*", content).join(stored.select(content), "content", "anti")
+        last_revision = self.means.versions().agg(F.zeroifnull(F.max("revision"))).first()[0]
+        self.store(stale, last_revision + 1)
         return revised
 
-    def _store(self, smoothed: DataFrame, revision: int) -> None:
-        means = smoothed.select(*READING_KEY, "n_window", *derived_names("roll", self.sensors))
+    def store(self, smoothed: DataFrame, revision: int) -> None:
+        """Upsert computed windows, which replace those of a lower ``revision``."""
+        means = smoothed.select(*READING_KEY, *self._values)
         self.means.upsert_unique(means.withColumn("revision", F.lit(revision).cast("bigint")))

@@ -25,6 +25,11 @@ class KeyedTable:
     path: str
     keys: Sequence[str]
     precedence: Sequence[str] = ()
+    cluster_by: Sequence[str] = ()
+
+    def is_loaded(self) -> bool:
+        """Whether a write has been completed."""
+        return last_match(self.spark, f"{self.path}/generation-*/*/_SUCCESS") is not None
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert ``rows``, replacing the stored rows that they outrank."""
@@ -61,13 +66,13 @@ class KeyedTable:
         """All stored rows, the outranked ones included."""
         return union_all(self._parts())
 
-    def compact(self, cluster_by: Sequence[str] = ()) -> None:
-        """Start a new generation whose base is the current rows, by default in key order.
+    def compact(self) -> None:
+        """Start a new generation whose base is the current rows, ordered by ``cluster_by`` or key.
 
         It takes over once it is complete. Older generations stay for readers that still use them.
         """
         number = int(self._generation().rsplit("-", 2)[1]) + 1
-        ordered = self.read().orderBy(*(cluster_by or self.keys))
+        ordered = self.read().orderBy(*(self.cluster_by or self.keys))
         ordered.write.parquet(f"{self.path}/generation-{number:06d}-{uuid.uuid4().hex}/base")
 
     def _winners(self, rows: DataFrame) -> DataFrame:

@@ -57,6 +57,17 @@ def write_scratch(df: DataFrame) -> DataFrame:
 
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The last path, by name, that matches a glob ``pattern`` on a file system Spark can read."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    file_system, path = _locate(spark, pattern)
+    found = file_system.globStatus(path)
     return found[-1].getPath().toString() if found else None
+
+
+def stored_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of everything in a folder."""
+    file_system, path = _locate(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
+def _locate(spark: SparkSession, location: str) -> tuple:
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -1,7 +1,7 @@
 """Live jobs that are streaming aggregations, with their memory in Spark's state store.
 
 Two of them must count each message once however late its copy comes, so they remember every
-``message_id``. Use the RocksDB state store for them when the feed is large.
+``message_id``. ``LiveJob`` keeps that state in RocksDB, where it is not limited by the heap.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -82,4 +82,7 @@ def _keep_current(
     def apply_batch(changed: DataFrame, batch_nr: int) -> None:
         table.upsert_unique(changed.withColumn("revision", F.lit(batch_nr).cast("bigint")))
 
-    return LiveJob(aggregation, folder, apply_batch, lambda: present(table.read().drop("revision")))
+    def current() -> DataFrame:
+        return present(table.read().drop("revision"))
+
+    return LiveJob(aggregation, folder, apply_batch, current, [table])

@@ -3,46 +3,40 @@
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.ml import Model
-from pyspark.sql import DataFrame, Window
+from pyspark.ml import Model, PipelineModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife.operators.regimes import RegimeNormalizerModel
-from fleetlife.operators.rolling import RollingMean, blocks_near_changes
-from fleetlife.plans.stores import (
-    MESSAGE_ORDER,
-    FeedHistory,
-    LineStore,
-    RollingMeanStore,
-    names_a_reading,
-)
+from fleetlife.operators.rolling import WINDOW_READINGS, RollingMean, revised_means
+from fleetlife.plans.stores import MESSAGE_ORDER, LineStore, RollingMeanStore, names_a_reading
 from fleetlife.schema import READING_KEY, STANDARD_LAYOUT, Layout, derived_names
 from fleetlife.sources.keyed_table import KeyedTable
 from fleetlife.storage import materialize
+from fleetlife.streaming.history import FeedHistory
 from fleetlife.streaming.runner import LiveJob
 
-# A unit's newest block may have just begun, so its estimate is sought in the last two.
-RECENT_BLOCKS = 2
-
 
 def ingest_lines(lines: DataFrame, folder: str, layout: Layout = STANDARD_LAYOUT) -> LiveJob:
     """Parse arriving lines into a ``LineStore``. A correction wins even if it arrives first."""
     store = LineStore(lines.sparkSession, folder, layout)
-    return LiveJob(lines, folder, lambda batch, _: store.append(batch), store.readings.read)
+    tables = store.readings, store.quarantine
+    return LiveJob(lines, folder, lambda batch, _: store.append(batch), store.readings.read, tables)
 
 
 def rolling_means(messages: DataFrame, folder: str, sensors: Sequence[str]) -> LiveJob:
     """Keep trailing means per reading, revising the windows that follow a late or corrected one."""
-    spark = messages.sparkSession
-    history, store = FeedHistory(spark, folder), RollingMeanStore(spark, folder, sensors)
+    history = FeedHistory(messages.sparkSession, folder, context=WINDOW_READINGS - 1)
+    store = RollingMeanStore(messages.sparkSession, folder, sensors)
 
     def apply_batch(batch: DataFrame, batch_nr: int) -> None:
-        history.add(batch, batch_nr)
-        nearby = history.read(materialize(blocks_near_changes(history.blocks(), batch)))
-        store.refresh(nearby, batch, revision=batch_nr)
+        store.store(revised_means(history.add(batch, batch_nr), batch, sensors), revision=batch_nr)
+
+    def current() -> DataFrame:
+        return store.means.read().drop("revision")
 
     updates = messages.where(names_a_reading()).select(*READING_KEY, *MESSAGE_ORDER, *sensors)
-    return LiveJob(updates, folder, apply_batch, lambda: store.means.read().drop("revision"))
+    return LiveJob(updates, folder, apply_batch, current, [history.readings, store.means])
 
 
 def regime_zscores(messages: DataFrame, folder: str, normalizer: RegimeNormalizerModel) -> LiveJob:
@@ -58,7 +52,7 @@ def regime_zscores(messages: DataFrame, folder: str, normalizer: RegimeNormalize
         quarantine.upsert(batch.where(~seen).select(*messages.columns))
 
     updates = replace(normalizer, unseen="null").transform(messages)
-    return LiveJob(updates, folder, apply_batch, normalised.read)
+    return LiveJob(updates, folder, apply_batch, normalised.read, [normalised, quarantine])
 
 
 def rul_estimates(
@@ -73,13 +67,14 @@ def rul_estimates(
     A correction can make that reading unusable, so an estimate may also move back or disappear.
     """
     spark = messages.sparkSession
-    history = FeedHistory(spark, folder)
+    # Twice the window leaves room for some readings in unseen regimes, which windows skip.
+    history = FeedHistory(spark, folder, context=2 * smoother.window)
+    scorer = PipelineModel([replace(smoother, among="regime_seen"), model])
     estimates = KeyedTable(spark, f"{folder}/estimates", ["unit_nr"], ["revision"])
 
     def apply_batch(batch: DataFrame, batch_nr: int) -> None:
-        history.add(batch, batch_nr)
-        units = batch.select("unit_nr").distinct()
-        latest = _latest_estimates(history, units, smoother, model)
+        recent = materialize(history.add(batch, batch_nr))
+        latest = _changed_estimates(recent, history, scorer, smoother.window)
         estimates.upsert_unique(latest.withColumn("revision", F.lit(batch_nr).cast("bigint")))
 
     def current() -> DataFrame:
@@ -88,34 +83,39 @@ def rul_estimates(
     normalised = replace(normalizer, unseen="null").transform(messages.where(names_a_reading()))
     z_scores = derived_names("z", normalizer.sensors)
     updates = normalised.select(*READING_KEY, *MESSAGE_ORDER, "regime_seen", *z_scores)
-    return LiveJob(updates, folder, apply_batch, current)
+    return LiveJob(updates, folder, apply_batch, current, [history.readings, estimates])
 
 
-def _latest_estimates(
-    history: FeedHistory, units: DataFrame, smoother: RollingMean, model: Model
+def _changed_estimates(
+    recent: DataFrame, history: FeedHistory, scorer: PipelineModel, window: int
 ) -> DataFrame:
-    """The ``cycle`` and ``prediction`` of each of ``units``; nulls if no reading can be scored.
+    """The new ``cycle`` and ``prediction`` of the units in ``recent``; nulls withdraw an estimate.
 
-    Only the end of a long history is read. That is enough if a whole window's worth of readings
-    can be scored there, for then the last of them lacks no predecessor.
+    A unit's whole history is read only if its recent readings leave the estimate in doubt.
     """
-
-    def estimate(blocks: DataFrame) -> DataFrame:
-        readings = materialize(history.read(blocks).where("regime_seen"))
-        scored = model.transform(smoother.transform(readings))
-        scored_cycle = F.when(F.col("prediction").isNotNull(), F.col("cycle"))
-        return scored.groupBy("unit_nr").agg(
-            F.max(scored_cycle).alias("cycle"),
-            F.max_by("prediction", scored_cycle).alias("prediction"),
-            (F.count("prediction") >= smoother.window).alias("certain"),
+    is_seen, is_new = F.col("regime_seen"), F.col("cycle") >= F.col("first_change")
+    has_context = F.count_if(is_seen & ~is_new) >= window - 1
+    has_new_estimate = F.count_if(is_new & F.col("prediction").isNotNull()) > 0
+    # Of a whole window's worth of scored readings, the last lacks no predecessor.
+    ends_in_full_window = (F.count("prediction") >= window) | (has_context & has_new_estimate)
+    adds_nothing = (has_context & ~has_new_estimate) | (F.count_if(is_seen & is_new) == 0)
+    verdicts = materialize(
+        scorer.transform(recent)
+        .groupBy("unit_nr")
+        .agg(
+            *_last_scored(),
+            (F.max("is_whole") | ends_in_full_window).alias("is_certain"),
+            (~F.max("is_late") & adds_nothing).alias("is_unchanged"),
         )
-
-    age = F.row_number().over(Window.partitionBy("unit_nr").orderBy(F.desc("block")))
-    blocks = materialize(history.blocks().join(units, "unit_nr").withColumn("age", age))
-    latest = materialize(estimate(blocks.where(F.col("age") <= RECENT_BLOCKS)))
-    cut_short = blocks.where(F.col("age") == RECENT_BLOCKS + 1).select("unit_nr")
-    doubtful = cut_short.join(latest.where("certain"), "unit_nr", "anti")
-    if not doubtful.isEmpty():
-        redone = estimate(blocks.join(doubtful, "unit_nr"))
-        latest = latest.join(doubtful, "unit_nr", "anti").unionByName(redone)
-    return units.join(latest.drop("certain"), "unit_nr", "left")
+    )
+    certain = verdicts.where("is_certain").select("unit_nr", "cycle", "prediction")
+    doubtful = verdicts.where("NOT (is_certain OR is_unchanged)").select("unit_nr")
+    if doubtful.isEmpty():
+        return certain
+    rescored = scorer.transform(materialize(history.of_units(doubtful)))
+    return certain.unionByName(rescored.groupBy("unit_nr").agg(*_last_scored()))
+
+
+def _last_scored() -> tuple[Column, Column]:
+    cycle = F.when(F.col("prediction").isNotNull(), F.col("cycle"))
+    return F.max(cycle).alias("cycle"), F.max_by("prediction", cycle).alias("prediction")

@@ -1,20 +1,33 @@
 """Running a streaming job, and replaying stored data through one."""
 
+import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetlife.storage import last_match
+from fleetlife.sources.keyed_table import KeyedTable
+from fleetlife.storage import last_match, stored_bytes
 
 REPLAY_BATCHES = 3
+MAX_REPLAY_BATCH_BYTES = 64 * 2**30
+
+# A job compacts before this batch and whenever the number has doubled, which spreads the cost of
+# rewriting its tables evenly over the batches.
+FIRST_COMPACTION = 64
+
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+_session_settings_lock = threading.Lock()
 
 
 @dataclass(frozen=True)
 class LiveJob:
-    """A stream of ``updates``, the way to apply a batch of them, and the way to read the result.
+    """A stream of ``updates``, the way to apply a batch to ``tables``, and the way to read them.
 
     Progress is checkpointed inside ``folder``, beside the job's tables. After a stop Spark repeats
     the unfinished batch under the same number, so ``apply_batch`` must be idempotent.
@@ -24,15 +37,29 @@ class LiveJob:
     folder: str
     apply_batch: Callable[[DataFrame, int], None]
     result: Callable[[], DataFrame]
+    tables: Sequence[KeyedTable] = ()
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job, for example with ``processingTime="1 minute"``."""
+
+        def on_batch(batch: DataFrame, batch_nr: int) -> None:
+            if batch_nr >= FIRST_COMPACTION and batch_nr.bit_count() == 1:
+                self.compact()
+            self.apply_batch(batch, batch_nr)
+
         writer = (
             self.updates.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self.apply_batch)
+            .foreachBatch(on_batch)
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with _state_in_rocksdb(self.updates.sparkSession):
+            return (writer.trigger(**trigger) if trigger else writer).start()
+
+    def compact(self) -> None:
+        """Fold the files of all batches into one generation per table. The job must be stopped."""
+        for table in self.tables:
+            if table.is_loaded():
+                table.compact()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""
@@ -44,6 +71,20 @@ class LiveJob:
         return self.result()
 
 
+@contextmanager
+def _state_in_rocksdb(spark: SparkSession) -> Iterator[None]:
+    """Choose RocksDB for the queries started inside, unless the session names a state store."""
+    with _session_settings_lock:
+        is_chosen = spark.conf.get(STATE_STORE_SETTING, None) is not None
+        if not is_chosen:
+            spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
+        try:
+            yield
+        finally:
+            if not is_chosen:
+                spark.conf.unset(STATE_STORE_SETTING)
+
+
 def watch_folder(
     spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -57,8 +98,9 @@ def watch_folder(
 def replay(
     spark: SparkSession, path: str, schema: str, scratch: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """A stored Parquet table as a stream of about ``batches`` batches, to backfill a live job.
+    """A stored Parquet table as a stream, to backfill a live job.
 
+    It comes in about ``batches`` batches, or in as many more as keep each within a size limit.
     A batch is made of whole files, so a table with too few of them is first cut into more, inside
     ``scratch``. A resumed job finds the finished pieces there and goes on with the same files.
     """
@@ -70,4 +112,5 @@ def replay(
             pieces.write.parquet(f"{scratch}/{uuid.uuid4().hex}")
         path = last_match(spark, finished).removesuffix("/_SUCCESS")
         stored = spark.read.schema(schema).parquet(path)
+    batches = max(batches, 1 + stored_bytes(spark, path) // MAX_REPLAY_BATCH_BYTES)
     return watch_folder(spark, path, schema, max(1, len(stored.inputFiles()) // batches))
