@@ -55,8 +55,8 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("--output", required=True, help="new folder for tables and models")
     study.set_defaults(run=_run_study)
 
-    score = commands.add_parser("score", help="predict remaining life with a study's model")
-    score.add_argument("--model", required=True, help="a folder under a study's models/")
+    score = commands.add_parser("score", help="predict remaining life with a saved model")
+    score.add_argument("--model", required=True, help="a model that a study or job saved")
     score.add_argument("--readings", required=True, help="trajectory files")
     score.add_argument("--output", required=True, help="new Parquet table for the predictions")
     score.set_defaults(run=_run_score)

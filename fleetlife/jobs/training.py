@@ -1,6 +1,6 @@
 """Fitting remaining-life models and scoring running units with them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -18,14 +18,23 @@ from fleetlife.operators.frames import (
 from fleetlife.operators.labels import label_rul, label_rul_censored
 from fleetlife.operators.pruning import prune_trees
 from fleetlife.operators.ranks import row_numbers
+from fleetlife.operators.rolling import distinct_readings
 from fleetlife.operators.scores import rmse
-from fleetlife.operators.votes import score_forest
+from fleetlife.operators.trees import depth_profile
+from fleetlife.operators.votes import explain_forest, score_forest, score_forest_at_depths
 from fleetlife.parallel import concurrently
-from fleetlife.plans import features, presets
+from fleetlife.plans import features, presets, scoring
 from fleetlife.schema import SENSORS
-from fleetlife.sources.tables import load_fleet, load_newest_forest, load_readings, load_table
+from fleetlife.sources.tables import (
+    load_fleet,
+    load_lines,
+    load_newest_forest,
+    load_readings,
+    load_table,
+)
+from fleetlife.sources.text import parse_trajectories
 from fleetlife.stages import store
-from fleetlife.storage import materialize, output_folder
+from fleetlife.storage import materialize, output_folder, write_table
 
 
 def fit_linear(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,25 +49,24 @@ def fit_linear(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_linear(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and save the linear model, and predict for every steady test reading."""
-    learner = LeastSquares(presets.SCREENED_SENSORS)
-    return _fit_and_predict(learner, *_steady_splits(spark, data_dir), output)
+    return _fit_on_sensors(LeastSquares(presets.SCREENED_SENSORS), spark, data_dir, output)
 
 
 def fit_forest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and save the tuned random forest, and predict for every steady test reading."""
-    return _fit_and_predict(presets.TUNED_FOREST, *_steady_splits(spark, data_dir), output)
+    return _fit_on_sensors(presets.TUNED_FOREST, spark, data_dir, output)
 
 
 def fit_boosted(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and save boosted trees on the smoothed features, and predict for the test readings."""
-    prepared = features.smoothed_features(*load_fleet(spark, data_dir, "steady"))
-    return _fit_on_features(presets.SMOOTHED_MODELS["boosted"], *prepared, output)
+    learner, fleet = presets.SMOOTHED_MODELS["boosted"], load_fleet(spark, data_dir, "steady")
+    return _fit_on_features(learner, features.smoothed_features, *fleet, output)
 
 
 def fit_kernel_svr(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and save a kernel SVR on the smoothed features, and predict for the test readings."""
-    prepared = features.smoothed_features(*load_fleet(spark, data_dir, "steady"))
-    return _fit_on_features(presets.SMOOTHED_MODELS["svr"], *prepared, output)
+    learner, fleet = presets.SMOOTHED_MODELS["svr"], load_fleet(spark, data_dir, "steady")
+    return _fit_on_features(learner, features.smoothed_features, *fleet, output)
 
 
 def fit_boosted_penalised(
@@ -68,12 +76,19 @@ def fit_boosted_penalised(
 
     Every test reading gets a row. One in an unseen regime has no features and so no prediction.
     """
-    readings, truth = load_fleet(spark, data_dir, "varied")
-    prepared = features.multi_regime_features(readings, truth)
-    predicted = _fit_on_features(presets.REGIME_MODELS["boosted"], *prepared, output)
-    test = label_rul_censored(of_split(readings, "test"), truth, how="left")
-    key = ["unit_nr", "cycle"]
-    return test.select(*key, "label").join(predicted.drop("label"), key, "left")
+    learner, fleet = presets.REGIME_MODELS["boosted"], load_fleet(spark, data_dir, "varied")
+    return _fit_on_features(learner, features.multi_regime_features, *fleet, output)
+
+
+def score_new_deliveries(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Save the varied fleet's models, then load them and store predictions for its raw files."""
+    folder = output_folder(spark, output, "scored")
+    scoring.save_regime_models(load_readings(spark, data_dir, "varied_train"), f"{folder}/models")
+    readings = materialize(parse_trajectories(load_lines(spark, data_dir, "varied")))
+    predictions = scoring.score_with_regime_models(readings, f"{folder}/models")
+    return write_table(predictions, f"{folder}/predictions")
 
 
 def score_saved_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +118,12 @@ SCORE_SAVED_FOREST_SQL = f"""
 """
 
 
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Break the newest saved forest's predictions into the cycles that each sensor contributes."""
+    readings = load_readings(spark, data_dir, "steady_test").select("unit_nr", "cycle", *SENSORS)
+    return explain_forest(readings, load_newest_forest(spark, data_dir), SENSORS).drop(*SENSORS)
+
+
 def evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the newest saved forest with a fresh linear fit and a constant, on the same rows."""
     train, test = (
@@ -117,13 +138,17 @@ def evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.evaluate_holdout(models, test)
 
 
-def holdout_by_depth(
-    spark: SparkSession, data_dir: str, depths: Sequence[int | None] = (*range(16), None)
-) -> DataFrame:
-    """Show what each depth limit would cost the newest saved forest in test RMSE."""
+def holdout_by_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what each depth limit would cost the newest saved forest in test RMSE.
+
+    The limits run from 0 to the forest's own depth, followed by null for none. Under each, every
+    labelled reading counts that gets a vote.
+    """
     _, test = _steady_splits(spark, data_dir)
-    forest = ForestModel(load_newest_forest(spark, data_dir), SENSORS)
-    scored = rmse(forest.transform_at_depths(test, depths), ["max_depth"])
+    nodes = load_newest_forest(spark, data_dir)
+    n_levels = depth_profile(nodes).select("depth").distinct().count()
+    depths = [*range(n_levels), None]
+    scored = rmse(score_forest_at_depths(test, nodes, SENSORS, depths), ["max_depth"])
     return scored.select("max_depth", "n_rows", "rmse")
 
 
@@ -137,7 +162,7 @@ def holdout_by_alpha(
 
     def after_pruning(alpha: float) -> DataFrame:
         pruned = materialize(prune_trees(nodes, alpha))
-        return rmse(ForestModel(pruned, SENSORS).transform(test)).select(
+        return rmse(score_forest(test, pruned, SENSORS)).select(
             F.lit(float(alpha)).alias("alpha"),
             F.lit(pruned.count()).cast("bigint").alias("n_nodes"),
             "n_rows",
@@ -164,19 +189,26 @@ def _steady_splits(spark: SparkSession, data_dir: str) -> Sequence[DataFrame]:
     return train, label_rul_censored(test, load_table(spark, data_dir, "unit_truth"), how="left")
 
 
-def _fit_and_predict(
-    learner: Estimator, train: DataFrame, test: DataFrame, output: str | None
+def _fit_on_sensors(
+    learner: Estimator, spark: SparkSession, data_dir: str, output: str | None
 ) -> DataFrame:
-    """Predict with the saved copy of the model, so that the result is what later jobs will get."""
-    folder = output_folder(train.sparkSession, output, "fit")
-    model = store(learner.fit(train), f"{folder}/model")
-    return model.transform(test).select("unit_nr", "cycle", "label", "prediction")
+    train, test = _steady_splits(spark, data_dir)
+    return _save_and_predict(PipelineModel([learner.fit(train)]), test, output)
 
 
 def _fit_on_features(
-    learner: Estimator, table: DataFrame, recipe: PipelineModel, output: str | None
+    learner: Estimator,
+    build: Callable[[DataFrame, DataFrame], tuple[DataFrame, PipelineModel]],
+    readings: DataFrame,
+    truth: DataFrame,
+    output: str | None,
 ) -> DataFrame:
-    """``_fit_and_predict`` on a feature table, saving its recipe beside the model."""
-    folder = output_folder(table.sparkSession, output, "fit")
-    recipe.save(f"{folder}/recipe")
-    return _fit_and_predict(learner, of_split(table, "train"), of_split(table, "test"), folder)
+    table, recipe = build(of_split(readings, "train"), truth)
+    test = distinct_readings(label_rul_censored(of_split(readings, "test"), truth, how="left"))
+    return _save_and_predict(scoring.for_raw_readings(recipe, learner.fit(table)), test, output)
+
+
+def _save_and_predict(pipeline: PipelineModel, test: DataFrame, output: str | None) -> DataFrame:
+    """Predict from raw readings with the saved copy, as the ``score`` command will."""
+    saved = store(pipeline, f"{output_folder(test.sparkSession, output, 'fit')}/model")
+    return saved.transform(test).select("unit_nr", "cycle", "label", "prediction")

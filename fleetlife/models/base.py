@@ -5,6 +5,7 @@ from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,57 +16,44 @@ from fleetlife.schema import reading_keys
 from fleetlife.stages import Stage
 from fleetlife.storage import materialize
 
+# The rows of a task grow with the root of all rows, between these two sizes.
+MIN_ROWS_PER_TASK = 2_000
 MAX_ROWS_PER_TASK = 1_000_000
-NO_FOLD = -1
-NOTHING_TO_LEARN = "no row has a label and every feature"
-
-HeldOut = Sequence[int | None]
 
+# Bin edges are quantiles of this many rows. They only place the splits; every row is learned from.
+EDGE_SAMPLE_ROWS = 10_000
 
-@dataclass(eq=False)
-class Regressor(Stage, Estimator):
-    """An estimator whose cross-validation fits share their preparation and their passes."""
-
-    features: Sequence[str]
-
-    def fit_folds(self, frame: DataFrame, held_out: HeldOut) -> list[Model]:
-        """One model per entry of ``held_out``, fitted without that ``fold``; None omits nothing."""
-        columns = [*self.features, "label"]
-        keys = [name for name in reading_keys(frame) if name in frame.columns]
-        identity = keys if "cycle" in keys else columns
-        fold = F.col("fold") if any(f is not None for f in held_out) else F.lit(NO_FOLD)
-        rows = complete_rows(frame, columns).select(
-            *columns, fold.alias("fold"), F.xxhash64(*identity).alias("row_hash")
-        )
-        return self._fit_rows(rows, held_out)
-
-    def _fit(self, dataset: DataFrame) -> Model:
-        return self.fit_folds(dataset, [None])[0]
+NOTHING_TO_LEARN = "no row has a label and every feature"
 
-    @abstractmethod
-    def _fit_rows(self, rows: DataFrame, held_out: HeldOut) -> list[Model]:
-        """Fit on complete rows of the features, ``label``, ``fold`` and a stable ``row_hash``."""
+HeldOut = Sequence[int | None]
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Training rows stored in even partitions and a fixed order, which makes seeded fits repeat."""
+    """Complete training rows, stored once for any number of estimators, folds and refits.
+
+    The partitions and their order depend only on the rows, so seeded fits repeat on any cluster.
+    """
 
     rows: DataFrame
     n_rows: int
     n_tasks: int
 
     @classmethod
-    def of(cls, rows: DataFrame, min_rows_per_task: int) -> "TrainingSet":
-        """Use one partition per core, unless that makes the tasks tiny or oversized."""
-        stored = materialize(rows)
-        n_rows = stored.count()
+    def of(cls, frame: "Examples", features: Sequence[str]) -> "TrainingSet":
+        """Store the keys, ``features``, ``label``, any ``fold`` and a stable ``row_hash``."""
+        if isinstance(frame, TrainingSet):
+            return frame
+        columns = [*features, "label"]
+        keys = [name for name in reading_keys(frame) if name in frame.columns]
+        kept = dict.fromkeys([*keys, *columns, *({"fold"} & set(frame.columns))])
+        row_hash = F.xxhash64(*(keys if "cycle" in keys else columns)).alias("row_hash")
+        rows = complete_rows(frame, columns).select(*kept, row_hash)
+        n_rows = rows.count()
         if n_rows == 0:
             raise ValueError(NOTHING_TO_LEARN)
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        worthwhile = min(cores, math.ceil(n_rows / min_rows_per_task))
-        n_tasks = max(worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK))
-        ordered = stored.repartition(n_tasks, "row_hash").sortWithinPartitions("row_hash")
+        n_tasks = math.ceil(max(math.sqrt(n_rows / MIN_ROWS_PER_TASK), n_rows / MAX_ROWS_PER_TASK))
+        ordered = rows.repartition(n_tasks, "row_hash").sortWithinPartitions("row_hash")
         return cls(materialize(ordered), n_rows, n_tasks)
 
     @property
@@ -74,6 +62,54 @@ class TrainingSet:
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
         return min(MAX_CONCURRENT_JOBS, math.ceil(2 * cores / self.n_tasks))
 
+    def sample(self, features: Sequence[str], size: int, fold: int | None) -> np.ndarray:
+        """The ``features`` of ``size`` rows outside ``fold``, always the same ones."""
+        drawn = without_fold(self.rows, fold).orderBy("row_hash").limit(size).select(*features)
+        table = drawn.toArrow()
+        if table.num_rows == 0:
+            raise ValueError(f"outside fold {fold}, {NOTHING_TO_LEARN}")
+        return np.column_stack(table.columns).astype(float)
+
+    def bin_edges(self, features: Sequence[str], n_bins: int, fold: int | None) -> np.ndarray:
+        """Each feature's upper bin edges outside ``fold``: halfway between values, then infinite.
+
+        A feature with few values gets a bin for each, and any other gets bins of similar weight.
+        """
+        if not 2 <= n_bins <= 256:
+            raise ValueError("max_bins must be between 2 and 256")
+        edges = np.full((len(features), n_bins), np.inf)
+        for own, column in zip(edges, self.sample(features, EDGE_SAMPLE_ROWS, fold).T, strict=True):
+            values, counts = np.unique(column, return_counts=True)
+            gaps = np.arange(len(values) - 1)
+            if len(values) > n_bins:
+                bins_filled = counts.cumsum()[:-1] * n_bins // len(column)
+                gaps = np.flatnonzero(np.diff(bins_filled, prepend=0))
+            own[: len(gaps)] = values[gaps] / 2 + values[gaps + 1] / 2
+        return edges
+
+
+# A table of examples, or one that is already stored for fitting.
+Examples = DataFrame | TrainingSet
+
+
+@dataclass(eq=False)
+class Regressor(Stage, Estimator):
+    """An estimator whose cross-validation fits share their preparation and their passes."""
+
+    features: Sequence[str]
+
+    @abstractmethod
+    def fit_folds(self, frame: Examples, held_out: HeldOut) -> list[Model]:
+        """One model per entry of ``held_out``, fitted without that ``fold``; None omits nothing."""
+
+    def _fit(self, dataset: Examples) -> Model:
+        return self.fit_folds(dataset, [None])[0]
+
+
+def rows_of(frame: Examples) -> DataFrame:
+    """The rows of ``frame``, whether or not it is stored for fitting."""
+    return frame.rows if isinstance(frame, TrainingSet) else frame
+
 
 def without_fold(frame: DataFrame, fold: int | None) -> DataFrame:
     """The training side of ``fold``; all rows for None."""

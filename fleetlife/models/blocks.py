@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import RDD
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from fleetlife.functions.matrices import row_array, to_matrix
 from fleetlife.models.base import NOTHING_TO_LEARN, HeldOut
@@ -23,8 +24,12 @@ FAN_IN = 32
 Block = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-def to_blocks(rows: DataFrame, features: Sequence[str], block_rows: int = 10_000) -> RDD[Block]:
+def to_blocks(
+    rows: DataFrame, features: Sequence[str], held_out: HeldOut, block_rows: int = 10_000
+) -> RDD[Block]:
     """The features, labels and folds of ``rows``, in blocks of at most ``block_rows``."""
+    if all(fold is None for fold in held_out):
+        rows = rows.withColumn("fold", F.lit(0))
     columns = [*features, "label", "fold"]
     width = len(columns)
 

@@ -1,40 +1,54 @@
-"""Random forests, grown by MLlib and kept as node tables."""
+"""Random forests, grown on the executors and written straight to a node table.
+
+Nodes with very many rows are split level by level, from histograms that every task adds to. Once a
+node's rows fit into one task, they are sent there and its whole subtree is grown at once (Panda et
+al., 2009). Both ways choose the same splits. Only the few upper nodes pass through the session, so,
+unlike with MLlib, its memory does not limit the size of a tree.
+"""
 
-import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import product
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Model
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlife.models.base import HeldOut, Regressor, TrainingSet, with_prediction, without_fold
+from fleetlife.models import growth
+from fleetlife.models.base import (
+    Examples,
+    HeldOut,
+    Regressor,
+    TrainingSet,
+    with_prediction,
+    without_fold,
+)
+from fleetlife.models.growth import NODE_FIELDS, Grower
 from fleetlife.operators.frames import union_all
 from fleetlife.operators.trees import LEAF
 from fleetlife.operators.votes import score_forest_at_depths
-from fleetlife.parallel import concurrently, heap_bytes
+from fleetlife.parallel import concurrently
 from fleetlife.stages import Stage
-from fleetlife.storage import new_folder
-
-logger = logging.getLogger(__name__)
+from fleetlife.storage import new_folder, write_table
 
-# MLlib's deepest tree, which stands in for unlimited depth.
+# The depth that stands in for unlimited depth.
 DEEPEST = 30
 
-# Limits on the trees that are grown together, and what MLlib needs for a node while it grows them.
-MAX_TREES_PER_FIT = 13
-MAX_NODES_PER_FIT = 1_000_000
-BYTES_PER_NODE = 300
+# A subtree is grown in one task once at most this many draws reach it.
+MAX_SUBTREE_ROWS = 1_000_000
 
-# Every task allocates and ships a histogram for every open node, so small tasks only add work.
-MIN_ROWS_PER_TASK = 100_000
+# Trees are grown in groups with at most this many draws together, or else one by one.
+MAX_GROUP_ROWS = 10**11
 
-# The fits that run at once share this much memory for node histograms, or less on a small heap.
-MAX_HISTOGRAM_MB = 512
+NODE_TABLE_SCHEMA = (
+    "tree_id BIGINT, node_pos BIGINT, left_pos BIGINT, right_pos BIGINT, feature_nr INT, "
+    "threshold DOUBLE, weight DOUBLE, impurity DOUBLE, mean_label DOUBLE"
+)
+
+# What one task contributes to one node: packed histograms, or packed rows.
+SHARES_SCHEMA = "tree_id BIGINT, node_pos BIGINT, sender BIGINT, share BINARY"
 
 # The fields of a saved MLlib forest that make up a node table.
 SAVED_NODES_SCHEMA = """
@@ -49,8 +63,7 @@ SAVED_NODES_SCHEMA = """
 class RandomForest(Regressor):
     """A squared-error forest. ``max_features`` per split is ``"all"``, ``"sqrt"`` or a number.
 
-    Trees are independent, so they are grown a few at a time and written out at once. That bounds
-    the memory a deep forest needs, and lets small fits run side by side.
+    A tree depends only on the rows, the settings and its number, not on the cluster.
     """
 
     trees: int = 100
@@ -70,60 +83,24 @@ class RandomForest(Regressor):
             raise ValueError(f"cannot try {self.max_features!r} of {n_features} features per split")
         return count
 
-    @property
-    def _depth(self) -> int:
-        return DEEPEST if self.max_depth is None else self.max_depth
-
-    def _fit_rows(self, rows: DataFrame, held_out: HeldOut) -> list["ForestModel"]:
-        spark = rows.sparkSession
-        training = TrainingSet.of(rows, MIN_ROWS_PER_TASK)
-        assembler = VectorAssembler(inputCols=list(self.features), outputCol="_vector")
-        vectors = assembler.transform(training.rows)
-        groups, at_once, histogram_mb = self._portion(training)
-        folder = new_folder(spark, "forest")
-
-        def grow(fit: tuple[int | None, range]) -> DataFrame:
-            fold, trees = fit
-            path = f"{folder}/without-{fold}/from-{trees.start}"
-            self._learner(trees, histogram_mb).fit(without_fold(vectors, fold)).save(path)
-            return saved_nodes(spark, path, trees.start)
-
-        fits = list(product(held_out, groups))
-        grown = dict(zip(fits, concurrently(spark, grow, fits, at_once), strict=True))
-        return [
-            ForestModel(union_all(grown[fold, trees] for trees in groups), list(self.features))
-            for fold in held_out
-        ]
-
-    def _portion(self, training: TrainingSet) -> tuple[list[range], int, int]:
-        """The groups of trees to grow together, how many at once, and each one's histogram memory.
-
-        Half of the heap is planned for; a histogram is held twice while it is shuffled.
-        """
-        nodes_per_tree = 2 * min(2**self._depth, training.n_rows)
-        size = max(1, min(MAX_TREES_PER_FIT, MAX_NODES_PER_FIT // nodes_per_tree))
+    def fit_folds(self, frame: Examples, held_out: HeldOut) -> list["ForestModel"]:
+        training = TrainingSet.of(frame, self.features)
+        spark, features = training.rows.sparkSession, list(self.features)
+        depth = DEEPEST if self.max_depth is None else self.max_depth
+        if not 0 <= depth <= DEEPEST:
+            raise ValueError(f"max_depth must be between 0 and {DEEPEST}")
+        size = max(1, MAX_GROUP_ROWS // training.n_rows)
         groups = [range(self.trees)[first : first + size] for first in range(0, self.trees, size)]
-        usable_mb = heap_bytes(training.rows.sparkSession) // 2 // 2**20
-        histogram_mb = min(MAX_HISTOGRAM_MB, usable_mb // 3) // training.fits_at_once
-        fit_mb = size * nodes_per_tree * BYTES_PER_NODE // 2**20 + 2 * histogram_mb
-        if fit_mb > usable_mb:
-            logger.warning("these trees may need %d MB; set max_depth or enlarge the heap", fit_mb)
-        return groups, max(1, min(training.fits_at_once, usable_mb // fit_mb)), histogram_mb
-
-    def _learner(self, trees: range, histogram_mb: int) -> RandomForestRegressor:
-        return RandomForestRegressor(
-            featuresCol="_vector",
-            numTrees=len(trees),
-            maxDepth=self._depth,
-            featureSubsetStrategy=str(self.features_per_split),
-            bootstrap=self.bootstrap,
-            maxBins=self.max_bins,
-            seed=self.seed + (trees.start << 32),
-            maxMemoryInMB=histogram_mb,
-            # Without these two, every task is sent all nodes grown so far.
-            cacheNodeIds=True,
-            checkpointInterval=4,
-        )
+
+        def fit(fold: int | None) -> ForestModel:
+            edges = training.bin_edges(features, self.max_bins, fold)
+            grower = Grower(edges, self.features_per_split, depth, self.bootstrap, self.seed)
+            rows = without_fold(training.rows, fold).select("row_hash", "label", *features)
+            grown = (_grow(rows, training.n_rows, grower, trees) for trees in groups)
+            stored = [write_table(nodes, new_folder(spark, "forest")) for nodes in grown]
+            return ForestModel(union_all(stored), features)
+
+        return concurrently(spark, fit, held_out, training.fits_at_once)
 
 
 @dataclass(eq=False)
@@ -142,7 +119,7 @@ class ForestModel(Stage, Model):
         return self.transform_at_depths(dataset, [None]).drop("max_depth")
 
 
-def saved_nodes(spark: SparkSession, path: str, first_tree: int = 0) -> DataFrame:
+def saved_nodes(spark: SparkSession, path: str) -> DataFrame:
     """The node table of a regression forest that MLlib saved at ``path``."""
     node = F.col("nodeData")
     split, is_leaf = node["split"], node["leftChild"] == LEAF
@@ -154,7 +131,7 @@ def saved_nodes(spark: SparkSession, path: str, first_tree: int = 0) -> DataFram
         spark.read.schema(SAVED_NODES_SCHEMA)
         .parquet(f"{path}/data")
         .select(
-            (F.col("treeID").cast("bigint") + first_tree).alias("tree_id"),
+            F.col("treeID").cast("bigint").alias("tree_id"),
             node["id"].cast("bigint").alias("node_pos"),
             node["leftChild"].cast("bigint").alias("left_pos"),
             node["rightChild"].cast("bigint").alias("right_pos"),
@@ -165,3 +142,95 @@ def saved_nodes(spark: SparkSession, path: str, first_tree: int = 0) -> DataFram
             node["prediction"].alias("mean_label"),
         )
     )
+
+
+def _grow(rows: DataFrame, n_rows: int, grower: Grower, trees: range) -> DataFrame:
+    """The node table of ``trees``. ``rows`` has ``row_hash``, ``label`` and the features."""
+    top = np.empty(0, NODE_FIELDS)
+    crowded = np.array([(tree, 0) for tree in trees if n_rows > MAX_SUBTREE_ROWS])
+    while len(crowded):
+        level = _split_across_tasks(rows, grower, top, crowded)
+        top, splits = np.concatenate([top, level]), level[level["feature"] != LEAF]
+        weights = np.column_stack([splits["left_weight"], splits["weight"] - splits["left_weight"]])
+        parent, side = np.nonzero(weights > MAX_SUBTREE_ROWS)
+        children = 2 * splits["node_pos"][parent] + 1 + side
+        crowded = np.column_stack([splits["tree_id"][parent], children])
+
+    spark = rows.sparkSession
+    busy = min(2 * len(trees), 2 * spark.sparkContext.defaultParallelism)
+    n_tasks = max(busy, n_rows * len(trees) // (8 * MAX_SUBTREE_ROWS))
+    nodes = _grow_subtrees(rows, grower, top, trees, n_tasks)
+    return nodes.unionByName(spark.createDataFrame(grower.node_table(top))) if len(top) else nodes
+
+
+def _split_across_tasks(
+    rows: DataFrame, grower: Grower, top: np.ndarray, crowded: np.ndarray
+) -> np.ndarray:
+    """Decide the nodes whose trees and positions are listed in ``crowded``, in one pass."""
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tree, sender, sample, reached in _routed(batches, grower, top, set(crowded[:, 0])):
+            positions, slots = np.unique(reached, return_inverse=True)
+            is_asked = np.isin(positions, crowded[crowded[:, 0] == tree, 1])
+            for members, *inside in growth.in_portions(is_asked, slots, sample):
+                sums = growth.label_sums(*inside, len(members))
+                nodes = growth.leaves(tree, positions[members], sums)
+                by_node = grower.histograms(nodes, *inside).swapaxes(0, 1).reshape(len(nodes), -1)
+                yield _shares(tree, positions[members], sender, np.hstack([sums.T, by_node]))
+
+    def decide(key: tuple, shares: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree, position = (field.as_py() for field in key)
+        total = sum(np.frombuffer(share.as_py()) for batch in shares for share in batch["share"])
+        node = growth.leaves(tree, [position], total[:3, None])
+        yield pa.record_batch({"node": [grower.split(node, total[3:]).tobytes()]})
+
+    by_node = rows.mapInArrow(summarise, SHARES_SCHEMA).groupBy("tree_id", "node_pos")
+    decided = by_node.applyInArrow(decide, "node BINARY").toArrow()["node"]
+    return np.frombuffer(b"".join(decided.to_pylist()), NODE_FIELDS)
+
+
+def _grow_subtrees(
+    rows: DataFrame, grower: Grower, top: np.ndarray, trees: range, n_tasks: int
+) -> DataFrame:
+    """All nodes below ``top``."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tree, sender, sample, reached in _routed(batches, grower, top, trees):
+            positions, counts = np.unique(reached, return_counts=True)
+            parts = np.split(sample.take(np.argsort(reached, kind="stable")), counts.cumsum()[:-1])
+            is_decided = np.isin(positions, top["node_pos"][top["tree_id"] == tree])
+            yield _shares(tree, positions, sender, parts).filter(~is_decided)
+
+    def grow(shares: pa.Table) -> pa.Table:
+        tree, position = shares["tree_id"][0].as_py(), shares["node_pos"][0].as_py()
+        packed = b"".join(shares.sort_by("sender")["share"].to_pylist())
+        subtree = grower.grow(tree, position, np.frombuffer(packed, grower.row_fields))
+        return grower.node_table(subtree)
+
+    dealt = rows.mapInArrow(deal, SHARES_SCHEMA).repartition(n_tasks, "tree_id", "node_pos")
+    return dealt.groupBy("tree_id", "node_pos").applyInArrow(grow, NODE_TABLE_SCHEMA)
+
+
+def _routed(
+    batches: Iterator[pa.RecordBatch], grower: Grower, top: np.ndarray, trees: Iterable[int]
+) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Each tree, a name for this task, the tree's sample here, and where that leaves ``top``."""
+    hashes, binned = [], []
+    for batch in batches:
+        row_hash, label, *features = batch.columns
+        hashes.append(row_hash.to_numpy().copy())
+        binned.append(grower.binned(np.column_stack(features), label.to_numpy()))
+    if hashes:
+        hashes, binned = np.concatenate(hashes), np.concatenate(binned)
+        for tree in trees:
+            if len(sample := grower.resample(tree, binned, hashes)):
+                yield tree, hashes[0], sample, growth.descend(top[top["tree_id"] == tree], sample)
+
+
+def _shares(
+    tree: int, positions: np.ndarray, sender: int, parts: Sequence[np.ndarray]
+) -> pa.RecordBatch:
+    trees, senders = (np.full(len(positions), value, np.int64) for value in (tree, sender))
+    packed = pa.array([part.tobytes() for part in parts], pa.binary())
+    names = ["tree_id", "node_pos", "sender", "share"]
+    return pa.record_batch([trees, positions, senders, packed], names)

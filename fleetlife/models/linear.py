@@ -14,8 +14,9 @@ from pyspark.ml import Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlife.models.base import NOTHING_TO_LEARN, HeldOut, Regressor
+from fleetlife.models.base import NOTHING_TO_LEARN, Examples, HeldOut, Regressor, rows_of
 from fleetlife.models.blocks import Block, reduce_blocks, to_blocks
+from fleetlife.operators.frames import complete_rows
 from fleetlife.stages import Stage
 
 # Directions with less than this share of the largest variance count as exactly collinear.
@@ -29,8 +30,10 @@ Moments = tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 class LeastSquares(Regressor):
     """Least squares with an intercept and no penalty. Without features it predicts the mean."""
 
-    def _fit_rows(self, rows: DataFrame, held_out: HeldOut) -> list["LinearModel"]:
-        per_fold = reduce_blocks(to_blocks(rows, self.features), _fold_moments, _merge_folds)
+    def fit_folds(self, frame: Examples, held_out: HeldOut) -> list["LinearModel"]:
+        rows = complete_rows(rows_of(frame), [*self.features, "label"])
+        blocks = to_blocks(rows, self.features, held_out)
+        per_fold = reduce_blocks(blocks, _fold_moments, _merge_folds)
         models = []
         for omitted in held_out:
             used = [moments for fold, moments in sorted(per_fold.items()) if fold != omitted]

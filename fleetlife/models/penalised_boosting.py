@@ -18,15 +18,14 @@ from pyspark.ml import Model
 from pyspark.sql import DataFrame
 
 from fleetlife.functions.matrices import map_matrix
-from fleetlife.models.base import HeldOut, Regressor, TrainingSet, with_prediction
+from fleetlife.models.base import Examples, HeldOut, Regressor, TrainingSet, with_prediction
 from fleetlife.models.blocks import Block, reduce_blocks, to_blocks, trains_on
 from fleetlife.stages import Stage
 
-MIN_ROWS_PER_TASK = 4_000
 TREES_PER_CHECKPOINT = 10
 MIN_GAIN = 1e-6
 
-# Binned features (row by feature), and training mask and residuals (both model by row).
+# Binned features (model by row by feature), and training mask and residuals (model by row).
 State = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 # The feature and the last left bin of each node of one level, both model by node.
@@ -44,12 +43,12 @@ class PenalisedBoosting(Regressor):
     l2: float = 1.0
     max_bins: int = 64
 
-    def _fit_rows(self, rows: DataFrame, held_out: HeldOut) -> list["PenalisedBoostingModel"]:
-        if self.max_depth < 1 or not 2 <= self.max_bins <= 256:
-            raise ValueError("max_depth must be at least 1, and max_bins between 2 and 256")
-        rows = TrainingSet.of(rows, MIN_ROWS_PER_TASK).rows
-        edges = self._bin_edges(rows)
-        blocks = to_blocks(rows, self.features)
+    def fit_folds(self, frame: Examples, held_out: HeldOut) -> list["PenalisedBoostingModel"]:
+        if self.max_depth < 1:
+            raise ValueError("max_depth must be at least 1")
+        training = TrainingSet.of(frame, self.features)
+        edges = [training.bin_edges(self.features, self.max_bins, fold) for fold in held_out]
+        blocks = to_blocks(training.rows, self.features, held_out)
         total, count = reduce_blocks(blocks, partial(_label_sums, held_out=held_out))
         start = total / count
         begin = partial(_begin, edges=edges, start=start, held_out=held_out)
@@ -58,17 +57,11 @@ class PenalisedBoosting(Regressor):
             PenalisedBoostingModel(
                 list(self.features),
                 float(start[model]),
-                [_export(levels, leaves, edges, model) for levels, leaves in grown],
+                [_export(levels, leaves, edges[model], model) for levels, leaves in grown],
             )
             for model in range(len(held_out))
         ]
 
-    def _bin_edges(self, rows: DataFrame) -> np.ndarray:
-        """Each feature's upper bin edges, shared by all folds: its quantiles, then infinity."""
-        shares = [step / self.max_bins for step in range(1, self.max_bins)]
-        quantiles = rows.approxQuantile(list(self.features), shares, 0.1 / self.max_bins)
-        return np.pad(quantiles, [(0, 0), (0, 1)], constant_values=np.inf)
-
     def _boost(self, state: RDD[State]) -> list[tuple[list[Level], np.ndarray]]:
         grown, cached = [], []
         try:
@@ -154,19 +147,19 @@ def _label_sums(block: Block, held_out: HeldOut) -> np.ndarray:
     return np.array([trains @ y, trains.sum(axis=1)])
 
 
-def _begin(block: Block, edges: np.ndarray, start: np.ndarray, held_out: HeldOut) -> State:
+def _begin(block: Block, edges: list[np.ndarray], start: np.ndarray, held_out: HeldOut) -> State:
     x, y, folds = block
-    bins = np.column_stack(list(map(np.searchsorted, edges, x.T))).astype(np.uint8)
-    return bins, trains_on(folds, held_out), y - start[:, None]
+    bins = [np.column_stack(list(map(np.searchsorted, own, x.T))) for own in edges]
+    return np.array(bins, np.uint8), trains_on(folds, held_out), y - start[:, None]
 
 
 def _histograms(state: State, levels: Sequence[Level], n_bins: int) -> np.ndarray:
     """Residual sums, then row counts, by model, node of the next level, feature and bin."""
     bins, trains, residuals = state
-    shape = (2 ** len(levels), bins.shape[1], n_bins)
+    shape = (2 ** len(levels), bins.shape[-1], n_bins)
     sums = np.empty((2, len(trains), *shape))
     for model, rows in enumerate(trains):
-        own_bins, residual = bins[rows], residuals[model, rows]
+        own_bins, residual = bins[model, rows], residuals[model, rows]
         first_cell = _descend(own_bins, _of_model(levels, model)) * n_bins
         for feature, column in enumerate(own_bins.T):
             cell = first_cell + column
@@ -178,7 +171,7 @@ def _histograms(state: State, levels: Sequence[Level], n_bins: int) -> np.ndarra
 
 def _subtract_tree(state: State, levels: Sequence[Level], leaves: np.ndarray) -> State:
     bins, trains, residuals = state
-    reached = np.array([_descend(bins, _of_model(levels, model)) for model in range(len(leaves))])
+    reached = np.array([_descend(own, _of_model(levels, model)) for model, own in enumerate(bins)])
     return bins, trains, residuals - np.take_along_axis(leaves, reached, axis=1)
 
 

@@ -23,6 +23,9 @@ LEAF = -1
 # Trees up to this many nodes are traversed inside one task; larger ones level by level with joins.
 MAX_LOCAL_NODES = 1_000_000
 
+# A large tree can be handled in pieces of this many levels, each of a bounded size.
+PIECE_LEVELS = 16
+
 
 def is_split() -> Column:
     """Whether a node has children."""
@@ -63,7 +66,7 @@ def impurity_decrease(nodes: DataFrame) -> DataFrame:
         "tree_id", F.col("weight").alias("root_weight")
     )
     removed = squared_error("") - squared_error("left_") - squared_error("right_")
-    splits = lookup_join(attach_children(nodes), roots, ["tree_id"])
+    splits = lookup_join(attach_children(nodes), materialize(roots), ["tree_id"])
     return splits.withColumn("decrease", removed / F.col("root_weight")).drop("root_weight")
 
 
@@ -95,7 +98,7 @@ def depth_profile(nodes: DataFrame) -> DataFrame:
     """Per tree and ``depth``: its nodes and leaves, and the impurity left if it were cut there."""
     tree = tree_keys(nodes)
     levels = (
-        route_by_tree_size(nodes, _depths_in_memory, lambda large: union_all(tree_levels(large)))
+        route_by_tree_size(nodes, _depths_in_memory, _depths_by_level)
         .groupBy(*tree, "depth")
         .agg(
             F.count("*").alias("n_nodes"),
@@ -109,6 +112,10 @@ def depth_profile(nodes: DataFrame) -> DataFrame:
     return levels.select(*tree, "depth", "n_nodes", "n_leaves", impurity)
 
 
+def _depths_by_level(nodes: DataFrame) -> DataFrame:
+    return union_all(tree_levels(nodes)).drop("piece_pos")
+
+
 def _depths_in_memory(nodes: DataFrame) -> DataFrame:
     def place(rows: pa.Table) -> pa.Table:
         tree = LocalTree.of(rows)
@@ -137,12 +144,16 @@ def route_by_tree_size(
 
 
 def tree_levels(nodes: DataFrame) -> Iterator[DataFrame]:
-    """The nodes of each depth, roots first, with ``parent_pos``, ``depth`` and ``root_weight``."""
+    """The nodes of each depth, roots first, with ``parent_pos``, ``depth`` and ``root_weight``.
+
+    ``piece_pos`` is the nearest ancestor that begins a piece, and null for a root.
+    """
     level = nodes.where(F.col("node_pos") == 0).select(
         "*",
         F.lit(LEAF).cast("bigint").alias("parent_pos"),
         F.lit(0).alias("depth"),
         F.col("weight").alias("root_weight"),
+        F.lit(None).cast("bigint").alias("piece_pos"),
     )
     while not (level := write_scratch(level)).isEmpty():
         yield level
@@ -151,6 +162,7 @@ def tree_levels(nodes: DataFrame) -> Iterator[DataFrame]:
             F.col("node_pos").alias("parent_pos"),
             (F.col("depth") + 1).alias("depth"),
             "root_weight",
+            F.coalesce(F.when(_on_border(), F.col("node_pos")), "piece_pos").alias("piece_pos"),
             F.explode(F.array("left_pos", "right_pos")).alias("child_pos"),
         )
         level = nodes.join(
@@ -158,6 +170,25 @@ def tree_levels(nodes: DataFrame) -> Iterator[DataFrame]:
         )
 
 
+def tree_pieces(nodes: DataFrame) -> DataFrame:
+    """The nodes by piece: its root's ``piece_pos`` and ``piece_depth``, and ``is_cut``.
+
+    A split on a border appears twice: as the root of a piece, and cut off in the piece above.
+    """
+    placed, depth = union_all(tree_levels(nodes)), F.col("depth")
+    roots = placed.where((depth == 0) | (_on_border() & is_split())).withColumns(
+        {"piece_pos": F.col("node_pos"), "piece_depth": depth, "is_cut": F.lit(False)}
+    )
+    others = placed.where(depth > 0).withColumns(
+        {"piece_depth": depth - 1 - (depth - 1) % PIECE_LEVELS, "is_cut": _on_border() & is_split()}
+    )
+    return roots.unionByName(others).select(*nodes.columns, "piece_pos", "piece_depth", "is_cut")
+
+
+def _on_border() -> Column:
+    return F.col("depth") % PIECE_LEVELS == 0
+
+
 @dataclass(frozen=True)
 class LocalTree:
     """One tree inside a task. Nodes are numbered by row, and parents come before children."""

@@ -1,27 +1,49 @@
-"""Scoring readings with the trees of a node table.
+"""Scoring and explaining readings with the trees of a node table.
 
 ``feature_nr`` is a split's 1-based position in the feature list, and a value at or below the
 ``threshold`` goes left. A tree that needs a missing value on its way casts no vote.
+
+A forest of ordinary size is broadcast, so the readings are not shuffled. A larger one is broadcast
+in portions, whose sums are added up once at the end. Of a tree too large for a portion only the top
+is broadcast, and the readings that pass through it are sent to the pieces below.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlife.functions.matrices import map_matrix, row_array
-from fleetlife.operators.joins import lookup_join
+from fleetlife.functions.matrices import from_matrix, map_matrix, row_array, to_matrix
+from fleetlife.operators.ballots import (
+    Ballot,
+    FeatureEffects,
+    FlatForest,
+    VotesAtDepths,
+    ballot_width,
+    counted,
+)
+from fleetlife.operators.frames import union_all
+from fleetlife.operators.joins import lookup_join, route_by_size
 from fleetlife.operators.ranks import running_totals
-from fleetlife.operators.trees import LEAF, tree_levels
+from fleetlife.operators.trees import LEAF, tree_pieces
+from fleetlife.schema import derived_names
 from fleetlife.storage import materialize, write_scratch
 
-# At 28 bytes a node, this keeps a broadcast near 100 MB.
-MAX_BROADCAST_NODES = 4_000_000
+# At 36 bytes a node, this keeps a broadcast near 100 MB.
+MAX_BROADCAST_NODES = 3_000_000
+
+# The readings that reach one piece of a large tree are divided into groups of about this many.
+MAX_GROUP_READINGS = 200_000
 
-_RULE = ("left_pos", "right_pos", "feature_nr", "threshold", "mean_label")
+_RULE = ("tree_id", "node_pos", "left_pos", "right_pos", "feature_nr", "threshold", "mean_label")
+_PIECE = ["tree_id", "piece_pos"]
+
+# A reading's finished ``counted`` ballots, or, with a piece to go on to, its features and ballot.
+_PROGRESS_SCHEMA = "_row BIGINT, tree_id BIGINT, piece_pos BIGINT, numbers ARRAY<DOUBLE>"
 
 
 def score_forest(df: DataFrame, nodes: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -32,123 +54,135 @@ def score_forest(df: DataFrame, nodes: DataFrame, features: Sequence[str]) -> Da
 def score_forest_at_depths(
     df: DataFrame, nodes: DataFrame, features: Sequence[str], depths: Sequence[int | None]
 ) -> DataFrame:
-    """``score_forest`` with the trees cut at each ``max_depth``: one row per reading and depth.
-
-    The trees are broadcast, so the readings are not shuffled. A forest too large for that is
-    applied in portions, and a single tree too large for it is joined level by level.
-    """
+    """``score_forest`` with the trees cut at each ``max_depth``: one row per reading and depth."""
     limits = sorted({math.inf if depth is None else depth for depth in depths})
-    # The tally holds the sum and the number of the votes so far, for one limit after the other.
-    tallied = df.withColumn("_tally", F.array_repeat(F.lit(0.0), 2 * len(limits)))
-    if nodes.count() <= MAX_BROADCAST_NODES:
-        tallied = _vote_in_memory(tallied, nodes, features, limits)
-    else:
-        for portion, n_nodes in _portions(nodes):
-            vote = _vote_in_memory if n_nodes <= MAX_BROADCAST_NODES else _vote_by_level
-            tallied = write_scratch(vote(tallied, portion, features, limits))
 
     def outcome(depth: int | None) -> Column:
-        slot = 2 * limits.index(math.inf if depth is None else depth)
-        total, n_votes = F.col("_tally")[slot], F.col("_tally")[slot + 1]
+        slot = limits.index(math.inf if depth is None else depth)
+        total, n_votes = F.col("_tally")[slot], F.col("_tally")[len(limits) + slot]
         return F.struct(
             F.lit(depth).cast("int").alias("max_depth"),
             n_votes.cast("bigint").alias("n_votes"),
             F.try_divide(total, n_votes).alias("prediction"),
         )
 
+    tallied = _tally(df, nodes, features, VotesAtDepths(limits))
     return tallied.select(*df.columns, F.inline(F.array(*map(outcome, depths))))
 
 
-def _portions(nodes: DataFrame) -> Iterator[tuple[DataFrame, int]]:
-    """Whole trees, either several that can be broadcast together or a large one alone."""
-    half, size = MAX_BROADCAST_NODES // 2, F.col("count")
-    sizes = running_totals(nodes.groupBy("tree_id").count(), {"end": size}, order=["tree_id"])
-    portion = F.when(size > half, -F.col("end")).otherwise(F.floor(F.col("end") / half))
-    trees = materialize(sizes.withColumn("portion", portion))
-    for number, n_nodes in sorted(trees.groupBy("portion").sum("count").collect()):
-        members = trees.where(F.col("portion") == number).select("tree_id")
-        yield lookup_join(nodes, members, ["tree_id"], "semi"), n_nodes
+def explain_forest(df: DataFrame, nodes: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add ``baseline``, ``prediction``, and effects that add up to the difference (Saabas, 2014).
+
+    Each move down a tree credits the change in mean label to the feature that decided it: ``sns_4``
+    gives ``effect_4``. All are means over the trees that vote, and null if none does.
+    """
+    names = ["baseline", "prediction", *derived_names("effect", features)]
+    totals, n_votes = F.col("_tally"), F.col("_tally")[len(names)]
+    means = (F.try_divide(totals[nr], n_votes).alias(name) for nr, name in enumerate(names))
+    return _tally(df, nodes, features, FeatureEffects(len(features))).select(*df.columns, *means)
+
+
+def _tally(df: DataFrame, nodes: DataFrame, features: Sequence[str], ballot: Ballot) -> DataFrame:
+    """Add ``_tally``: the ``counted`` ballots of all trees, summed."""
+    if nodes.count() > MAX_BROADCAST_NODES:
+        return _tally_in_portions(df, nodes, features, ballot)
+    forest = _broadcast(_in_one_piece(nodes))
+
+    def add_up(x: np.ndarray) -> np.ndarray:
+        polled = (counted(ballots) for _, ballots, _ in FlatForest(**forest.value).poll(x, ballot))
+        return sum(polled, np.zeros((2 * ballot_width(ballot), len(x)))).T
+
+    return df.withColumn("_tally", map_matrix(add_up, features))
+
+
+def _in_one_piece(nodes: DataFrame) -> DataFrame:
+    whole = {"piece_pos": F.lit(0).cast("bigint"), "piece_depth": F.lit(0), "is_cut": F.lit(False)}
+    return nodes.withColumns(whole)
 
 
-def _add_to_tally(df: DataFrame, votes: Column) -> DataFrame:
-    counted = df.withColumn("_votes", votes)
-    return counted.withColumn("_tally", F.zip_with("_tally", "_votes", lambda a, b: a + b))
+def _broadcast(nodes: DataFrame) -> Broadcast:
+    forest = FlatForest.of(nodes.select(*_RULE, "piece_pos", "is_cut").toArrow())
+    return nodes.sparkSession.sparkContext.broadcast(vars(forest))
 
 
-def _vote_in_memory(
-    df: DataFrame, nodes: DataFrame, features: Sequence[str], limits: Sequence[float]
+def _tally_in_portions(
+    df: DataFrame, nodes: DataFrame, features: Sequence[str], ballot: Ballot
 ) -> DataFrame:
-    table = nodes.select("tree_id", "node_pos", *_RULE).toArrow().to_pandas()
-    table = table.sort_values(["tree_id", "node_pos"])
-    index = pd.MultiIndex.from_frame(table[["tree_id", "node_pos"]])
-    children = [
-        index.get_indexer(pd.MultiIndex.from_frame(table[["tree_id", side]]))
-        for side in ("left_pos", "right_pos")
-    ]
-    forest = df.sparkSession.sparkContext.broadcast(
-        {
-            "roots": np.flatnonzero(table["node_pos"] == 0),
-            "children": np.column_stack(children).astype(np.int32),
-            "feature": table["feature_nr"].to_numpy(np.int32) - 1,
-            "threshold": table["threshold"].to_numpy(),
-            "mean_label": table["mean_label"].to_numpy(),
-        }
-    )
-    votes = map_matrix(lambda x: _tally(x, limits, **forest.value), features)
-    return _add_to_tally(df, votes).select(*df.columns)
-
-
-def _tally(
-    x: np.ndarray,
-    limits: Sequence[float],
-    roots: np.ndarray,
-    children: np.ndarray,
-    feature: np.ndarray,
-    threshold: np.ndarray,
-    mean_label: np.ndarray,
-) -> np.ndarray:
-    """Send a batch down each tree together, taking the votes whenever it passes a depth limit."""
-    tally = np.zeros((len(limits), 2, len(x)))
-    for root in roots:
-        rows, at, depth = np.arange(len(x)), np.full(len(x), root), 0
-        vote = mean_label[at]
-        for limit, (total, n_votes) in zip(limits, tally, strict=True):
-            while depth < limit and rows.size:
-                moving = children[at, 0] != LEAF
-                rows, at = rows[moving], at[moving]
-                value = x[rows, feature[at]]
-                at = children[at, (value > threshold[at]).astype(np.intp)]
-                known = ~np.isnan(value)
-                vote[rows] = np.where(known, mean_label[at], np.nan)
-                rows, at, depth = rows[known], at[known], depth + 1
-            cast = ~np.isnan(vote)
-            total += np.where(cast, vote, 0.0)
-            n_votes += cast
-    return tally.reshape(2 * len(limits), len(x)).T
-
-
-def _vote_by_level(
-    df: DataFrame, tree: DataFrame, features: Sequence[str], limits: Sequence[float]
+    numbered = write_scratch(df.withColumn("_row", F.monotonically_increasing_id()))
+    points = numbered.select("_row", row_array(features).alias("numbers"))
+    half = MAX_BROADCAST_NODES // 2
+    pieces = write_scratch(route_by_size(nodes, ["tree_id"], half, _in_one_piece, tree_pieces))
+    tops = _portions(pieces.where(F.col("piece_depth") == 0), half)
+    steps = [union_all(_walk_tops(points, len(features), top, ballot) for top in tops)]
+    is_done = F.col("piece_pos") == LEAF
+    while not (under_way := steps[-1].where(~is_done)).isEmpty():
+        steps.append(_walk_pieces(under_way, len(features), pieces, ballot))
+    sums = F.array(*(F.sum(F.col("numbers")[nr]) for nr in range(2 * ballot_width(ballot))))
+    tallies = union_all(steps).where(is_done).groupBy("_row").agg(sums.alias("_tally"))
+    return numbered.join(tallies, "_row").drop("_row")
+
+
+def _portions(nodes: DataFrame, size: int) -> Iterator[DataFrame]:
+    """Whole trees with about ``size`` nodes together."""
+    ends = running_totals(nodes.groupBy("tree_id").count(), {"end": F.col("count")}, ["tree_id"])
+    trees = materialize(ends.select("tree_id", F.floor(F.col("end") / size).alias("portion")))
+    for (number,) in trees.select("portion").distinct().collect():
+        yield lookup_join(nodes, trees.where(F.col("portion") == number), ["tree_id"], "semi")
+
+
+def _walk_tops(points: DataFrame, n_features: int, tops: DataFrame, ballot: Ballot) -> DataFrame:
+    """One finished row per reading, and one more for each tree in which it is still under way."""
+    forest = _broadcast(tops)
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, x = batch["_row"].to_numpy(), to_matrix(batch["numbers"], n_features)
+            tally = np.zeros((2 * ballot_width(ballot), len(x)))
+            for tree_id, ballots, onward in FlatForest(**forest.value).poll(x, ballot):
+                tally += counted(ballots) * (onward == LEAF)
+                if (onward != LEAF).any():
+                    yield _under_way(rows, x, ballots, tree_id, onward)
+            yield _progress(rows, LEAF, LEAF, tally.T)
+
+    try:
+        return write_scratch(points.mapInArrow(walk, _PROGRESS_SCHEMA))
+    finally:
+        forest.destroy()
+
+
+def _walk_pieces(
+    under_way: DataFrame, n_features: int, pieces: DataFrame, ballot: Ballot
 ) -> DataFrame:
-    """Walk one tree by a join per level. ``_at`` is -1 past a leaf and null past a null value."""
-    rule = F.col("_rule")
-    value = F.get(row_array(features), rule["feature_nr"] - 1)
-    arrived = F.col("_at") == LEAF
-    next_node = (
-        F.when(arrived | (rule["left_pos"] == LEAF), LEAF)
-        .when(value <= rule["threshold"], rule["left_pos"])
-        .when(value > rule["threshold"], rule["right_pos"])
-    )
-    votes = {f"_vote_{slot}": limit for slot, limit in enumerate(limits)}
-    walking = df.withColumns({"_at": F.lit(0).cast("bigint"), **dict.fromkeys(votes, F.lit(0.0))})
-    for depth, level in enumerate(tree_levels(tree)):
-        rules = level.select(F.col("node_pos").alias("_at"), F.struct(*_RULE).alias("_rule"))
-        refined = {
-            name: F.when(arrived, F.col(name)).otherwise(rule["mean_label"])
-            for name, limit in votes.items()
-            if depth <= limit
-        }
-        stepped = lookup_join(walking, rules, ["_at"], "left").withColumns(refined)
-        walking = write_scratch(stepped.withColumn("_at", next_node).drop("_rule"))
-    pairs = (F.array(F.zeroifnull(name), F.isnotnull(name).cast("double")) for name in votes)
-    return _add_to_tally(walking, F.concat(*pairs)).select(*df.columns)
+    """Take every reading through its next piece. A crowded piece is copied to several tasks."""
+
+    def walk(key: tuple, readings: pa.Table, nodes: pa.Table) -> pa.Table:
+        piece, rows = FlatForest.of(nodes), readings["_row"].to_numpy()
+        numbers = to_matrix(readings["numbers"].combine_chunks(), n_features + ballot_width(ballot))
+        x, ballots = numbers[:, :n_features].copy(), numbers[:, n_features:].T.copy()
+        onward = piece.walk(piece.roots[0], nodes["piece_depth"][0].as_py(), x, ballot, ballots)
+        finished = _progress(rows, LEAF, LEAF, counted(ballots).T).filter(onward == LEAF)
+        going_on = _under_way(rows, x, ballots, key[0].as_py(), onward)
+        return pa.Table.from_batches([finished, going_on])
+
+    n_groups = F.ceil(F.count("*") / MAX_GROUP_READINGS).alias("n_groups")
+    crowds = write_scratch(under_way.groupBy(*_PIECE).agg(n_groups))
+    divided = lookup_join(under_way, crowds.where(F.col("n_groups") > 1), _PIECE, "left")
+    readings = divided.withColumn("salt", F.zeroifnull(F.pmod(F.xxhash64("_row"), "n_groups")))
+    salts = F.explode(F.sequence(F.lit(0), F.col("n_groups") - 1))
+    copies = pieces.join(crowds, _PIECE).withColumn("salt", salts)
+    left, right = (side.drop("n_groups").groupBy(*_PIECE, "salt") for side in (readings, copies))
+    return write_scratch(left.cogroup(right).applyInArrow(walk, _PROGRESS_SCHEMA))
+
+
+def _under_way(
+    rows: np.ndarray, x: np.ndarray, ballots: np.ndarray, tree_id: int, onward: np.ndarray
+) -> pa.RecordBatch:
+    going = onward != LEAF
+    return _progress(rows[going], tree_id, onward[going], np.hstack([x[going], ballots.T[going]]))
+
+
+def _progress(
+    rows: np.ndarray, tree_id: int, piece_pos: np.ndarray | int, numbers: np.ndarray
+) -> pa.RecordBatch:
+    piece = [np.full(len(rows), value, np.int64) for value in (tree_id, piece_pos)]
+    return pa.record_batch([rows, *piece, from_matrix(numbers)], ["_row", *_PIECE, "numbers"])

@@ -1,4 +1,7 @@
-"""The feature recipes of the studies. Each is fitted on train and then applied to any readings."""
+"""The feature recipes of the studies. Each is fitted on train and then applied to any readings.
+
+The functions that take both splits and the truth count repeated rows once.
+"""
 
 from collections.abc import Sequence
 
@@ -8,7 +11,7 @@ from pyspark.sql import DataFrame
 from fleetlife.operators.frames import of_split
 from fleetlife.operators.labels import label_rul, label_splits
 from fleetlife.operators.regimes import RegimeNormalizer
-from fleetlife.operators.rolling import RollingMean
+from fleetlife.operators.rolling import RollingMean, distinct_readings
 from fleetlife.operators.scaling import PolynomialTerms, Standardizer
 from fleetlife.plans import presets
 from fleetlife.schema import derived_names, reading_keys
@@ -43,9 +46,9 @@ def smoothed_features(readings: DataFrame, truth: DataFrame) -> tuple[DataFrame,
     ``readings`` holds both splits. No reading is dropped; missing inputs give nulls.
     """
     smoother = smoothing()
-    smoothed = smoother.transform(label_splits(readings, truth))
+    smoothed = smoother.transform(_labelled(readings, truth))
     table = materialize(model_input(smoothed, presets.SMOOTHED_FEATURES))
-    scaler = Standardizer(presets.SMOOTHED_FEATURES).fit(of_split(table, "train"))
+    scaler = presets.SMOOTHED_SCALER.fit(of_split(table, "train"))
     return scaler.transform(table), PipelineModel([*smoother.stages, scaler])
 
 
@@ -55,13 +58,21 @@ def multi_regime_features(readings: DataFrame, truth: DataFrame) -> tuple[DataFr
     Test readings in regimes that train lacks are dropped, but only after labelling, since losing a
     unit's last reading would otherwise shorten its life.
     """
-    recipe = regime_smoothing().fit(of_split(readings, "train"))
-    featured = recipe.transform(label_splits(readings, truth))
+    recipe = regime_smoothing().fit(_train(readings))
+    featured = recipe.transform(_labelled(readings, truth))
     return model_input(featured, presets.REGIME_FEATURES), recipe
 
 
 def screened_features(readings: DataFrame, truth: DataFrame) -> tuple[DataFrame, PipelineModel]:
     """The 16 screened sensors, standardised under their own names, and the fitted recipe."""
-    scaler = Standardizer(presets.SCREENED_SENSORS).fit(of_split(readings, "train"))
-    table = model_input(label_splits(readings, truth), presets.SCREENED_SENSORS)
+    scaler = Standardizer(presets.SCREENED_SENSORS).fit(_train(readings))
+    table = model_input(_labelled(readings, truth), presets.SCREENED_SENSORS)
     return scaler.transform(table), PipelineModel([scaler])
+
+
+def _labelled(readings: DataFrame, truth: DataFrame) -> DataFrame:
+    return distinct_readings(label_splits(readings, truth))
+
+
+def _train(readings: DataFrame) -> DataFrame:
+    return distinct_readings(of_split(readings, "train"))

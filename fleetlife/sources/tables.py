@@ -58,17 +58,22 @@ def load_readings(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def load_fleet(spark: SparkSession, data_dir: str, fleet: str) -> tuple[DataFrame, DataFrame]:
-    """The train and test readings of the ``steady`` or ``varied`` fleet, and the test truth."""
-    train = load_readings(spark, data_dir, f"{fleet}_train")
-    test = load_readings(spark, data_dir, f"{fleet}_test")
+    """The train and test rows of a fleet, repeats included, and the truth of its test units."""
+    train = load_table(spark, data_dir, f"{fleet}_train")
+    test = load_table(spark, data_dir, f"{fleet}_test")
     return stack_splits(train, test), load_table(spark, data_dir, "unit_truth")
 
 
+def load_lines(spark: SparkSession, data_dir: str, fleet: str) -> DataFrame:
+    """The lines of the ``steady`` or ``varied`` fleet's delivered trajectory files."""
+    stored = load_table(spark, data_dir, f"{fleet}_lines")
+    return use_all_cores(stored, "delivery_id", "split", "line_nr")
+
+
 def load_deliveries(spark: SparkSession, data_dir: str, fleet: str) -> Deliveries:
     """The delivered files of the ``steady`` or ``varied`` fleet, from the tables that hold them."""
-    stored = load_table(spark, data_dir, f"{fleet}_lines")
-    lines = use_all_cores(stored, "delivery_id", "split", "line_nr")
-    return Deliveries(lines, parse_truth_texts(load_table(spark, data_dir, "rul_texts")))
+    truth = parse_truth_texts(load_table(spark, data_dir, "rul_texts"))
+    return Deliveries(load_lines(spark, data_dir, fleet), truth)
 
 
 def load_newest_forest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir():
     """The sample tables: about a hundred units in each fleet."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
@@ -94,4 +96,6 @@ def as_if_huge(monkeypatch, configure, many_partitions):
     monkeypatch.setattr(ranks, "MAX_WINDOW_ROWS", 100)
     monkeypatch.setattr(correlation, "MAX_LOCAL_READINGS", 100)
     monkeypatch.setattr(trees, "MAX_LOCAL_NODES", 5)
+    monkeypatch.setattr(trees, "PIECE_LEVELS", 2)
     monkeypatch.setattr(votes, "MAX_BROADCAST_NODES", 16)
+    monkeypatch.setattr(votes, "MAX_GROUP_READINGS", 50)

@@ -5,12 +5,13 @@ import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 
+from fleetlife import cli
 from fleetlife.jobs import diagnostics, ingest, studies, training, validation
-from fleetlife.models import ForestModel
 from fleetlife.operators.trees import depth_profile
 from fleetlife.sources.tables import load_deliveries
 from fleetlife.sources.text import parse_trajectories
 from tests import brute_force as brute
+from tests.awkward_fleet import as_lines
 from tests.compare import assert_same_rows, run_sql
 from tests.job_runs import runs
 
@@ -52,6 +53,23 @@ def test_penalised_boosting_predicts_unseen_units(run, awkward_dir):
     )
 
 
+@runs(
+    training.predict_linear,
+    training.fit_forest,
+    training.fit_boosted,
+    training.fit_kernel_svr,
+    training.fit_boosted_penalised,
+)
+def test_the_score_command_repeats_a_jobs_predictions(run, awkward_dir, tmp_path):
+    fleet = "varied" if run.name == "fit_boosted_penalised" else "steady"
+    readings = tmp_path / "readings.txt"
+    readings.write_text("\n".join(as_lines(brute.labelled(awkward_dir, f"{fleet}_test"))))
+    files = f"--model={run.output}/model", f"--readings={readings}", f"--output={tmp_path}/scores"
+    cli.main(["score", *files])
+    columns = ["unit_nr", "cycle", "prediction"]
+    assert_same_rows(pd.read_parquet(tmp_path / "scores")[columns], run.table.select(columns))
+
+
 @runs(training.rank_units_by_rul)
 def test_units_are_ranked_at_their_latest_usable_reading(run, awkward_dir):
     ranked = run.table.to_pandas()
@@ -93,11 +111,20 @@ def test_grid_search_scores_ten_forests_and_saves_the_best(run, awkward_dir):
     assert results.std_rmse.tolist() == pytest.approx(folds.std(axis=1))
     assert results.mean_rmse.max() < error_limit(awkward_dir)
     assert results.candidate[results.is_best].tolist() == [results.mean_rmse.idxmin()]
-    saved = depth_profile(ForestModel.load(str(run.output)).nodes).toPandas()
+    (forest,) = PipelineModel.load(f"{run.output}/model").stages
+    saved = depth_profile(forest.nodes).toPandas()
     assert saved.tree_id.nunique() == 100
     assert saved.depth.max() == results.max_depth[results.is_best].item()
 
 
+@runs(validation.search_timings)
+def test_every_candidate_has_its_own_times(run, awkward_dir):
+    timed = run.table.to_pandas()
+    assert sorted(timed.candidate) == list(range(10)) and timed.fit_seconds.is_unique
+    assert (timed[["fit_seconds", "score_seconds"]] > 0).all(axis=None)
+    assert timed.mean_rmse.max() < error_limit(awkward_dir)
+
+
 @runs(diagnostics.tree_nodes)
 def test_tree_nodes_form_consistent_trees(run, awkward_dir):
     nodes = run.table.to_pandas().set_index(["tree_id", "node_pos"])
@@ -145,6 +172,23 @@ def delivered(data_dir, fleet):
     return readings[readings.split == "train"], readings[readings.split == "test"]
 
 
+@runs(training.score_new_deliveries)
+def test_every_delivered_reading_is_scored_or_says_why_not(run, awkward_dir):
+    key = ["delivery_id", "split", "unit_nr", "cycle"]
+    readings = run_sql(ingest.READ_TRAJECTORIES_SQL, awkward_dir).to_pandas().sort_values(key)
+    train = brute.labelled(awkward_dir, "varied_train")
+    featured = brute.regime_free(readings.assign(unit_nr=readings.groupby(key[:3]).ngroup()), train)
+    linear = brute.Line(brute.regime_free(train, train), brute.REGIME_FREE).predict(featured)
+    outcome = {"status": np.where(np.isnan(linear), "missing_feature", "scored")}
+    outcomes = pd.DataFrame(outcome | {"linear_prediction": linear}, featured.index)
+    expected = readings[key].join(outcomes).fillna({"status": "unseen_regime"})
+    scored = run.table.to_pandas()
+    assert expected.status.nunique() == 3
+    assert_same_rows(scored[expected.columns], expected, 1e-6)
+    assert scored.forest_prediction.between(0, 125).tolist() == (scored.status == "scored").tolist()
+    assert_same_rows(pd.read_parquet(run.output / "predictions"), scored)
+
+
 def assert_reports(report, train, test, features, linear_splits):
     train, test = (rows.dropna(subset=[*features, "label"]) for rows in (train, test))
     line = brute.Line(train, features)

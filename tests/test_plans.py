@@ -1,15 +1,19 @@
 """The plans have the shapes that large, skewed data needs."""
 
 import re
+from dataclasses import replace
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from fleetlife.cli import available_jobs
-from fleetlife.operators.joins import lookup_join
+from fleetlife.operators.joins import LANES, lookup_join, unit_lanes
 from fleetlife.operators.labels import label_rul
 from fleetlife.operators.ranks import row_numbers
 from fleetlife.operators.rolling import rolling_mean
+from fleetlife.plans import presets, studies
+from fleetlife.sources.tables import load_deliveries
 from fleetlife.storage import materialize
 
 N_ROWS = 300_000
@@ -43,10 +47,69 @@ def test_a_filter_on_units_reaches_every_scan(spark, awkward_dir, plan_of):
     assert len(re.findall(r"PushedFilters: .*In\(unit_nr", plan)) == plan.count("ReadSchema") > 0
 
 
-def test_smoothing_reuses_the_shuffle_of_labelling(spark, awkward_dir, plan_of):
-    plan = plan_of(available_jobs()["multi_regime_features"](spark, awkward_dir))
-    above_the_label_join = plan[: plan.index("ShuffledHashJoin")]
-    assert "Window" in above_the_label_join and "Exchange" not in above_the_label_join
+def full_shuffles(plan):
+    """The ids of the executed shuffles that move whole readings straight from a scan."""
+
+    def children(node):
+        if node.nodeName().endswith("QueryStage"):
+            return [node.plan()]
+        if node.nodeName() == "ReusedExchange":
+            return [node.child()]
+        return [node.children().apply(nr) for nr in range(node.children().size())]
+
+    def carries_all_readings(node):
+        if re.search("Aggregate|Window|BroadcastExchange", node.nodeName()):
+            return False
+        is_trajectory = "Scan parquet" in node.nodeName() and "cycle" in node.toString()
+        return is_trajectory or any(map(carries_all_readings, children(node)))
+
+    own = {plan.id()} if plan.nodeName() == "Exchange" and carries_all_readings(plan) else set()
+    return own.union(*map(full_shuffles, children(plan)))
+
+
+@pytest.mark.parametrize("name", ["label_rul", "rolling_mean", "multi_regime_features"])
+def test_copies_labels_and_windows_share_one_shuffle(spark, awkward_dir, configure, name):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    result = available_jobs()[name](spark, awkward_dir)
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().executedPlan()
+    assert len(full_shuffles(plan)) == 1
+    above_the_first_shuffle = plan.toString().partition("Exchange hash")[0]
+    assert above_the_first_shuffle.count("Window") == (1 if name == "label_rul" else 2)
+
+
+def test_the_index_of_a_sparse_unit_is_bounded(one_rig):
+    sparse = one_rig.withColumn("cycle", F.col("cycle") * 2**30)
+    assert unit_lanes(sparse).count() <= LANES < N_ROWS / 10
+
+
+def quick(models):
+    settings = {"svr": {"landmarks": 8, "max_passes": 2}, "linear": {}}
+    few_trees = {"trees": 1, "max_depth": 1}
+    return {name: replace(model, **settings.get(name, few_trees)) for name, model in models.items()}
+
+
+@pytest.mark.parametrize(
+    "study",
+    [
+        partial(studies.smoothed_model_study, estimators=quick(presets.SMOOTHED_MODELS)),
+        partial(studies.multi_regime_study, estimators=quick(presets.REGIME_MODELS)),
+        partial(studies.tuned_forest_study, forest=replace(presets.UNTUNED_FOREST, trees=1)),
+    ],
+    ids=lambda study: study.func.__name__,
+)
+def test_a_study_stores_its_readings_at_most_four_times(spark, awkward_dir, monkeypatch, study):
+    deliveries, stored = load_deliveries(spark, awkward_dir, "steady"), []
+    checkpoint = type(deliveries.lines).checkpoint
+
+    def recorded(df):
+        stored.append(result := checkpoint(df))
+        return result
+
+    monkeypatch.setattr(type(deliveries.lines), "checkpoint", recorded)
+    n_train = study(deliveries.readings(), deliveries.truth).report.toPandas().n_rows.max()
+    with_sensors = [df for df in stored if {"sns_4", "roll_4"} & set(df.columns)]
+    assert 0 < sum(df.count() >= n_train for df in with_sensors) <= 4
 
 
 @pytest.fixture
@@ -60,11 +123,12 @@ def one_rig(spark):
     "operator",
     [
         label_rul,
+        lambda rig: label_rul(rig.withColumn("cycle", F.col("cycle") * 2**30)),
         lambda rig: rolling_mean(rig, ["x"]),
         lambda rig: row_numbers(rig, "place", order=["cycle"], by=["unit_nr"]),
         lambda rig: lookup_join(rig, rig.groupBy("x").count(), ["x"]),
     ],
-    ids=["label_rul", "rolling_mean", "row_numbers", "lookup_join"],
+    ids=["label_rul", "sparse_label_rul", "rolling_mean", "row_numbers", "lookup_join"],
 )
 def test_one_key_is_spread_over_many_tasks(one_rig, as_if_huge, operator):
     sizes = materialize(operator(one_rig)).groupBy(F.spark_partition_id()).count().toPandas()

@@ -71,6 +71,37 @@ def test_huge_trees_get_the_same_paths(spark, mixed_sizes, as_if_huge):
     assert_same_rows(pruning.pruning_path(nodes), brute.pruning_paths(mixed_sizes))
 
 
+def tree_with_prices(prices):
+    """A balanced tree whose lowest splits have ``prices``, below far dearer ones."""
+    n_low, costs = len(prices), {}
+    for position in reversed(range(4 * n_low - 1)):
+        below = costs.get(2 * position + 1, 0) + costs.get(2 * position + 2, 0)
+        gains = [*(100.0 * (n_low - p) for p in range(n_low - 1)), *prices, *[0.0] * 2 * n_low]
+        costs[position] = below + gains[position]
+    nodes = pd.DataFrame({"node_pos": list(costs)})
+    nodes["weight"] = [2.0 ** (1 - (position + 1).bit_length()) for position in costs]
+    nodes["impurity"] = list(costs.values()) / nodes.weight
+    for step, side in enumerate(("left_pos", "right_pos"), 1):
+        nodes[side] = (2 * nodes.node_pos + step).where(nodes.node_pos < 2 * n_low - 1, -1)
+    return nodes
+
+
+@pytest.mark.parametrize("limits", ["many_partitions", "as_if_huge"])
+def test_near_ties_fall_with_the_cheapest_split_only(spark, request, limits):
+    request.getfixturevalue(limits)
+    offsets = [[0.3, 0.7], 0.6 * np.arange(16), [0, 0.9, 1.1, 1.9, 5, 5, 5.9, 6.2]]
+    nodes = pd.concat(
+        tree_with_prices(1 + 1e-9 * np.array(nanos)).assign(forest_id=1, tree_id=nr)
+        for nr, nanos in enumerate(offsets)
+    )
+    paths = pruning.pruning_path(spark.createDataFrame(nodes)).toArrow()
+    n_leaves = paths.to_pandas().sort_values("step_nr").groupby("tree_id").n_leaves.agg(list)
+    assert n_leaves[0] == [4, 2, 1]
+    assert n_leaves[1][:9] == list(range(32, 15, -2))
+    assert n_leaves[2][:5] == [16, 14, 12, 9, 8]
+    assert_same_rows(paths, brute.pruning_paths(nodes))
+
+
 def test_huge_trees_are_pruned_the_same(spark, mixed_sizes, as_if_huge):
     pruned = pruning.prune_trees(spark.createDataFrame(mixed_sizes, NODES_SCHEMA), 0.4, "sensor_nr")
     assert_same_rows(pruned, brute.pruned_trees(mixed_sizes, 0.4))
@@ -100,11 +131,39 @@ def test_forests_vote_at_every_depth(spark, awkward_dir, mixed_sizes, request, l
     assert_same_rows(scored.select(*columns), pd.DataFrame(expected, columns=columns))
 
 
+def explained(tree, sensors):
+    """One tree's baseline, prediction and effects; NaN if it needs a missing value."""
+    node, effects = tree.nodes[0], np.zeros(len(sensors))
+    while node.left_pos != -1:
+        value = sensors[node.sensor_nr - 1]
+        if np.isnan(value):
+            return [np.nan] * (2 + len(sensors))
+        child = tree.nodes[node.left_pos if value <= node.threshold else node.right_pos]
+        effects[node.sensor_nr - 1] += child.mean_label - node.mean_label
+        node = child
+    return [tree.nodes[0].mean_label, node.mean_label, *effects]
+
+
+@pytest.mark.parametrize("limits", ["many_partitions", "as_if_huge"])
+def test_effects_add_up_along_each_path(spark, awkward_dir, request, limits):
+    request.getfixturevalue(limits)
+    test = brute.table(awkward_dir, "steady_test").set_index(["unit_nr", "cycle"])
+    walkers = [brute.Tree(tree) for _, tree in newest_forest(awkward_dir).groupby("tree_id")]
+    columns = ["baseline", "prediction", *(f"effect_{k}" for k in range(1, 22))]
+    means = [
+        pd.DataFrame([explained(tree, x) for tree in walkers], columns=columns).mean()
+        for x in test[list(SENSORS)].to_numpy()
+    ]
+    expected = pd.DataFrame(means, index=test.index).reset_index()
+    assert_same_rows(training.explain_predictions(spark, awkward_dir), expected)
+
+
 def holdout_score(data_dir, nodes, depth=None):
-    test = brute.labelled(data_dir, "steady_test").dropna(subset=[*SENSORS, "label"])
+    test = brute.labelled(data_dir, "steady_test")
     walkers = [brute.Tree(tree) for _, tree in nodes.groupby("tree_id")]
     cast = [[tree.vote(x, depth) for tree in walkers] for x in test[list(SENSORS)].to_numpy()]
-    return {"n_rows": len(test), "rmse": brute.rmse(test.assign(prediction=np.mean(cast, axis=1)))}
+    scored = test.assign(prediction=pd.DataFrame(cast).mean(axis=1))
+    return {"n_rows": (scored.prediction - scored.label).count(), "rmse": brute.rmse(scored)}
 
 
 def newest_forest(data_dir):
@@ -112,12 +171,21 @@ def newest_forest(data_dir):
     return nodes[nodes.forest_id == nodes.forest_id.max()]
 
 
-def test_holdout_by_depth(spark, awkward_dir):
+def test_holdout_by_depth_covers_the_whole_forest_and_every_vote(spark, awkward_dir, tmp_path):
+    depth = 18
+    splits = [(2 * d, 2 * d + 1, 2 * d + 2, 4, 198 + d / 4, 1.0, 0.0, 99.0) for d in range(depth)]
+    leaves = [(p, -1, -1, -1, -1.0, 1.0, 0.0, 3.0 * p) for p in (*range(1, 37, 2), 36)]
+    chain = pd.DataFrame([(1, 1, *node) for node in splits + leaves], columns=NODE_COLUMNS)
+    spark.createDataFrame(chain, NODES_SCHEMA).write.parquet(f"{tmp_path}/forest_nodes.parquet")
+    for name in ("steady_train", "steady_test", "unit_truth"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{awkward_dir}/{name}.parquet")
     expected = pd.DataFrame(
-        {"max_depth": depth, **holdout_score(awkward_dir, newest_forest(awkward_dir), depth)}
-        for depth in (*range(16), None)
+        {"max_depth": limit, **holdout_score(awkward_dir, chain, limit)}
+        for limit in (*range(depth + 1), None)
     )
-    assert_same_rows(training.holdout_by_depth(spark, awkward_dir), expected)
+    n_complete = len(brute.labelled(awkward_dir, "steady_test").dropna(subset=[*SENSORS, "label"]))
+    assert expected.n_rows.min() > n_complete
+    assert_same_rows(training.holdout_by_depth(spark, str(tmp_path)), expected)
 
 
 def test_holdout_by_alpha(spark, awkward_dir):
