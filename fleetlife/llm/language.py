@@ -62,7 +62,8 @@ class LanguageIdentifier(Stage, Estimator):
         gram, moments = np.hsplit(sums, [len(packed)])
         basis = _unpack(packed)
         duals = np.linalg.lstsq(gram + self.ridge * (basis @ basis.T), moments, rcond=1e-10)[0]
-        weights = duals.T.astype(np.float32) @ basis
+        # Weights on a grid add up without rounding, so a text scores the same in every batch.
+        weights = np.round(duals.T @ basis * 2**32) / 2**32
         return LanguageModel(languages, weights.tolist(), self.longest_ngram, self.hash_bits)
 
     def _sample(self, labelled: DataFrame, counts: dict[str, int]) -> DataFrame:
@@ -93,11 +94,11 @@ class LanguageModel(Stage, Model):
             return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
         spectrum = Spectrum(self.longest_ngram, self.hash_bits)
         names = np.array(self.languages, object)
-        weights = np.array(self.weights, np.float32)
+        weights = np.array(self.weights)
 
         def predict(texts: pa.Array) -> pa.Array:
             # The kernel's normalisation scales all outputs of a text alike, so it is not needed.
-            outputs = (spectrum.presence(texts) @ weights.T).astype(np.float64)
+            outputs = spectrum.presence(texts, np.float64) @ weights.T
             positive = np.maximum(outputs, 0)
             scores = positive.max(axis=1) / np.maximum(positive.sum(axis=1), 1e-300)
             known = pc.binary_length(texts).to_numpy() > 0
@@ -115,9 +116,9 @@ class Spectrum:
     longest: int
     hash_bits: int
 
-    def presence(self, texts: pa.Array) -> np.ndarray:
+    def presence(self, texts: pa.Array, dtype: type = np.float32) -> np.ndarray:
         """One row for each text, with 1 for the n-grams that it contains and 0 elsewhere."""
-        present = np.zeros((len(texts), 2**self.hash_bits), np.float32)
+        present = np.zeros((len(texts), 2**self.hash_bits), dtype)
         for row, text in zip(present, as_bytes(pc.utf8_lower(texts)), strict=True):
             padded = np.frombuffer(b" %b " % text, np.uint8)
             for start in range(0, len(padded), CHUNK_BYTES):
