@@ -151,4 +151,5 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text without the runs of sentences that have occurred before."""
     cleaned = remove_repeated_spans(load_documents(spark, data_dir))
-    return cleaned.select("doc_id", "text", "bytes_removed")
+    had_repeats = (F.col("bytes_removed") > 0).alias("had_repeats")
+    return cleaned.select("doc_id", "text", "bytes_removed", had_repeats)

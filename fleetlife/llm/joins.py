@@ -12,6 +12,9 @@ from fleetlife.storage import write_scratch
 # A key is hot if it holds more than one in this many rows, so there are fewer hot keys than this.
 MAX_HOT_KEYS = 100_000
 
+# So few rows cannot unbalance a shuffle, however small the table is.
+MIN_HOT_ROWS = 100
+
 MAX_BROADCAST_IDS = 2_000_000
 
 
@@ -23,7 +26,7 @@ def join_counted(facts: DataFrame, counted: DataFrame, keys: Sequence[str]) -> D
     """
     keys = list(keys)
     total = counted.select(F.sum("occurrences")).scalar()
-    hot = counted.where(F.col("occurrences") > total / MAX_HOT_KEYS)
+    hot = counted.where(F.col("occurrences") > F.greatest(total / MAX_HOT_KEYS, F.lit(MIN_HOT_ROWS)))
     others = facts.join(F.broadcast(hot.select(*keys)), keys, "anti")
     return facts.join(F.broadcast(hot), keys).unionByName(others.join(counted, keys))
 

@@ -99,7 +99,7 @@ def test_later_runs_of_three_sentences_go(spark):
 
 
 def test_spans_of_odd_long_and_much_copied_texts(spark, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 50)
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 20)
     passage, one_sentence = prose("shared", 56), prose("long", 40).replace(".", "")
     carriers = [f"{prose(nr, 21)} {passage} {prose(nr + 50)}" for nr in range(30)]
     others = [f"{nr}. No. Yes. No. {nr}. {one_sentence}. {nr}" for nr in range(2)]
