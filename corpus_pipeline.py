@@ -5,6 +5,8 @@ it finds ``labels`` and ``benchmark``. All but the last return the columns that
 Null and empty texts pass through like any others, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from fleetlife.llm.jobs import RANK_FILE, fit_quality_model
 from fleetlife.llm.line_dedup import remove_boilerplate
 from fleetlife.llm.simhash import drop_near_duplicates
 from fleetlife.llm.tables import load_documents, load_table, vocabulary_file
+from fleetlife.session import build_session
 from fleetlife.storage import output_folder, write_table
 
 
@@ -78,3 +81,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder of documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the result of each stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data, arguments.output)
