@@ -26,7 +26,8 @@ def join_counted(facts: DataFrame, counted: DataFrame, keys: Sequence[str]) -> D
     """
     keys = list(keys)
     total = counted.select(F.sum("occurrences")).scalar()
-    hot = counted.where(F.col("occurrences") > F.greatest(total / MAX_HOT_KEYS, F.lit(MIN_HOT_ROWS)))
+    limit = F.greatest(total / MAX_HOT_KEYS, F.lit(MIN_HOT_ROWS))
+    hot = counted.where(F.col("occurrences") > limit)
     others = facts.join(F.broadcast(hot.select(*keys)), keys, "anti")
     return facts.join(F.broadcast(hot), keys).unionByName(others.join(counted, keys))
 
