@@ -71,28 +71,28 @@ def test_huge_trees_get_the_same_paths(spark, mixed_sizes, as_if_huge):
     assert_same_rows(pruning.pruning_path(nodes), brute.pruning_paths(mixed_sizes))
 
 
-def tree_with_prices(prices):
-    """A balanced tree whose lowest splits have ``prices``, below far dearer ones."""
-    n_low, costs = len(prices), {}
-    for position in reversed(range(4 * n_low - 1)):
-        below = costs.get(2 * position + 1, 0) + costs.get(2 * position + 2, 0)
-        gains = [*(100.0 * (n_low - p) for p in range(n_low - 1)), *prices, *[0.0] * 2 * n_low]
-        costs[position] = below + gains[position]
+def tree_with_gains(gains):
+    """A balanced tree whose splits, level by level, remove the given amounts of error."""
+    costs = {}
+    for position, gain in reversed(list(enumerate([*gains, *[0.0] * (len(gains) + 1)]))):
+        costs[position] = costs.get(2 * position + 1, 0) + costs.get(2 * position + 2, 0) + gain
     nodes = pd.DataFrame({"node_pos": list(costs)})
     nodes["weight"] = [2.0 ** (1 - (position + 1).bit_length()) for position in costs]
     nodes["impurity"] = list(costs.values()) / nodes.weight
     for step, side in enumerate(("left_pos", "right_pos"), 1):
-        nodes[side] = (2 * nodes.node_pos + step).where(nodes.node_pos < 2 * n_low - 1, -1)
+        nodes[side] = (2 * nodes.node_pos + step).where(nodes.node_pos < len(gains), -1)
     return nodes
 
 
 @pytest.mark.parametrize("limits", ["many_partitions", "as_if_huge"])
-def test_near_ties_fall_with_the_cheapest_split_only(spark, request, limits):
+def test_near_ties_fall_with_the_cheapest_split_in_trees_of_any_size(spark, request, limits):
     request.getfixturevalue(limits)
     offsets = [[0.3, 0.7], 0.6 * np.arange(16), [0, 0.9, 1.1, 1.9, 5, 5, 5.9, 6.2]]
+    side_by_side = [[*range(len(nanos), 1, -1), *(1 + 1e-9 * np.array(nanos))] for nanos in offsets]
+    above_each_other = 1 + 1e-9 * np.random.default_rng(6).exponential(3, size=(40, 31))
     nodes = pd.concat(
-        tree_with_prices(1 + 1e-9 * np.array(nanos)).assign(forest_id=1, tree_id=nr)
-        for nr, nanos in enumerate(offsets)
+        tree_with_gains(gains).assign(forest_id=1, tree_id=nr)
+        for nr, gains in enumerate([*side_by_side, *above_each_other])
     )
     paths = pruning.pruning_path(spark.createDataFrame(nodes)).toArrow()
     n_leaves = paths.to_pandas().sort_values("step_nr").groupby("tree_id").n_leaves.agg(list)
