@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from fleetlife.operators.trees import LEAF
 
@@ -70,22 +71,25 @@ class FlatForest:
     @classmethod
     def of(cls, nodes: pa.Table) -> "FlatForest":
         """Index nodes that have ``piece_pos`` and ``is_cut``."""
-        ordered = nodes.sort_by([("tree_id", "ascending"), ("node_pos", "ascending")])
-        node = {name: ordered[name].to_numpy() for name in ordered.column_names}
-        tree_ids, tree_nr = np.unique(node["tree_id"], return_inverse=True)
-        places, place_nr = np.unique(node["node_pos"], return_inverse=True)
-        first_key = tree_nr * len(places)
-        sides = [first_key + places.searchsorted(node[side]) for side in ("left_pos", "right_pos")]
-        children = (first_key + place_nr).searchsorted(np.column_stack(sides)).astype(np.int32)
-        children[(node["left_pos"] == LEAF) | node["is_cut"]] = LEAF
+        trees, places = (pc.unique(nodes[name]) for name in ("tree_id", "node_pos"))
+        first_keys = pc.multiply(pc.index_in(nodes["tree_id"], trees), len(places))
+        own, left, right = (
+            pc.add(first_keys, pc.index_in(nodes[name], places))
+            for name in ("node_pos", "left_pos", "right_pos")
+        )
+        found = pc.index_in(pa.chunked_array(left.chunks + right.chunks, left.type), own)
+        children = found.fill_null(LEAF).to_numpy().reshape(2, -1).T.copy()
+        children[nodes["is_cut"].to_numpy()] = LEAF
+        roots = np.flatnonzero(pc.equal(nodes["node_pos"], nodes["piece_pos"]))
+        tree_ids = nodes["tree_id"].take(roots).to_numpy()
         return cls(
-            tree_ids,
-            np.flatnonzero(node["node_pos"] == node["piece_pos"]),
+            np.sort(tree_ids),
+            roots[np.argsort(tree_ids)],
             children.ravel(),
-            node["feature_nr"].astype(np.int32) - 1,
-            node["threshold"],
-            node["mean_label"],
-            np.where(node["is_cut"], node["node_pos"], LEAF),
+            nodes["feature_nr"].to_numpy().astype(np.int32) - 1,
+            nodes["threshold"].to_numpy(),
+            nodes["mean_label"].to_numpy(),
+            pc.if_else(nodes["is_cut"], nodes["node_pos"], LEAF).to_numpy(),
         )
 
     def poll(self, x: np.ndarray, ballot: Ballot) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
