@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fleetlife.operators import folds, ranks, rolling
-from fleetlife.operators.correlation import spearman, spearman_matrix
+from fleetlife.operators.correlation import spearman, spearman_by_unit, spearman_matrix
 from fleetlife.operators.joins import BLOCK_CYCLES, lookup_join
 from tests import brute_force as brute
 from tests.awkward_fleet import RIG_CYCLES
@@ -76,6 +76,22 @@ def test_each_pair_is_ranked_among_its_own_rows(spark, many_partitions):
     assert_same_rows(found, found.assign(n_pairs=list(map(len, pairs)), rho=rho))
 
 
+@pytest.mark.parametrize("limits", ["many_partitions", "as_if_huge"])
+def test_each_unit_is_ranked_alone_across_batches(spark, histories, configure, request, limits):
+    request.getfixturevalue(limits)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    row = histories.index
+    table = histories.assign(unit_nr=histories.unit_nr.mask(row < 200, 10 + row // 9), flat=1.0)
+    table["split"] = np.where(row % 5, "train", "test")
+    expected = [
+        (*unit, name, own[name].count(), own[[name, "cycle"]].corr("spearman").iloc[0, 1])
+        for unit, own in table.groupby(["split", "unit_nr"])
+        for name in ("x", "flat")
+    ]
+    found = spearman_by_unit(to_spark(spark, table), ["x", "flat"], "cycle")
+    assert_same_rows(found, pd.DataFrame(expected, columns=found.columns))
+
+
 def test_an_empty_table_still_lists_its_features(spark):
     empty = spark.createDataFrame([], "a DOUBLE, b DOUBLE")
     assert rows(spearman(empty, ["a"], "b")) == [("a", 0, None)]
