@@ -11,7 +11,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlife.llm.batches import batched, list_array, pieces, whole_text
+from fleetlife.llm.batches import batched, list_array, pieces, whole_text, with_fields
 
 # The split pattern of the 50k byte-level vocabularies. Each match is encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -22,8 +22,10 @@ SAFE_BOUNDARY = regex.compile(r"(?<=\S)(?=\s)|(?<=[\p{L}\p{N}])(?=\p{P})|(?<=\p{
 # A long white-space match of that pattern. Very long ones overflow tiktoken's regex engine.
 LONG_SPACE = regex.compile(r"(?<!\s)(\s{1024,})(?!\S)")
 
+PIECE_CHARS = 2**16
 
-def encode(docs: DataFrame, rank_file: str, piece_chars: int = 2**16) -> DataFrame:
+
+def encode(docs: DataFrame, rank_file: str, piece_chars: int = PIECE_CHARS) -> DataFrame:
     """Add ``token_ids``: each whole text encoded without special tokens; empty for a null text.
 
     ``rank_file`` is needed only where the job is submitted. Long texts are encoded in pieces of
@@ -44,10 +46,17 @@ def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
     return encoded.withColumn("decoded", decoded(F.col("token_ids")))
 
 
+def round_trip(docs: DataFrame, rank_file: str) -> DataFrame:
+    """``encode`` and then ``decode``, with one Python worker for each task instead of two."""
+    ranks = Path(rank_file).read_bytes()
+    fields = "STRUCT<token_ids ARRAY<INT>, decoded BINARY>"
+    return with_fields(docs, batched(lambda: Codec(ranks).round_trip_batch, fields)(whole_text()))
+
+
 class Codec:
     """The vocabulary of a rank file, whose lines hold a base64 token and its id."""
 
-    def __init__(self, rank_file: bytes, piece_chars: int = 2**16):
+    def __init__(self, rank_file: bytes, piece_chars: int = PIECE_CHARS):
         fields = rank_file.split()
         self._ranks = dict(
             zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2]), strict=True)
@@ -76,6 +85,10 @@ class Codec:
         ]
         return pa.array(decoded, pa.binary())
 
+    def round_trip_batch(self, texts: pa.Array) -> pa.Array:
+        ids = self.encode_batch(texts)
+        return pa.StructArray.from_arrays([ids, self.decode_batch(ids)], ["token_ids", "decoded"])
+
     def _encoding(self, pattern: str) -> tiktoken.Encoding:
         return tiktoken.Encoding(
             "ranks", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={}
@@ -83,7 +96,7 @@ class Codec:
 
     def _encode_pieces(self, text: str) -> Iterator[np.ndarray]:
         for piece in pieces(text, SAFE_BOUNDARY, self._piece_chars):
-            parts = LONG_SPACE.split(piece) if len(piece) > 2**17 else [piece]
+            parts = LONG_SPACE.split(piece) if len(piece) > 2 * PIECE_CHARS else [piece]
             if len(parts) > 1 and self._unsplit is None:
                 self._unsplit = self._encoding(r"[\s\S]+")
             for position, part in enumerate(parts):

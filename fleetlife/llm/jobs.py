@@ -35,7 +35,7 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Encode and decode each document, and give the SHA-256 of its ids and of the decoded bytes."""
     ranks = vocabulary_file(RANK_FILE, tokenizer_dir)
-    both_ways = byte_bpe.decode(byte_bpe.encode(load_documents(spark, data_dir), ranks), ranks)
+    both_ways = byte_bpe.round_trip(load_documents(spark, data_dir), ranks)
     decimal_ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return both_ways.select(
         "doc_id",
