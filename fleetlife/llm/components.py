@@ -41,7 +41,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has the BIGINT columns ``id`` and ``other``, in any direction and with any repeats.
     """
-    return _components(_store(links), round_nr=0)
+    return _components(_store(links), pass_nr=0)
 
 
 def _store(links: DataFrame) -> DataFrame:
@@ -49,23 +49,23 @@ def _store(links: DataFrame) -> DataFrame:
     return write_scratch(links.where(F.col("id") != F.col("other")).select(*ends).distinct())
 
 
-def _components(links: DataFrame, round_nr: int) -> DataFrame:
+def _components(links: DataFrame, pass_nr: int) -> DataFrame:
     """Merge every node into a random neighbour, and solve the smaller graph (Lacki et al., 2018).
 
-    Each round removes a fixed share of the nodes, even from a long chain.
+    Each pass removes a fixed share of the nodes, even from a long chain.
     """
     if links.count() <= MAX_TASK_LINKS:
         return links.coalesce(1).mapInArrow(_resolve, "id BIGINT, component_id BIGINT")
 
     def priority(name: str) -> Column:
-        return F.xxhash64(name, F.lit(round_nr))
+        return F.xxhash64(name, F.lit(pass_nr))
 
     first_end = F.when(priority("id") <= priority("other"), F.col("id")).otherwise(F.col("other"))
     offers = links.select(F.explode(F.array("id", "other")).alias("id"), first_end.alias("label"))
     best_offer = F.min_by("label", priority("label")).alias("label")
     leaders = write_scratch(offers.groupBy("id").agg(best_offer))
     contracted = _store(_relabel(_relabel(links, "id", leaders), "other", leaders))
-    merged = write_scratch(_components(contracted, round_nr + 1))
+    merged = write_scratch(_components(contracted, pass_nr + 1))
     labelled = write_scratch(_relabel(leaders, "label", merged))
     smallest = write_scratch(labelled.groupBy("label").agg(F.min("id").alias("smallest")))
     return _relabel(labelled, "label", smallest).toDF("id", "component_id")

@@ -144,6 +144,8 @@ class Matcher:
             for (text_nr, passage_nr), rows in groupby(candidates, itemgetter(0, 1)):
                 passage, item_id = members[passage_nr]
                 allowed = int(self._edit_rate * len(passage))
+                if len(texts[text_nr]) < len(passage) - allowed:
+                    continue
                 windows = _windows([place for _, _, place in rows], len(passage), allowed)
                 distance = min(infix_distance(passage, texts[text_nr][at]) for at in windows)
                 if distance <= allowed:
