@@ -57,21 +57,30 @@ def join_units(readings: DataFrame, per_unit: DataFrame, how: str = "inner") ->
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    lookup_bytes: int | None = None,
 ) -> DataFrame:
     """Join ``facts`` to a stored table with one row per key; ``how`` is inner, left, semi or anti.
 
-    ``lookup`` is measured, and broadcast if it is small. Otherwise both sides are shuffled, in a
-    way that sends no task more than a small share of the facts.
+    ``lookup`` is measured, unless its ``table_bytes`` are given, and broadcast if it is small.
+    Otherwise both sides are shuffled, in a way that sends no task more than a small share of facts.
     """
     keys = list(keys)
-    row_size = F.lit(_size_in_bytes(F.struct(*lookup.columns), lookup.schema))
-    if lookup.agg(F.zeroifnull(F.sum(row_size))).first()[0] <= MAX_BROADCAST_BYTES:
+    if (table_bytes(lookup) if lookup_bytes is None else lookup_bytes) <= MAX_BROADCAST_BYTES:
         return facts.join(F.broadcast(lookup), keys, how)
     join = _join_salted if facts.isStreaming else _join_hot_keys_apart
     return join(facts, lookup, keys, how)
 
 
+def table_bytes(df: DataFrame) -> int:
+    """The size of the rows of ``df`` in memory, found by reading them."""
+    row_size = F.lit(_size_in_bytes(F.struct(*df.columns), df.schema))
+    return df.agg(F.zeroifnull(F.sum(row_size))).first()[0]
+
+
 def _join_hot_keys_apart(
     facts: DataFrame, lookup: DataFrame, keys: list[str], how: str
 ) -> DataFrame:

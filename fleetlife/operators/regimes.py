@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fleetlife.functions.aggregates import moments
 from fleetlife.functions.numbers import plain_decimal, round_half_even
 from fleetlife.operators.frames import one_row_per_column, stack_splits, summarize_columns
-from fleetlife.operators.joins import lookup_join
+from fleetlife.operators.joins import lookup_join, table_bytes
 from fleetlife.schema import derived_name, unit_keys
 from fleetlife.stages import Stage
 from fleetlife.storage import materialize
@@ -99,7 +99,8 @@ class RegimeNormalizer(Stage, Estimator):
 
     def _fit(self, dataset: DataFrame) -> "RegimeNormalizerModel":
         stats = materialize(regime_stats(dataset, self.sensors, self.decimals))
-        return RegimeNormalizerModel(stats, self.sensors, self.unseen, self.decimals)
+        settings = self.sensors, self.unseen, self.decimals
+        return RegimeNormalizerModel(stats, *settings, stats_bytes=table_bytes(stats))
 
 
 @dataclass(eq=False)
@@ -108,13 +109,15 @@ class RegimeNormalizerModel(Stage, Model):
 
     A z-score is null where the sensor did not vary in training. ``unseen`` decides about readings
     in regimes that training lacks: ``"drop"`` them, raise an ``"error"``, or keep them with
-    ``"null"`` scores and an additional ``regime_seen`` column.
+    ``"null"`` scores and an additional ``regime_seen`` column. ``stats_bytes`` is recorded by the
+    fit, so that applying the model need not measure its statistics.
     """
 
     stats: DataFrame
     sensors: Sequence[str]
     unseen: Unseen
     decimals: Precision
+    stats_bytes: int | None = None
 
     def attach_stats(self, readings: DataFrame) -> DataFrame:
         """Add each sensor's training statistics, as in ``sns_4_mean`` and ``sns_4_std``."""
@@ -124,7 +127,7 @@ class RegimeNormalizerModel(Stage, Model):
         lookup = self.stats.selectExpr("regime AS _regime", "true AS regime_seen", *flattened)
         keyed = readings.withColumn("_regime", _regime(self.decimals))
         how = "inner" if self.unseen == "drop" else "left"
-        joined = lookup_join(keyed, lookup, ["_regime"], how)
+        joined = lookup_join(keyed, lookup, ["_regime"], how, self.stats_bytes)
         seen = F.col("regime_seen").isNotNull()
         if self.unseen == "null":
             return joined.withColumn("regime_seen", seen).drop("_regime")
