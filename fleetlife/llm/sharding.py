@@ -19,7 +19,7 @@ COORDINATE_BITS = 22
 TIE_BITS = 40
 
 # Each pass over the rows narrows the range of keys around a median by this factor.
-MEDIAN_BINS = 4096
+MEDIAN_BINS = 256
 
 # As shares of one shard: how far a cut may miss its median, and the largest group kept together.
 CUT_TOLERANCE = 0.002
