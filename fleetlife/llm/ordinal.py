@@ -21,10 +21,14 @@ class SparseRows:
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         starts = np.cumsum(self.lengths) - self.lengths
-        return np.add.reduceat(weights[self.columns] * self.values, starts)
+        terms = weights[self.columns]
+        terms *= self.values
+        return np.add.reduceat(terms, starts)
 
     def transposed_times(self, factors: np.ndarray) -> np.ndarray:
-        return np.bincount(self.columns, np.repeat(factors, self.lengths) * self.values)
+        terms = np.repeat(factors, self.lengths)
+        terms *= self.values
+        return np.bincount(self.columns, terms)
 
 
 def fit_cumulative_link(
@@ -36,20 +40,24 @@ def fit_cumulative_link(
     fitted as the first one and the logarithms of the gaps, which keeps them in order.
     """
     n_thresholds = int(levels.max())
+    # A row's loss has a slope below 1, so a column whose values add up to l1 or less stays at 0.
+    is_free = np.bincount(rows.columns, np.abs(rows.values)) > l1
+    free, weights = np.flatnonzero(is_free), np.zeros(len(is_free))
 
     def thresholds_of(point: np.ndarray) -> np.ndarray:
         return np.cumsum([point[0], *np.exp(np.minimum(point[1:n_thresholds], 10))])
 
     def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, thresholds = point[n_thresholds:], thresholds_of(point)
+        own, thresholds = point[n_thresholds:], thresholds_of(point)
+        weights[free] = own
         loss, by_score, by_threshold = log_loss(rows.times(weights), thresholds, levels)
         by_gap = np.cumsum(by_threshold[::-1])[::-1] * [1, *np.diff(thresholds)]
-        by_weight = rows.transposed_times(by_score) + l2 * weights
-        return loss + l2 / 2 * weights @ weights, np.concatenate([by_gap, by_weight])
+        by_weight = rows.transposed_times(by_score)[free] + l2 * own
+        return loss + l2 / 2 * own @ own, np.concatenate([by_gap, by_weight])
 
-    penalties = np.repeat([0, l1], [n_thresholds, rows.columns.max() + 1])
-    best = minimise(loss_and_gradient, penalties, max_steps)
-    return best[n_thresholds:], thresholds_of(best)
+    best = minimise(loss_and_gradient, np.repeat([0, l1], [n_thresholds, len(free)]), max_steps)
+    weights[free] = best[n_thresholds:]
+    return weights, thresholds_of(best)
 
 
 def log_loss(
