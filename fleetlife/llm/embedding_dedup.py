@@ -196,8 +196,7 @@ def _not_counted_elsewhere(
 ) -> tuple[np.ndarray, np.ndarray]:
     """A pair belongs to its common core if it has one, or else to the first table that joins it."""
     cores = tile["core"].to_numpy()
-    cells = pc.list_flatten(tile["cells"]).to_numpy().reshape(len(tile), -1)
-    earlier = cells[:, : tile["table"][0].as_py()]
+    earlier = pc.list_flatten(tile["earlier_cells"]).to_numpy().reshape(len(tile), -1)
     in_one_core = (cores[left] == cores[right]) & (cores[left] != NO_CORE)
     own = ~in_one_core & (earlier[left] != earlier[right]).all(axis=1)
     return left[own], right[own]
@@ -241,7 +240,8 @@ def _tiles(coded: DataFrame, block_size: int) -> DataFrame:
         .withColumn("block", block.otherwise(F.pmod(draw, open_blocks)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .select(
-            *("id", "embedding", "code", "factor", "cells", "core", "table", "cell", "block"),
+            *("id", "embedding", "code", "factor", "core", "table", "cell", "block"),
+            F.slice("cells", 1, F.col("table")).alias("earlier_cells"),
             F.col("copies").alias("occurrences"),
             F.least("block", "partner").alias("first_block"),
             F.greatest("block", "partner").alias("second_block"),
