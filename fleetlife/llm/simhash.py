@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fleetlife.llm.batches import as_bytes, batched, pieces, whole_text
 from fleetlife.llm.components import DisjointSets, connected_components
 from fleetlife.llm.joins import drop_documents, join_counted
-from fleetlife.llm.vantage_tree import ShardTree, close_pairs
+from fleetlife.llm.vantage_tree import HALVES, ShardTree, close_pairs
 from fleetlife.storage import write_scratch
 
 HASH_SEED = 42
@@ -92,36 +92,41 @@ def link_fingerprints(distinct: DataFrame, max_distance: int, shard_size: int) -
 
     ``distinct`` is a stored table with an ``id`` for each different ``fingerprint``.
     """
-    tree = _fit_shards(distinct, max_distance, shard_size)
+    trees = _fit_shards(distinct, max_distance, shard_size)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shards, positions = zip(*tree.route(_unsigned(batch["fingerprint"])), strict=True)
-            numbers = np.repeat(shards, list(map(len, positions)))
-            yield batch.take(np.concatenate(positions)).append_column("shard", pa.array(numbers))
+            for half, tree in enumerate(trees):
+                shards, positions = zip(*tree.route(_unsigned(batch["fingerprint"])), strict=True)
+                rows = batch.take(np.concatenate(positions))
+                rows = rows.append_column("half", pa.repeat(half, len(rows)))
+                numbers = np.repeat(shards, list(map(len, positions)))
+                yield rows.append_column("shard", pa.array(numbers))
 
     def search(shard: pa.Table) -> pa.Table:
-        ids, sets = shard["id"].to_numpy(), DisjointSets(len(shard))
-        for left, right in close_pairs(_unsigned(shard["fingerprint"]), max_distance):
+        ids, points = shard["id"].to_numpy(), _unsigned(shard["fingerprint"])
+        sets = DisjointSets(len(shard))
+        for left, right in close_pairs(points, shard["half"][0].as_py(), max_distance):
             sets.merge(left, right)
         others = ids[sets.roots()]
         return pa.table({"id": ids, "other": others}).filter(ids != others)
 
     routed = distinct.select("id", "fingerprint").mapInArrow(
-        route, "id BIGINT, fingerprint BIGINT, shard BIGINT"
+        route, "id BIGINT, fingerprint BIGINT, half BIGINT, shard BIGINT"
     )
     # A shard has few bytes for its work, so the partitions must not be merged by size.
-    tasks = 2 * (len(tree.branches) + 1)
-    by_shard = routed.repartition(tasks, "shard").groupBy("shard")
+    tasks = sum(len(tree.branches) + 1 for tree in trees)
+    by_shard = routed.repartition(tasks, "half", "shard").groupBy("half", "shard")
     return by_shard.applyInArrow(search, "id BIGINT, other BIGINT")
 
 
-def _fit_shards(distinct: DataFrame, max_distance: int, shard_size: int) -> ShardTree:
+def _fit_shards(distinct: DataFrame, max_distance: int, shard_size: int) -> list[ShardTree]:
     count = max(distinct.count(), 1)
     share = min(shard_size / count, MAX_SHARD_SHARE)
     step = math.ceil(count / min(SAMPLE_PER_SHARD / share, MAX_SAMPLE))
     drawn = distinct.select("fingerprint").where(F.pmod(F.xxhash64("fingerprint"), step) == 0)
-    return ShardTree.fit(np.sort(_unsigned(drawn.toArrow()["fingerprint"])), max_distance, share)
+    sample = np.sort(_unsigned(drawn.toArrow()["fingerprint"]))
+    return [ShardTree.fit(sample, half, max_distance, share) for half in range(len(HALVES))]
 
 
 def _shingles(text: bytes, length: int) -> Iterator[Iterator[bytes]]:

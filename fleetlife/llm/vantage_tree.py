@@ -4,10 +4,15 @@ By the triangle inequality, the distances of two close fingerprints from a vanta
 no more than the search radius. A node therefore sends the points up to a boundary inwards and the
 others outwards, and the outer points within one radius of the boundary inwards as well. Every close
 pair then meets on at least one side, and the two sides need never be compared with each other.
+
+The overlap compounds from level to level, and it is far smaller for a small radius. A close pair
+has at most half of its differing bits in one half of the fingerprint, so there is one tree for each
+half, which measures distances there and needs only half the radius.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 
@@ -16,18 +21,22 @@ LEAF_POINTS = 256
 # A split is made only if its two sides have less than this share of the node's pairs together.
 MAX_PAIR_SHARE = 0.95
 
+ALL_BITS = 2**64 - 1
+HALVES = (2**32 - 1, 2**64 - 2**32)
+
 
 @dataclass(frozen=True)
 class Split:
-    """The rule of one node."""
+    """The rule of one node, which measures distances over the bits of ``mask``."""
 
     vantage: int
+    mask: int
     boundary: int
     radius: int
 
     def sides(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of ``points`` go inwards, and which outwards."""
-        distances = np.bitwise_count(points ^ np.uint64(self.vantage))
+        distances = np.bitwise_count((points ^ self.vantage) & self.mask)
         return distances <= self.boundary + self.radius, distances > self.boundary
 
 
@@ -38,12 +47,13 @@ class ShardTree:
     branches: dict[int, tuple[Split, int, int]]
 
     @classmethod
-    def fit(cls, sample: np.ndarray, radius: int, shard_share: float) -> "ShardTree":
+    def fit(cls, sample: np.ndarray, half: int, radius: int, shard_share: float) -> "ShardTree":
         """Split ``sample`` until no shard holds more than ``shard_share`` of it."""
         branches, pending = {}, [(0, sample)]
         while pending:
             node, points = pending.pop()
-            if len(points) > shard_share * len(sample) and (split := best_split(points, radius)):
+            is_large = len(points) > shard_share * len(sample)
+            if is_large and (split := best_split(points, half, radius)):
                 children = 2 * len(branches) + 1, 2 * len(branches) + 2
                 branches[node] = split, *children
                 halves = [points[side] for side in split.sides(points)]
@@ -64,31 +74,36 @@ class ShardTree:
                     pending.append((child, positions[side]))
 
 
-def best_split(points: np.ndarray, radius: int) -> Split | None:
+def best_split(points: np.ndarray, half: int, radius: int) -> Split | None:
     """The split that leaves the fewest pairs, among a few vantage points; None if all are poor.
 
     A member as the vantage point separates clusters. A cloud of near copies lies at nearly one
-    distance from each of its members, and spreads out only when seen from a random point.
+    distance from each of its members, and spreads out only when seen from a random point. Points
+    that hardly differ in this ``half`` are told apart by their whole distance.
     """
     rng = np.random.default_rng(len(points))
     best, fewest = None, MAX_PAIR_SHARE * len(points) ** 2
-    for vantage in (rng.choice(points), *rng.integers(2**64, size=3, dtype=np.uint64)):
-        distances = np.bitwise_count(points ^ vantage)
-        within = np.cumsum(np.bincount(distances, minlength=65 + radius))
-        pairs = within[radius:] ** 2 + (len(points) - within[:65]) ** 2
+    vantages = rng.choice(points), *rng.integers(2**64, size=2, dtype=np.uint64)
+    measures = (HALVES[half], radius // 2), (ALL_BITS, radius)
+    for vantage, (mask, reach) in product(vantages, measures):
+        distances = np.bitwise_count((points ^ vantage) & mask)
+        within = np.cumsum(np.bincount(distances, minlength=65 + reach))
+        pairs = within[reach:] ** 2 + (len(points) - within[:65]) ** 2
         boundary = int(pairs.argmin())
         if pairs[boundary] < fewest:
-            best, fewest = Split(int(vantage), boundary, radius), pairs[boundary]
+            best, fewest = Split(int(vantage), mask, boundary, reach), pairs[boundary]
     return best
 
 
-def close_pairs(points: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The positions of all pairs at most ``radius`` bits apart, in portions and with repeats."""
+def close_pairs(
+    points: np.ndarray, half: int, radius: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of pairs at most ``radius`` bits apart; the two halves together find them all."""
     pending = [np.arange(len(points))]
     while pending:
         positions = pending.pop()
         members = points[positions]
-        if len(members) > LEAF_POINTS and (split := best_split(members, radius)):
+        if len(members) > LEAF_POINTS and (split := best_split(members, half, radius)):
             pending += (positions[side] for side in split.sides(members))
         else:
             for left, right in _compare_leaf(members, radius):

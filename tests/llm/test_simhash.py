@@ -52,8 +52,8 @@ def test_fingerprints_do_not_depend_on_the_pieces(monkeypatch, length):
 
 
 @pytest.mark.parametrize("radius", [1, 3, 5])
-def test_the_tree_finds_exactly_the_close_pairs(points, radius):
-    portions = vantage_tree.close_pairs(points, radius)
+def test_the_trees_find_exactly_the_close_pairs(points, radius):
+    portions = (p for half in (0, 1) for p in vantage_tree.close_pairs(points, half, radius))
     found = {tuple(pair) for portion in portions for pair in np.transpose(portion).tolist()}
     assert found == all_close_pairs(points, radius)
 
@@ -72,10 +72,17 @@ def test_a_cloud_of_near_copies_is_divided_among_shards():
     rng = np.random.default_rng(6)
     scattered = rng.integers(2**64, size=6000, dtype=np.uint64)
     points = np.unique(np.concatenate([scattered, flip(scattered[:1].repeat(3000), 6, rng)]))
-    tree = vantage_tree.ShardTree.fit(points[::3], radius=3, shard_share=0.1)
+    tree = vantage_tree.ShardTree.fit(points[::3], half=0, radius=3, shard_share=0.1)
     assert max(len(members) for _, members in tree.route(points)) < 0.15 * len(points)
 
 
+def test_the_overlap_of_many_shards_stays_small():
+    sample, others = np.random.default_rng(7).integers(2**64, size=(2, 64_000), dtype=np.uint64)
+    tree = vantage_tree.ShardTree.fit(sample, half=1, radius=3, shard_share=1 / 1000)
+    sizes = [len(members) for _, members in tree.route(others)]
+    assert sum(sizes) < 6 * len(others) and max(sizes) < 2 / 1000 * len(others)
+
+
 def expected_groups(texts):
     fingerprints = [plain_fingerprint(text) for text in texts]
     return fingerprints, components(range(len(texts)), all_close_pairs(fingerprints))
