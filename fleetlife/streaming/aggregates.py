@@ -6,10 +6,11 @@ Two of them must count each message once however late its copy comes, so they re
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife.operators.frames import last_observation
@@ -18,9 +19,10 @@ from fleetlife.operators.regimes import (
     RegimeNormalizerModel,
     list_regime_stats,
     regime_stats,
+    with_regime,
 )
 from fleetlife.plans.stores import MESSAGE_ORDER, names_a_reading
-from fleetlife.schema import derived_names
+from fleetlife.schema import derived_name
 from fleetlife.sources.keyed_table import KeyedTable
 from fleetlife.streaming.runner import LiveJob
 
@@ -38,20 +40,44 @@ def running_regime_stats(messages: DataFrame, folder: str, sensors: Sequence[str
 
 
 def daily_drift(messages: DataFrame, folder: str, normalizer: RegimeNormalizerModel) -> LiveJob:
-    """Keep, per day of recording, the messages in unseen regimes and each sensor's mean z-score."""
-    needed = ["recorded_at", *normalizer.decimals, *normalizer.sensors]
+    """Keep, per day of recording, the messages in unseen regimes and each sensor's mean z-score.
+
+    Within a regime, the mean of the z-scores is the z-score of the mean. So the stream only keeps
+    raw means per day and regime, and no message is joined to the training statistics.
+    """
+    sensors = normalizer.sensors
+    needed = ["recorded_at", *normalizer.decimals, *sensors]
     dated = _each_once(messages.dropna(subset=["recorded_at"]), needed)
-    daily = (
-        replace(normalizer, unseen="null")
-        .transform(dated)
-        .groupBy(F.to_date("recorded_at").alias("recorded_on"))
+    day_and_regime = F.struct(F.to_date("recorded_at").alias("recorded_on"), "regime")
+    means = (
+        with_regime(dated, normalizer.decimals)
+        .groupBy(day_and_regime.alias("key"))
         .agg(
             F.count("*").alias("n_messages"),
-            F.count_if(~F.col("regime_seen")).alias("unseen_messages"),
-            *(F.avg(z).alias(f"mean_{z}") for z in derived_names("z", normalizer.sensors)),
+            *(F.count(sensor).alias(f"n_{sensor}") for sensor in sensors),
+            *(F.avg(sensor).alias(sensor) for sensor in sensors),
+        )
+    )
+    return _keep_current(means, folder, "key", partial(_drift_by_day, normalizer=normalizer))
+
+
+def _drift_by_day(means: DataFrame, normalizer: RegimeNormalizerModel) -> DataFrame:
+    def mean_score(sensor: str) -> Column:
+        z = derived_name("z", sensor)
+        weight = F.when(F.col(z).isNotNull(), F.col(f"n_{sensor}"))
+        return (F.sum(weight * F.col(z)) / F.sum(weight)).alias(f"mean_{z}")
+
+    unseen = F.when(F.col("regime_seen"), 0).otherwise(F.col("n_messages"))
+    return (
+        replace(normalizer, unseen="null")
+        .transform(means.select("*", "key.recorded_on", "key.regime.*"))
+        .groupBy("recorded_on")
+        .agg(
+            F.sum("n_messages").alias("n_messages"),
+            F.sum(unseen).alias("unseen_messages"),
+            *map(mean_score, normalizer.sensors),
         )
     )
-    return _keep_current(daily, folder, key="recorded_on")
 
 
 def _each_once(messages: DataFrame, columns: Sequence[str]) -> DataFrame:

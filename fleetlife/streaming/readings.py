@@ -47,12 +47,11 @@ def regime_zscores(messages: DataFrame, folder: str, normalizer: RegimeNormalize
     z_scores = derived_names("z", normalizer.sensors)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        seen = F.col("regime_seen")
-        normalised.upsert(batch.where(seen).select("message_id", *READING_KEY, *z_scores))
-        quarantine.upsert(batch.where(~seen).select(*messages.columns))
+        scored, seen = replace(normalizer, unseen="null").transform(batch), F.col("regime_seen")
+        normalised.upsert(scored.where(seen).select("message_id", *READING_KEY, *z_scores))
+        quarantine.upsert(scored.where(~seen).select(*messages.columns))
 
-    updates = replace(normalizer, unseen="null").transform(messages)
-    return LiveJob(updates, folder, apply_batch, normalised.read, [normalised, quarantine])
+    return LiveJob(messages, folder, apply_batch, normalised.read, [normalised, quarantine])
 
 
 def rul_estimates(
@@ -71,18 +70,18 @@ def rul_estimates(
     history = FeedHistory(spark, folder, context=2 * smoother.window)
     scorer = PipelineModel([replace(smoother, among="regime_seen"), model])
     estimates = KeyedTable(spark, f"{folder}/estimates", ["unit_nr"], ["revision"])
+    kept = [*READING_KEY, *MESSAGE_ORDER, "regime_seen", *derived_names("z", normalizer.sensors)]
 
     def apply_batch(batch: DataFrame, batch_nr: int) -> None:
-        recent = materialize(history.add(batch, batch_nr))
+        normalised = replace(normalizer, unseen="null").transform(batch).select(*kept)
+        recent = materialize(history.add(normalised, batch_nr))
         latest = _changed_estimates(recent, history, scorer, smoother.window)
         estimates.upsert_unique(latest.withColumn("revision", F.lit(batch_nr).cast("bigint")))
 
     def current() -> DataFrame:
         return estimates.read().dropna(subset=["prediction"]).drop("revision")
 
-    normalised = replace(normalizer, unseen="null").transform(messages.where(names_a_reading()))
-    z_scores = derived_names("z", normalizer.sensors)
-    updates = normalised.select(*READING_KEY, *MESSAGE_ORDER, "regime_seen", *z_scores)
+    updates = messages.where(names_a_reading())
     return LiveJob(updates, folder, apply_batch, current, [history.readings, estimates])
 
 

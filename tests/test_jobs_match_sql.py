@@ -31,6 +31,7 @@ def test_job_matches_its_statement(run):
         "spearman_by_unit",
         "spearman_matrix",
         "stream_daily_drift",
+        "stream_regime_zscore",
     ],
 )
 def test_routes_for_huge_data_give_the_same_result(spark, awkward_dir, as_if_huge, name):
