@@ -64,9 +64,13 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
-    """Learn three grades from ``labels``: 0 for junk, 1 for toxic prose and 2 for clean prose."""
+    """Learn three grades from ``labels``: 0 for toxic text, 1 for harmless junk, 2 for clean prose.
+
+    Every abusive word lowers the score further, so toxic text needs the grade that has no floor.
+    Labels whose nulls leave the grade open are not used.
+    """
     quality, toxic = F.col("quality"), F.col("toxic")
-    grade = F.when(quality == 0, 0).when(quality == 1, 2 - toxic)
+    grade = F.when(toxic == 1, 0).when(toxic == 0, 1 + quality)
     ratings = load_table(spark, data_dir, "labels").select("doc_id", grade.alias("grade"))
     return QualityGrader(ratings).fit(load_documents(spark, data_dir))
 

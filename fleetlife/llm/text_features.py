@@ -1,7 +1,6 @@
 """Hashed features of texts for linear models (Weinberger et al., 2009)."""
 
 import string
-from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +13,10 @@ from fleetlife.llm.batches import as_bytes, pieces
 
 WHITE_SPACE = regex.compile(rb"\s")
 PIECE_BYTES = 2**18
-STEM_BYTES = 6
+SCRAMBLE = 0x9E3779B97F4A7C15
+
+# Where a root ends differs from word to word, so every beginning of these lengths counts as a stem.
+STEM_BYTES = (4, 6)
 
 # A text's shape keeps its punctuation and spacing and reduces everything else to a, A or 0.
 SHAPES = bytes.maketrans(
@@ -31,7 +33,8 @@ PROFILE_WEIGHT = 10.0
 class TextFeatures:
     """Three kinds of feature in ``2**hash_bits`` columns, where colliding ones add up.
 
-    * Each lower-cased word that is present has the value 1, and so has each stem of a longer word.
+    * Each lower-cased word that is present has the value 1, and so has each of its stems. A rare
+      inflection thus shares weights with the other forms of its word.
     * Each pair of neighbouring shape characters has the root of its share of all such pairs.
     * Repetition is the share of words equal to the word before, and of word triples seen before.
     """
@@ -48,7 +51,7 @@ class TextFeatures:
         present = _distinct(np.concatenate([words, stems]))
         pairs, shares = _shape_pairs(text)
         profile = np.concatenate([pairs, [2**14, 2**14 + 1]]).astype(np.uint64)
-        columns = np.concatenate([present, profile * 0x9E3779B97F4A7C15]) >> (64 - self.hash_bits)
+        columns = np.concatenate([present, profile * SCRAMBLE]) >> (64 - self.hash_bits)
         values = np.concatenate([np.ones(len(present)), np.sqrt(shares), _repetition(words)])
         values[len(present) :] *= PROFILE_WEIGHT
         return columns.view(np.int64), values
@@ -59,13 +62,16 @@ def _word_hashes(lowered: bytes) -> tuple[np.ndarray, np.ndarray]:
     in_order, stems = [], []
     for part in pieces(lowered.translate(PUNCTUATION_TO_SPACE), WHITE_SPACE, PIECE_BYTES):
         words = part.split()
-        in_order.append(_hashes(words))
-        stems.append(_hashes({w[:STEM_BYTES] + b"-" for w in words if len(w) > STEM_BYTES}))
+        in_order.append(np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64))
+        stems.append(_stem_hashes(words))
     return np.concatenate(in_order), np.concatenate(stems)
 
 
-def _hashes(tokens: Iterable[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh64_intdigest, tokens), np.uint64)
+def _stem_hashes(words: list[bytes]) -> np.ndarray:
+    """Read as a little-endian number, a word's first eight bytes hold its stems in the low bits."""
+    heads = _distinct(np.array(words, "S8").view("<u8"))
+    stems = [heads[heads >= 256 ** (length - 1)] & (256**length - 1) for length in STEM_BYTES]
+    return _distinct(np.concatenate(stems)) * SCRAMBLE
 
 
 def _shape_pairs(text: bytes) -> tuple[np.ndarray, np.ndarray]:
