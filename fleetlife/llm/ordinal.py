@@ -7,29 +7,45 @@ probability ``sigmoid(s - thresholds[k - 1])``.
 from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 
+# The fit goes in rounds of this many steps, each of which admits at most this many more columns.
+STEPS_PER_ROUND = 30
+COLUMNS_PER_ROUND = 300
+
 
 @dataclass(frozen=True)
 class SparseRows:
-    """The ``columns`` and ``values`` of consecutive rows, which have ``lengths`` of at least 1."""
+    """The ``columns`` and ``values`` of consecutive rows, which have ``lengths`` entries each."""
 
     lengths: np.ndarray
     columns: np.ndarray
     values: np.ndarray
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        starts = np.cumsum(self.lengths) - self.lengths
         terms = weights[self.columns]
         terms *= self.values
-        return np.add.reduceat(terms, starts)
+        return self._row_sums(terms, np.float64)
 
     def transposed_times(self, factors: np.ndarray) -> np.ndarray:
         terms = np.repeat(factors, self.lengths)
         terms *= self.values
         return np.bincount(self.columns, terms)
 
+    def only(self, is_chosen: np.ndarray) -> "SparseRows":
+        """The same rows with just the chosen columns, numbered anew from 0."""
+        kept = is_chosen[self.columns]
+        columns = np.cumsum(is_chosen)[self.columns[kept]] - 1
+        return SparseRows(self._row_sums(kept, np.intp), columns, self.values[kept].astype(float))
+
+    def _row_sums(self, terms: np.ndarray, dtype: type[np.generic]) -> np.ndarray:
+        starts, filled = np.cumsum(self.lengths) - self.lengths, self.lengths > 0
+        sums = np.zeros(len(starts), dtype)
+        sums[filled] = np.add.reduceat(terms, starts[filled], dtype=dtype)
+        return sums
+
 
 def fit_cumulative_link(
     rows: SparseRows, levels: np.ndarray, l1: float, l2: float, max_steps: int
@@ -38,26 +54,41 @@ def fit_cumulative_link(
 
     ``levels`` holds every number from 0 to its maximum, which is at least 1. The thresholds are
     fitted as the first one and the logarithms of the gaps, which keeps them in order.
-    """
-    n_thresholds = int(levels.max())
-    # A row's loss has a slope below 1, so a column whose values add up to l1 or less stays at 0.
-    is_free = np.bincount(rows.columns, np.abs(rows.values)) > l1
-    free, weights = np.flatnonzero(is_free), np.zeros(len(is_free))
 
-    def thresholds_of(point: np.ndarray) -> np.ndarray:
-        return np.cumsum([point[0], *np.exp(np.minimum(point[1:n_thresholds], 10))])
-
-    def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
-        own, thresholds = point[n_thresholds:], thresholds_of(point)
-        weights[free] = own
-        loss, by_score, by_threshold = log_loss(rows.times(weights), thresholds, levels)
-        by_gap = np.cumsum(by_threshold[::-1])[::-1] * [1, *np.diff(thresholds)]
-        by_weight = rows.transposed_times(by_score)[free] + l2 * own
-        return loss + l2 / 2 * own @ own, np.concatenate([by_gap, by_weight])
-
-    best = minimise(loss_and_gradient, np.repeat([0, l1], [n_thresholds, len(free)]), max_steps)
-    weights[free] = best[n_thresholds:]
-    return weights, thresholds_of(best)
+    Most weights end at 0. So each round reads all columns once, and takes its steps only on those
+    that have a weight already or whose slope overcomes the penalty by most.
+    """
+    gaps, weights = np.zeros(levels.max()), np.zeros(rows.columns.max() + 1)
+    for taken in range(0, max_steps, STEPS_PER_ROUND):
+        _, by_score, _ = log_loss(rows.times(weights), _thresholds(gaps), levels)
+        is_chosen = weights != 0
+        pull = np.abs(rows.transposed_times(by_score))
+        waiting = np.flatnonzero((pull > l1) & ~is_chosen)
+        is_chosen[waiting[np.argsort(-pull[waiting], kind="stable")[:COLUMNS_PER_ROUND]]] = True
+        best = minimise(
+            partial(_smooth_loss, rows=rows.only(is_chosen), levels=levels, l2=l2),
+            np.concatenate([gaps, weights[is_chosen]]),
+            np.repeat([0, l1], [len(gaps), is_chosen.sum()]),
+            min(STEPS_PER_ROUND, max_steps - taken),
+        )
+        gaps, weights[is_chosen] = np.split(best, [len(gaps)])
+    return weights, _thresholds(gaps)
+
+
+def _thresholds(gaps: np.ndarray) -> np.ndarray:
+    return np.cumsum([gaps[0], *np.exp(np.minimum(gaps[1:], 10))])
+
+
+def _smooth_loss(
+    point: np.ndarray, rows: SparseRows, levels: np.ndarray, l2: float
+) -> tuple[float, np.ndarray]:
+    """The loss with its L2 penalty, and the gradient, at a ``point`` of gaps and then weights."""
+    gaps, weights = np.split(point, [levels.max()])
+    thresholds = _thresholds(gaps)
+    loss, by_score, by_threshold = log_loss(rows.times(weights), thresholds, levels)
+    by_gap = np.cumsum(by_threshold[::-1])[::-1] * [1, *np.diff(thresholds)]
+    by_weight = rows.transposed_times(by_score) + l2 * weights
+    return loss + l2 / 2 * weights @ weights, np.concatenate([by_gap, by_weight])
 
 
 def log_loss(
@@ -74,11 +105,14 @@ def log_loss(
 
 
 def minimise(
-    smooth: Callable[[np.ndarray], tuple[float, np.ndarray]], l1: np.ndarray, max_steps: int
+    smooth: Callable[[np.ndarray], tuple[float, np.ndarray]],
+    point: np.ndarray,
+    l1: np.ndarray,
+    max_steps: int,
 ) -> np.ndarray:
     """Minimise ``smooth(x) + l1 . abs(x)`` by orthant-wise L-BFGS (Andrew and Gao, 2007)."""
-    point = np.zeros(len(l1))
     value, gradient = smooth(point)
+    value += l1 @ np.abs(point)
     history = deque(maxlen=10)
     for _ in range(max_steps):
         shrunk = np.sign(gradient) * np.maximum(np.abs(gradient) - l1, 0)

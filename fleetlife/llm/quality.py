@@ -39,7 +39,7 @@ class QualityGrader(Stage, Estimator):
     hash_bits: int = 22
     l1: float = 1.0
     l2: float = 0.01
-    max_steps: int = 150
+    max_steps: int = 300
 
     def _fit(self, docs: DataFrame) -> "QualityModel":
         features = TextFeatures(self.hash_bits)
