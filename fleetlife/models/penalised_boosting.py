@@ -1,7 +1,8 @@
 """Boosted trees with L1 and L2 penalties on the leaf values, which MLlib does not offer.
 
 The objective is that of Chen and Guestrin (2016). Each pass over the data sums the residuals per
-node, feature and bin, and one level of splits is chosen from those sums.
+node, feature and bin, and one level of splits is chosen from those sums. Only the smaller child of
+each split is summed; its sibling's sums are what is left of the parent's.
 
 A tree is stored level by level as the ``(feature, threshold)`` of each node, whose children are
 nodes ``2 n`` and ``2 n + 1`` of the next level. A node that is not worth splitting sends all its
@@ -80,9 +81,14 @@ class PenalisedBoosting(Regressor):
         return grown
 
     def _grow_tree(self, state: RDD[State]) -> tuple[list[Level], np.ndarray]:
-        levels = []
-        for _ in range(self.max_depth):
-            sums = reduce_blocks(state, partial(_histograms, levels=levels, n_bins=self.max_bins))
+        histograms = partial(_histograms, n_bins=self.max_bins)
+        sums = reduce_blocks(state, histograms)
+        level, child_sums = self._best_splits(sums)
+        levels = [level]
+        while len(levels) < self.max_depth:
+            sides = child_sums[1, :, 1::2] < child_sums[1, :, ::2]
+            smaller = reduce_blocks(state, partial(histograms, levels=levels, sides=sides))
+            sums = _with_siblings(smaller, sums, sides)
             level, child_sums = self._best_splits(sums)
             levels = [*levels, level]
         return levels, self.learning_rate * self._leaf_values(child_sums)
@@ -153,14 +159,24 @@ def _begin(block: Block, edges: list[np.ndarray], start: np.ndarray, held_out: H
     return np.array(bins, np.uint8), trains_on(folds, held_out), y - start[:, None]
 
 
-def _histograms(state: State, levels: Sequence[Level], n_bins: int) -> np.ndarray:
-    """Residual sums, then row counts, by model, node of the next level, feature and bin."""
+def _histograms(
+    state: State, n_bins: int, levels: Sequence[Level] = (), sides: np.ndarray | None = None
+) -> np.ndarray:
+    """Residual sums, then row counts, by model, node, feature and bin.
+
+    They cover the root, or else one child of each node of the last level: the right one where
+    ``sides`` (model by node) is true.
+    """
     bins, trains, residuals = state
-    shape = (2 ** len(levels), bins.shape[-1], n_bins)
+    shape = (2 ** max(len(levels) - 1, 0), bins.shape[-1], n_bins)
     sums = np.empty((2, len(trains), *shape))
-    for model, rows in enumerate(trains):
-        own_bins, residual = bins[model, rows], residuals[model, rows]
-        first_cell = _descend(own_bins, _of_model(levels, model)) * n_bins
+    for model, is_counted in enumerate(trains):
+        node = _descend(bins[model], _of_model(levels, model))
+        if levels:
+            is_counted = is_counted & (sides[model].take(node >> 1) == (node & 1))
+        rows = np.flatnonzero(is_counted)
+        own_bins, residual = bins[model].take(rows, axis=0), residuals[model].take(rows)
+        first_cell = (node.take(rows) >> 1) * n_bins
         for feature, column in enumerate(own_bins.T):
             cell = first_cell + column
             for kind, weights in enumerate((residual, None)):
@@ -169,6 +185,16 @@ def _histograms(state: State, levels: Sequence[Level], n_bins: int) -> np.ndarra
     return sums
 
 
+def _with_siblings(children: np.ndarray, parents: np.ndarray, sides: np.ndarray) -> np.ndarray:
+    """The histograms of a whole level, from those of one child of each parent."""
+    siblings = parents - children
+    # Rounding must not leave a sum in an empty bin, where it would decide between equal splits.
+    siblings[0] *= siblings[1] > 0
+    is_right = sides[:, :, None, None]
+    in_order = np.where(is_right, siblings, children), np.where(is_right, children, siblings)
+    return np.stack(in_order, axis=3).reshape(*parents.shape[:2], -1, *parents.shape[3:])
+
+
 def _subtract_tree(state: State, levels: Sequence[Level], leaves: np.ndarray) -> State:
     bins, trains, residuals = state
     reached = np.array([_descend(own, _of_model(levels, model)) for model, own in enumerate(bins)])
