@@ -21,7 +21,8 @@ HASH_SEED = 42
 WHITE_SPACE = regex.compile(rb"[\x20\x09-\x0D]")
 PIECE_BYTES = 2**18
 
-# No shard is planned to hold more than this share of the fingerprints, however few they are.
+# No shard is planned to hold more than this many fingerprints, or than this share of them all.
+SHARD_SIZE = 1_000_000
 MAX_SHARD_SHARE = 1 / 6
 
 # The shards' borders are fitted on a sample. It decides their balance, never the result.
@@ -30,7 +31,7 @@ MAX_SAMPLE = 2**20
 
 
 def simhash_groups(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, shard_size: int = 1_000_000
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, shard_size: int = SHARD_SIZE
 ) -> DataFrame:
     """One row per ``doc_id``, with its ``fingerprint`` (64 bits in a BIGINT) and ``component_id``.
 
@@ -41,6 +42,31 @@ def simhash_groups(
     Equal fingerprints are merged first. The distinct ones go to overlapping shards of about
     ``shard_size``, and each shard reports one link per member rather than all its pairs.
     """
+    return _counted_groups(docs, shingle_words, max_distance, shard_size).drop("n_rows")
+
+
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
+) -> DataFrame:
+    """Keep, of each component of ``simhash_groups``, one row: that with the smallest ``doc_id``.
+
+    Of several rows with that id, one with the smallest text stays. Rows without an id all stay.
+    """
+    groups = _counted_groups(docs, shingle_words, max_distance, SHARD_SIZE)
+    is_first, is_repeated = F.col("doc_id") == F.col("component_id"), F.col("n_rows") > 1
+    contested = write_scratch(groups.where(~is_first | is_repeated).drop("fingerprint"))
+    kept, repeated = drop_documents(docs, contested), contested.where(is_first)
+    if repeated.isEmpty():
+        return kept
+    one_row = F.min_by(F.struct("*"), whole_text()).alias("row")
+    copies = docs.join(repeated, docs["doc_id"] == repeated["doc_id"], "semi")
+    return kept.union(copies.groupBy("doc_id").agg(one_row).select("row.*"))
+
+
+def _counted_groups(
+    docs: DataFrame, shingle_words: int, max_distance: int, shard_size: int
+) -> DataFrame:
+    """``simhash_groups``, and the ``n_rows`` that each id has."""
 
     def fingerprints(texts: pa.Array) -> pa.Array:
         values = [fingerprint(text, shingle_words) for text in as_bytes(texts)]
@@ -51,7 +77,7 @@ def simhash_groups(
         docs.where(F.col("doc_id").isNotNull())
         .select(F.col("doc_id").cast("bigint"), hashed)
         .groupBy("doc_id")
-        .agg(F.min("fingerprint").alias("fingerprint"))
+        .agg(F.min("fingerprint").alias("fingerprint"), F.count("*").alias("n_rows"))
     )
     distinct = write_scratch(
         members.groupBy("fingerprint").agg(
@@ -65,18 +91,10 @@ def simhash_groups(
         )
     )
     return join_counted(members, named, ["fingerprint"]).select(
-        "doc_id", "fingerprint", "component_id"
+        "doc_id", "fingerprint", "component_id", "n_rows"
     )
 
 
-def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
-) -> DataFrame:
-    """Keep, of each component of ``simhash_groups``, the document with the smallest ``doc_id``."""
-    groups = simhash_groups(docs, shingle_words, max_distance)
-    return drop_documents(docs, groups.where(F.col("doc_id") != F.col("component_id")))
-
-
 def fingerprint(text: bytes, shingle_words: int) -> int:
     """The bits that are set in the XXH64 hashes of over half the shingles, repeats included."""
     ones, total = np.zeros(64, np.int64), 0

@@ -109,3 +109,11 @@ def test_groups_of_the_sample(spark, sample_dir, sample_documents):
     expected = list(zip(ids, map("{:016x}".format, fingerprints), ids[groups], strict=True))
     found = jobs.simhash_near_dedup(spark, sample_dir)
     assert rows(found, "doc_id", "fingerprint", "component_id") == expected
+
+
+def test_one_row_of_a_repeated_id_stays(spark):
+    texts = ["stored twice", "stored twice", "Stored twice", "b", "a", None, None, "once", "once"]
+    docs = documents(spark, texts, doc_id=[1, 1, 2, 3, 3, 4, 4, 5, None], row=texts, n_rows=texts)
+    kept = simhash.drop_near_duplicates(docs.select("row", "text", "doc_id", "n_rows"))
+    assert kept.columns == ["row", "text", "doc_id", "n_rows"]
+    assert column(kept, "n_rows") == ["stored twice", "a", None, "once", "once"]
