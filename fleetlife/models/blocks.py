@@ -5,6 +5,7 @@ tree. The rows are kept as an RDD of NumPy blocks because an iterative fit reads
 times, and a cached DataFrame would be converted to Arrow anew on every pass.
 """
 
+import gc
 import math
 from collections.abc import Callable, Iterator, Sequence
 from operator import add
@@ -21,6 +22,9 @@ from fleetlife.models.base import NOTHING_TO_LEARN, HeldOut
 # No step of a reduction receives the sums of more than about this many tasks.
 FAN_IN = 32
 
+# Importing NumPy, pandas and Arrow leaves several times this many objects in a worker.
+MAX_LASTING_OBJECTS = 20_000
+
 Block = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
@@ -55,12 +59,16 @@ def reduce_blocks[Item, Sums](
     """Summarise every block and merge the summaries, in as many steps as the cluster needs."""
     depth = math.ceil(math.log(max(2, blocks.getNumPartitions()), FAN_IN))
 
+    def summaries(partition: Iterator[Item]) -> Iterator[Sums]:
+        _freeze_imports()
+        return map(summarize, partition)
+
     def combine(a: Sums | None, b: Sums | None) -> Sums | None:
         if a is None or b is None:
             return b if a is None else a
         return merge(a, b)
 
-    sums = blocks.map(summarize).treeAggregate(None, combine, combine, depth)
+    sums = blocks.mapPartitions(summaries).treeAggregate(None, combine, combine, depth)
     if sums is None:
         raise ValueError(NOTHING_TO_LEARN)
     return sums
@@ -69,3 +77,13 @@ def reduce_blocks[Item, Sums](
 def trains_on(folds: np.ndarray, held_out: HeldOut) -> np.ndarray:
     """A model-by-row mask of the rows that each model may learn from."""
     return np.array([np.full(len(folds), True) if f is None else folds != f for f in held_out])
+
+
+def _freeze_imports() -> None:
+    """Keep a worker's imported modules out of the full garbage collection after each of its tasks.
+
+    Going through them takes some 50 ms, more than a short pass itself. Frozen objects are no
+    longer counted, so this acts once in a worker and later garbage is collected as usual.
+    """
+    if len(gc.get_objects(generation=2)) > MAX_LASTING_OBJECTS:
+        gc.freeze()

@@ -30,8 +30,3 @@ def use_all_cores(scan: DataFrame, *unique_key: str) -> DataFrame:
     if 2 * scan.rdd.getNumPartitions() > cores:
         return scan
     return scan.repartition(cores, *unique_key)
-
-
-def heap_bytes(spark: SparkSession) -> int:
-    """The heap size of the session's JVM, in which MLlib holds the models that it is fitting."""
-    return spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
