@@ -32,14 +32,22 @@ def join_counted(facts: DataFrame, counted: DataFrame, keys: Sequence[str]) -> D
     return facts.join(F.broadcast(hot), keys).unionByName(others.join(counted, keys))
 
 
+def text_hash() -> Column:
+    """Tells apart the different texts stored under one ``doc_id``, so each gets its own edit."""
+    return F.xxhash64("text").alias("text_hash")
+
+
 def attach_edits(docs: DataFrame, edits: DataFrame, apply: Callable[[Column], Column]) -> DataFrame:
     """Add the fields of ``apply(edit)`` to each document; the edit is null where there is none.
 
-    ``edits`` has two columns: a unique ``doc_id``, and the edit.
+    ``edits`` has one row per ``doc_id``, or per ``doc_id`` and ``text_hash``, and then the edit.
     """
-    key, edit = (f"{name}_{uuid.uuid4().hex}" for name in ("key", "edit"))
-    joined = docs.join(edits.toDF(key, edit), F.col("doc_id") == F.col(key), "left")
-    return with_fields(joined, apply(F.col(edit))).drop(key, edit)
+    keys = {"doc_id": F.col("doc_id"), "text_hash": text_hash()}
+    aliases = {name: f"{name}_{uuid.uuid4().hex}" for name in edits.columns}
+    *shared, edit = edits.columns
+    matches = [keys[name] == F.col(aliases[name]) for name in shared]
+    joined = docs.join(edits.withColumnsRenamed(aliases), matches, "left")
+    return with_fields(joined, apply(F.col(aliases[edit]))).drop(*aliases.values())
 
 
 def drop_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlife.llm.joins import attach_edits, join_counted
+from fleetlife.llm.joins import attach_edits, join_counted, text_hash
 from fleetlife.storage import write_scratch
 
 # Sketches of 2**10 registers err by about 3%. Estimates within a quarter of the threshold, which
@@ -22,7 +22,7 @@ def remove_boilerplate(
     Lines end at a line feed and are compared by a 64-bit hash, without outer blanks. Blank lines
     always stay, and so do lines that are frequent on few sites. All null sites count as one site.
     A null text stays null, a text of nothing but boilerplate becomes empty, and rows without a
-    ``doc_id`` are neither counted nor changed.
+    ``doc_id`` are neither counted nor changed. Rows that share an id each lose only their own lines.
 
     With ``keep_first``, the document with the smallest ``doc_id`` keeps its copies of a line, so
     that a text mirrored on many sites does not vanish from all of them.
@@ -34,21 +34,18 @@ def remove_boilerplate(
     removals = (
         join_counted(lines, site_spread(lines, min_sites), ["line_hash"])
         .where(unwanted)
-        .groupBy("doc_id")
+        .groupBy("doc_id", "text_hash")
         .agg(F.collect_set("line_nr"))
     )
     return attach_edits(docs, removals, _without_lines)
 
 
 def hashed_lines(docs: DataFrame, site: str) -> DataFrame:
-    """``doc_id``, ``site_hash``, ``line_nr`` (from 0) and ``line_hash`` of each non-blank line."""
-    numbered = docs.where(F.col("doc_id").isNotNull()).select(
-        "doc_id",
-        F.xxhash64(site).alias("site_hash"),
-        F.posexplode(F.split("text", "\n")).alias("line_nr", "line"),
-    )
-    content = F.btrim("line", F.lit(BLANKS))
-    return numbered.where(content != "").withColumn("line_hash", F.xxhash64(content)).drop("line")
+    """Each non-blank line's ``doc_id``, ``line_nr`` from 0, and hashes of text, site and line."""
+    identified = docs.where(F.col("doc_id").isNotNull())
+    hashed = identified.select("doc_id", "text", text_hash(), F.xxhash64(site).alias("site_hash"))
+    lines = F.posexplode(_line_hashes()).alias("line_nr", "line_hash")
+    return hashed.select("doc_id", "text_hash", "site_hash", lines).dropna(subset="line_hash")
 
 
 def site_spread(lines: DataFrame, min_sites: int) -> DataFrame:
@@ -77,6 +74,12 @@ def site_spread(lines: DataFrame, min_sites: int) -> DataFrame:
     return write_scratch(decided.drop("exact", "estimate"))
 
 
+def _line_hashes() -> Column:
+    """The hash of each line of ``text``, or null for a blank one."""
+    contents = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(BLANKS)))
+    return F.transform(contents, lambda content: F.when(content != "", F.xxhash64(content)))
+
+
 def _without_lines(line_nrs: Column) -> Column:
     def join_others(lines: Column) -> Column:
         others = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), line_nrs)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife.llm.batches import as_bytes, batched, whole_text
-from fleetlife.llm.joins import attach_edits, join_counted
+from fleetlife.llm.joins import attach_edits, join_counted, text_hash
 from fleetlife.storage import write_scratch
 
 # A line feed, a stop with its closing marks before white space, or a full-width stop in UTF-8.
@@ -73,16 +73,17 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = DEFAULT_RULE) -> Dat
     The first occurrence of a span, by ``doc_id`` and then by position, is no repeat. Spans are
     compared with A-Z lower-cased and white space collapsed, and a sentence leaves together with the
     white space after it. A later copy of a whole text becomes empty. Null texts, texts too short
-    for one span and rows without a ``doc_id`` are returned as they are.
+    for one span and rows without a ``doc_id`` are returned as they are. Rows that share an id do
+    not count as repeats of each other, and each loses only its own sentences.
     """
     repeats = repeated_spans(docs, rule)
-    ranges = repeats.groupBy("doc_id").agg(F.collect_list(F.array("start", "end")))
+    ranges = repeats.groupBy("doc_id", "text_hash").agg(F.collect_list(F.array("start", "end")))
     cut = F.arrow_udf(_cut_batch, "STRUCT<text STRING, bytes_removed BIGINT>").asNondeterministic()
     return attach_edits(docs, ranges, lambda edit: cut(F.make_valid_utf8("text"), edit))
 
 
 def repeated_spans(docs: DataFrame, rule: SpanRule = DEFAULT_RULE) -> DataFrame:
-    """The ``doc_id`` and byte range (``start``, ``end``) of each repeat of an earlier span."""
+    """Each repeat of an earlier span: ``doc_id``, ``text_hash``, and bytes ``start`` to ``end``."""
 
     def hash_spans(texts: pa.Array) -> pa.Array:
         per_text = [rule.spans(text) for text in as_bytes(texts)]
@@ -92,8 +93,9 @@ def repeated_spans(docs: DataFrame, rule: SpanRule = DEFAULT_RULE) -> DataFrame:
         return pa.ListArray.from_arrays(np.cumsum([0, *map(len, per_text)], dtype=np.int32), fields)
 
     hashed = batched(lambda: hash_spans, SPANS_TYPE)(whole_text())
-    identified = docs.where(F.col("doc_id").isNotNull()).select("doc_id", hashed.alias("spans"))
-    spans = write_scratch(identified.select("doc_id", F.inline("spans")))
+    identified = docs.where(F.col("doc_id").isNotNull())
+    listed = identified.select("doc_id", text_hash(), hashed.alias("spans"))
+    spans = write_scratch(listed.select("doc_id", "text_hash", F.inline("spans")))
     counted = spans.groupBy("high", "low").agg(
         F.count("*").alias("occurrences"), F.min("doc_id").alias("first_doc_id")
     )
@@ -101,7 +103,7 @@ def repeated_spans(docs: DataFrame, rule: SpanRule = DEFAULT_RULE) -> DataFrame:
     return (
         join_counted(spans, repeated, ["high", "low"])
         .where((F.col("doc_id") > F.col("first_doc_id")) | F.col("again"))
-        .select("doc_id", "start", "end")
+        .select("doc_id", "text_hash", "start", "end")
     )
 
 

@@ -44,6 +44,14 @@ def test_the_first_document_may_keep_its_lines(pages):
     assert column(cleaned, "lines_removed") == [0] * 4 + [1] * 4 + [0] * 9
 
 
+def test_different_texts_under_one_id_lose_only_their_own_lines(spark):
+    texts = ["Menu\nold", "new\nMenu", None, "Menu"]
+    docs = documents(spark, texts, doc_id=[1, 1, 1, 2], source=list("aaab"), nr=[0, 1, 2, 3])
+    cleaned = remove_boilerplate(docs, min_sites=2)
+    assert column(cleaned, "text", key="nr") == ["old", "new", None, ""]
+    assert column(cleaned, "lines_removed", key="nr") == [1, 1, 0, 1]
+
+
 def test_counts_near_the_threshold_are_exact_where_sketches_are_not(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_HOT_KEYS", 10)
     spreads = F.explode(F.lit([*range(1990, 2010), 6000])).alias("line_hash")
@@ -98,6 +106,14 @@ def test_later_runs_of_three_sentences_go(spark):
     assert column(cleaned, "bytes_removed") == [0, 10, 0, 8, 0]
 
 
+def test_different_texts_under_one_id_lose_only_their_own_sentences(spark):
+    texts = ["A. B. C.", "A. B. C. X.", "Déjà vu. Y. Z."]
+    docs = documents(spark, texts, doc_id=[1, 2, 2], nr=[0, 1, 2], text_hash=texts)
+    cleaned = remove_repeated_spans(docs, SpanRule(min_bytes=1))
+    assert column(cleaned, "text", key="nr") == [texts[0], "X.", texts[2]]
+    assert column(cleaned, "text_hash", key="nr") == texts
+
+
 def test_spans_of_odd_long_and_much_copied_texts(spark, monkeypatch):
     monkeypatch.setattr(joins, "MIN_HOT_ROWS", 20)
     passage, one_sentence = prose("shared", 56), prose("long", 40).replace(".", "")
