@@ -1,8 +1,12 @@
 """Removing boilerplate: lines that appear on many different sites."""
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlife.llm.batches import with_fields
 from fleetlife.llm.joins import attach_edits, join_counted, text_hash
 from fleetlife.storage import write_scratch
 
@@ -11,6 +15,9 @@ from fleetlife.storage import write_scratch
 SKETCH_BITS = 10
 UNCERTAIN_SHARE = 0.25
 
+# At 16 bytes a line, this keeps the broadcast list of boilerplate within 64 MB.
+MAX_BROADCAST_LINES = 4_000_000
+
 BLANKS = " \t\r\x0b\x0c\u00a0"
 
 
@@ -26,13 +33,23 @@ def remove_boilerplate(
 
     With ``keep_first``, the document with the smallest ``doc_id`` keeps its copies of a line, so
     that a text mirrored on many sites does not vanish from all of them.
+
+    Up to ``MAX_BROADCAST_LINES`` different boilerplate lines are broadcast, and the texts stay
+    where they are. With more, the texts are shuffled once to meet their line numbers.
     """
     lines = write_scratch(hashed_lines(docs, site))
+    spread = site_spread(lines, min_sites)
+    boilerplate = spread.where("is_boilerplate")
+    if boilerplate.count() <= MAX_BROADCAST_LINES:
+        # The line numbers pass through an output column, so that they can clash with no other.
+        marked = docs.withColumn("lines_removed", _listed_line_nrs(boilerplate, keep_first))
+        return with_fields(marked, _without_lines(F.col("lines_removed")))
+
     unwanted = F.col("is_boilerplate")
     if keep_first:
         unwanted &= F.col("doc_id") != F.col("first_doc_id")
     removals = (
-        join_counted(lines, site_spread(lines, min_sites), ["line_hash"])
+        join_counted(lines, spread, ["line_hash"])
         .where(unwanted)
         .groupBy("doc_id", "text_hash")
         .agg(F.collect_set("line_nr"))
@@ -80,6 +97,30 @@ def _line_hashes() -> Column:
     return F.transform(contents, lambda content: F.when(content != "", F.xxhash64(content)))
 
 
+def _listed_line_nrs(boilerplate: DataFrame, keep_first: bool) -> Column:
+    """The numbers of a row's lines that are to go because ``boilerplate`` has them; or null."""
+    listed = boilerplate.select("line_hash", F.xxhash64("first_doc_id")).toArrow()
+    in_order = [column.to_numpy() for column in listed.sort_by("line_hash").columns]
+    shared = boilerplate.sparkSession.sparkContext.broadcast(in_order)
+
+    def find(lines: pa.Array, owners: pa.Array) -> pa.Array:
+        known, first_owners = shared.value
+        hashes, rows = lines.flatten(), pc.list_parent_indices(lines).to_numpy()
+        filled, values = np.flatnonzero(hashes.is_valid()), hashes.drop_null().to_numpy()
+        places = np.searchsorted(known, values)
+        goes = places < len(known)
+        goes[goes] = known[places[goes]] == values[goes]
+        if keep_first:
+            goes[goes] = first_owners[places[goes]] != owners.to_numpy()[rows[filled[goes]]]
+        going, row_starts = filled[goes], np.searchsorted(rows, np.arange(len(lines) + 1))
+        offsets = np.searchsorted(going, row_starts).astype(np.int32)
+        line_nrs = (going - row_starts[rows[going]]).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, line_nrs, mask=pa.array(np.diff(offsets) == 0))
+
+    lines = F.when(F.col("doc_id").isNotNull(), _line_hashes())
+    return F.arrow_udf(find, "ARRAY<INT>").asNondeterministic()(lines, F.xxhash64("doc_id"))
+
+
 def _without_lines(line_nrs: Column) -> Column:
     def join_others(lines: Column) -> Column:
         others = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), line_nrs)

@@ -30,7 +30,12 @@ def pages(spark):
     return documents(spark, texts, host=sites, line=texts, lines_removed=texts)
 
 
-def test_only_lines_on_enough_distinct_sites_go(pages):
+@pytest.fixture(params=[line_dedup.MAX_BROADCAST_LINES, -1], ids=["broadcast", "joined"])
+def either_route(request, monkeypatch):
+    monkeypatch.setattr(line_dedup, "MAX_BROADCAST_LINES", request.param)
+
+
+def test_only_lines_on_enough_distinct_sites_go(pages, either_route):
     cleaned = remove_boilerplate(pages, site="host", min_sites=3)
     changed = {0: ("first\n\nOurs", 2), 2: ("\nOurs", 1), 3: ("", 1)}
     expected = [(nr, *changed.get(nr, (text, 0))) for nr, (_, text) in enumerate(PAGES)]
@@ -38,13 +43,13 @@ def test_only_lines_on_enough_distinct_sites_go(pages):
     assert rows(cleaned, "doc_id", "text", "lines_removed") == expected
 
 
-def test_the_first_document_may_keep_its_lines(pages):
+def test_the_first_document_may_keep_its_lines(pages, either_route):
     nameless = pages.where("doc_id = 3").withColumn("doc_id", F.lit(None))
     cleaned = remove_boilerplate(pages.union(pages).union(nameless), "host", 3, keep_first=True)
     assert column(cleaned, "lines_removed") == [0] * 4 + [1] * 4 + [0] * 9
 
 
-def test_different_texts_under_one_id_lose_only_their_own_lines(spark):
+def test_different_texts_under_one_id_lose_only_their_own_lines(spark, either_route):
     texts = ["Menu\nold", "new\nMenu", None, "Menu"]
     docs = documents(spark, texts, doc_id=[1, 1, 1, 2], source=list("aaab"), nr=[0, 1, 2, 3])
     cleaned = remove_boilerplate(docs, min_sites=2)
@@ -52,6 +57,16 @@ def test_different_texts_under_one_id_lose_only_their_own_lines(spark):
     assert column(cleaned, "lines_removed", key="nr") == [1, 1, 0, 1]
 
 
+def test_without_boilerplate_nothing_changes(pages, either_route):
+    assert column(remove_boilerplate(pages, "host"), "text") == [text for _, text in PAGES]
+
+
+def test_a_short_list_of_boilerplate_is_removed_without_a_shuffle(pages, capsys):
+    remove_boilerplate(pages, site="host", min_sites=3).explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
+
+
 def test_counts_near_the_threshold_are_exact_where_sketches_are_not(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_HOT_KEYS", 10)
     spreads = F.explode(F.lit([*range(1990, 2010), 6000])).alias("line_hash")
@@ -63,13 +78,13 @@ def test_counts_near_the_threshold_are_exact_where_sketches_are_not(spark, monke
     assert is_far_above and estimate != 6000 == pytest.approx(estimate, 0.1)
 
 
-def test_a_document_of_very_many_lines(spark):
+def test_a_document_of_very_many_lines(spark, either_route):
     own = [f"line {nr}" for nr in range(50_000)]
     docs = documents(spark, ["\nMenu\n".join(own), "Menu"], source=["a", "b"])
     assert column(remove_boilerplate(docs, min_sites=2), "text") == ["\n".join(own), ""]
 
 
-def test_line_dedup_of_the_sample_matches_its_statement(spark, sample_dir):
+def test_line_dedup_of_the_sample_matches_its_statement(spark, sample_dir, either_route):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
         expected = connection.sql(jobs.LINE_DEDUP_SQL).to_arrow_table()
@@ -132,6 +147,6 @@ def test_substring_dedup_of_the_sample(spark, sample_dir, sample_documents):
     assert column(jobs.substring_dedup(spark, sample_dir), "text") == expected
 
 
-def test_empty_tables(spark):
+def test_empty_tables(spark, either_route):
     empty = documents(spark, [], source=[])
     assert remove_boilerplate(empty).collect() == remove_repeated_spans(empty).collect() == []
