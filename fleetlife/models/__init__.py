@@ -5,23 +5,21 @@ them. Every model adds ``prediction``, which is null exactly where a feature is.
 """
 
 from fleetlife.models.base import TrainingSet
-from fleetlife.models.boosting import GradientBoosting
+from fleetlife.models.boosting import BoostedModel, GradientBoosting
 from fleetlife.models.forest import ForestModel, RandomForest
 from fleetlife.models.linear import LeastSquares, LinearModel
-from fleetlife.models.penalised_boosting import PenalisedBoosting, PenalisedBoostingModel
 from fleetlife.models.svr import KernelSVR, KernelSVRModel
 from fleetlife.models.tuning import grid_search, score_grid
 from fleetlife.models.validation import cross_validate, evaluate_holdout
 
 __all__ = [
+    "BoostedModel",
     "ForestModel",
     "GradientBoosting",
     "KernelSVR",
     "KernelSVRModel",
     "LeastSquares",
     "LinearModel",
-    "PenalisedBoosting",
-    "PenalisedBoostingModel",
     "RandomForest",
     "TrainingSet",
     "cross_validate",

@@ -1,12 +1,6 @@
 """The sensor choices and model settings of the three standard studies."""
 
-from fleetlife.models import (
-    GradientBoosting,
-    KernelSVR,
-    LeastSquares,
-    PenalisedBoosting,
-    RandomForest,
-)
+from fleetlife.models import GradientBoosting, KernelSVR, LeastSquares, RandomForest
 from fleetlife.operators.scaling import Standardizer, polynomial_terms
 from fleetlife.schema import derived_names, sensor_names
 
@@ -36,7 +30,7 @@ REGIME_FEATURES = (
 REGIME_MODELS = {
     "linear": LeastSquares(REGIME_FEATURES),
     "forest": RandomForest(REGIME_FEATURES, max_depth=15, max_features="sqrt"),
-    "boosted": PenalisedBoosting(REGIME_FEATURES, max_depth=6, learning_rate=0.05, l1=0.1),
+    "boosted": GradientBoosting(REGIME_FEATURES, max_depth=6, learning_rate=0.05, l1=0.1),
 }
 
 # Tuned-forest study: the sensors that pass screening, the search grid, and its usual winner.
