@@ -175,7 +175,7 @@ def _split_across_tasks(
             for members, *inside in growth.in_portions(is_asked, slots, sample):
                 sums = growth.label_sums(*inside, len(members))
                 nodes = growth.leaves(tree, positions[members], sums)
-                by_node = grower.histograms(nodes, *inside).swapaxes(0, 1).reshape(len(nodes), -1)
+                by_node = grower.histograms(nodes, *inside).reshape(-1, len(nodes)).T
                 yield _shares(tree, positions[members], sender, np.hstack([sums.T, by_node]))
 
     def decide(key: tuple, shares: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -74,19 +74,18 @@ class Grower:
         return sample
 
     def histograms(self, nodes: np.ndarray, slots: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """Draws, then label sums, by node, candidate and bin. Row ``i`` is in node ``slots[i]``."""
+        """Draws, then label sums, by candidate, bin and node. Row ``i`` is in node ``slots[i]``."""
         n_features, n_bins = self.edges.shape
         draws = rows["draws"].astype(float)
         weights = draws, draws * rows["label"]
         bins, row_starts = rows["bins"].ravel(), np.arange(len(rows)) * n_features
-        sums = np.empty((2, len(nodes), self.features_per_split, n_bins))
-        first_cells = slots * n_bins
+        sums = np.empty((2, self.features_per_split, n_bins * len(nodes)))
         for nr, features in enumerate(self._candidates(nodes).T):
-            cells = first_cells + bins.take(row_starts + features.take(slots))
+            own_bins = bins.take(row_starts + features.take(slots))
+            cells = own_bins * np.int32(len(nodes)) + slots
             for kind, weight in enumerate(weights):
-                counted = np.bincount(cells, weight, len(nodes) * n_bins)
-                sums[kind, :, nr] = counted.reshape(-1, n_bins)
-        return sums
+                sums[kind, nr] = np.bincount(cells, weight, n_bins * len(nodes))
+        return sums.reshape(2, -1, n_bins, len(nodes))
 
     def may_split(self, nodes: np.ndarray) -> np.ndarray:
         """Which ``nodes`` lie above the depth limit and hold more than one label."""
@@ -94,19 +93,24 @@ class Grower:
         return is_mixed & (nodes["node_pos"] < 2**self.max_depth - 1)
 
     def split(self, nodes: np.ndarray, histograms: np.ndarray) -> np.ndarray:
-        """The leaves ``nodes``, each turned into its best split if it has one that gains."""
+        """The leaves ``nodes``, each turned into its best split if it has one that gains.
+
+        The work is done in place, so ``histograms`` is overwritten.
+        """
         n_bins, each = self.edges.shape[1], np.arange(len(nodes))
-        below = histograms.reshape(-1, n_bins) @ np.triu(np.ones((n_bins, n_bins)))
-        left_weight, left_sum = below.reshape(2, len(nodes), -1)
-        balance = left_weight * (nodes["weight"][:, None] - left_weight)
-        gain = np.square(left_sum - left_weight * nodes["mean_label"][:, None])
-        gain *= balance > 0
-        gain /= np.maximum(balance, 1)
-        best = gain.argmax(axis=1)
-        gains = self.may_split(nodes) & (gain[each, best] > NOISE * nodes["impurity"])
+        below = histograms.reshape(2, -1, n_bins, len(nodes))
+        for nr in range(1, n_bins):
+            below[:, :, nr] += below[:, :, nr - 1]
+        left_weight, left_sum = below.reshape(2, -1, len(nodes))
+        balance = left_weight * (nodes["weight"].copy() - left_weight)
+        np.putmask(balance, balance == 0, np.inf)
+        left_sum -= left_weight * nodes["mean_label"].copy()
+        gain = np.divide(np.square(left_sum, out=left_sum), balance, out=balance)
+        best = (gain == gain.max(axis=0)).argmax(axis=0)
+        gains = self.may_split(nodes) & (gain[best, each] > NOISE * nodes["impurity"])
         decided = nodes.copy()
         decided["feature"] = np.where(gains, self._candidates(nodes)[each, best // n_bins], LEAF)
-        decided["last_left_bin"], decided["left_weight"] = best % n_bins, left_weight[each, best]
+        decided["last_left_bin"], decided["left_weight"] = best % n_bins, left_weight[best, each]
         return decided
 
     def grow(self, tree: int, position: int, rows: np.ndarray) -> np.ndarray:
