@@ -25,7 +25,8 @@ class VotesAtDepths:
         return [mean_label] * len(self.limits)
 
     def record(self, ballots: np.ndarray, move: "Move") -> None:
-        ballots[bisect_right(self.limits, move.depth) :, move.rows] = move.after
+        for votes in ballots[bisect_right(self.limits, move.depth) :]:
+            votes[move.rows] = move.after
 
 
 @dataclass(frozen=True)
@@ -105,15 +106,18 @@ class FlatForest:
         rows, at = np.arange(len(x)), np.full(len(x), root)
         values, reached = x.ravel(), at.copy()
         while (moving := self.children.take(2 * at) != LEAF).any():
-            rows, at = rows[moving], at[moving]
+            if not moving.all():
+                rows, at = rows[moving], at[moving]
             feature = self.feature.take(at)
             value = values.take(rows * x.shape[1] + feature)
             at = self.children.take(2 * at + (value > self.threshold.take(at)))
-            known = ~np.isnan(value)
-            after = np.where(known, self.mean_label.take(at), np.nan)
+            missing, after = np.isnan(value), self.mean_label.take(at)
+            after[missing] = np.nan
             ballot.record(ballots, Move(depth, rows, feature, after))
-            rows, at, depth = rows[known], at[known], depth + 1
+            if missing.any():
+                rows, at = rows[~missing], at[~missing]
             reached[rows] = at
+            depth += 1
         return self.next_piece[reached]
 
 
