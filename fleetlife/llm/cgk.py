@@ -12,6 +12,7 @@ points depend only on nearby content, so a text and a passage choose the same on
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from typing import ClassVar, Protocol
 
 import numpy as np
 
@@ -66,6 +67,16 @@ class Walk:
         return keys
 
 
+class Keying(Protocol):
+    """A way to key texts. Of a passage, the keys at multiples of ``stride`` are indexed."""
+
+    stride: int
+
+    def keys(self, text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray]]: ...
+
+    def join(self, texts: Sequence[bytes]) -> tuple[bytes, np.ndarray]: ...
+
+
 @dataclass(frozen=True)
 class Scheme:
     """Windows of ``width`` bytes, at most ``spacing`` apart, and the walks that hash them."""
@@ -73,6 +84,7 @@ class Scheme:
     width: int
     spacing: int
     walks: tuple[Walk, ...] = ()
+    stride: ClassVar[int] = 1
 
     def keys(self, text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The starts of the windows of ``text`` and their keys in all tables, in portions."""
@@ -96,11 +108,13 @@ class Scheme:
 class PassageIndex:
     """The hash tables of some passages. Neither they nor the texts may hold zero bytes."""
 
-    def __init__(self, passages: Sequence[bytes], scheme: Scheme):
+    def __init__(self, passages: Sequence[bytes], scheme: Keying):
         self.scheme = scheme
         joined, begins = scheme.join(passages)
         starts, keys = map(np.hstack, zip(*scheme.keys(joined), strict=True))
-        owners = np.repeat(_locate(starts, begins)[0].astype(np.int32), len(keys))
+        owners, places = _locate(starts, begins)
+        indexed = places % scheme.stride == 0
+        keys, owners = keys[:, indexed], np.repeat(owners[indexed].astype(np.int32), len(keys))
         order = np.argsort(keys.T, axis=None, kind="stable")
         keys, owners = keys.T.ravel()[order], owners[order]
         is_new = np.append(True, (keys[1:] != keys[:-1]) | (owners[1:] != owners[:-1]))
@@ -121,7 +135,8 @@ class PassageIndex:
             collisions = np.unique(asked_at << 31 | self._owners[entries])
             text_nr, place = _locate(collisions >> 31, begins)
             found.append(np.column_stack([text_nr, collisions & (2**31 - 1), place]))
-        return np.unique(np.vstack(found), axis=0)
+        rows = np.vstack(found)
+        return rows[np.lexsort(rows.T[::-1])]
 
     def _look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions, in ``keys`` and in the index, of all pairs of equal keys."""

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife.llm.batches import as_bytes, balanced_batches, batched, whole_text
-from fleetlife.llm.cgk import PassageIndex, calibrate, window_width
+from fleetlife.llm.cgk import Keying, PassageIndex, calibrate, window_width
+from fleetlife.llm.grams import GramFilter, Pieces
 from fleetlife.llm.joins import drop_documents
 from fleetlife.operators.frames import union_all
 from fleetlife.storage import write_scratch
@@ -22,6 +23,9 @@ from fleetlife.storage import write_scratch
 NOT_WORD = bytes(range(32)) + string.punctuation.encode()
 NOT_WORD_TO_SPACE = bytes.maketrans(NOT_WORD, b" " * len(NOT_WORD))
 
+# Shorter passages have too few windows for walks to find them cheaply; they are sought by pieces.
+MIN_WALKED_BYTES = 72
+
 
 @dataclass(frozen=True)
 class LeakRule:
@@ -30,7 +34,8 @@ class LeakRule:
     Texts are compared as lower-cased UTF-8, with each run of ASCII punctuation and white space as
     one space. An item leaks if a stretch of a document differs from it by at most ``edit_rate``
     edits per byte of the item. Items under ``min_item_bytes`` occur by chance and never leak. Lines
-    of at least ``min_line_bytes`` also leak on their own, as other steps may have cut the rest.
+    of at least ``min_line_bytes`` also leak on their own, as other steps may have cut the rest. So
+    do the first and last line together, which remain when the inner ones go as boilerplate.
 
     Unedited leaks are always found. Of those with the full number of random edits, about
     ``target_recall`` or more are. Nothing is reported without an exact check.
@@ -39,7 +44,7 @@ class LeakRule:
     edit_rate: float = 0.05
     target_recall: float = 0.98
     min_item_bytes: int = 24
-    min_line_bytes: int = 72
+    min_line_bytes: int = 24
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -49,9 +54,22 @@ class LeakRule:
     def passages(self, item: str) -> list[bytes]:
         """What to look for on behalf of one benchmark item."""
         whole, *lines = normalise(pa.array([item, *item.split("\n")]))
-        found = {line for line in lines if len(line) >= self.min_line_bytes}
+        ends = b" ".join(lines[:1] + lines[1:][-1:]).strip()
+        found = {line for line in [*lines, ends] if len(line) >= self.min_line_bytes}
         return sorted(found | {whole}) if len(whole) >= self.min_item_bytes else []
 
+    def size_class(self, passage_bytes: int) -> int:
+        """Equal for passages with equal pieces, or with windows within the same power of two."""
+        if passage_bytes < MIN_WALKED_BYTES:
+            return -Pieces.suiting(passage_bytes, self.edit_rate).width
+        return window_width(passage_bytes, self.edit_rate).bit_length()
+
+    def keying(self, passages: Sequence[bytes]) -> Keying:
+        """How to key texts in search of ``passages``, which are of one size class."""
+        if len(passages[0]) < MIN_WALKED_BYTES:
+            return Pieces.suiting(len(passages[0]), self.edit_rate)
+        return calibrate(passages, self.edit_rate, self.target_recall, self.seed)
+
 
 DEFAULT_RULE = LeakRule()
 
@@ -123,24 +141,24 @@ def infix_distance(pattern: bytes, text: bytes) -> int:
 class Matcher:
     """The indexes of one block of passages, each of which comes with its item's id.
 
-    Passages share an index if the windows that suit them lie within the same power of two.
+    The passages of one size class share an index.
     """
 
     def __init__(self, block: Sequence[tuple[bytes, int | None]], rule: LeakRule):
-        by_width = defaultdict(list)
+        by_size = defaultdict(list)
         for entry in block:
-            by_width[window_width(len(entry[0]), rule.edit_rate).bit_length()].append(entry)
+            by_size[rule.size_class(len(entry[0]))].append(entry)
         self._edit_rate = rule.edit_rate
         self._classes = []
-        for members in by_width.values():
+        for members in by_size.values():
             passages = [passage for passage, _ in members]
-            scheme = calibrate(passages, rule.edit_rate, rule.target_recall, rule.seed)
-            self._classes.append((members, PassageIndex(passages, scheme)))
+            index = PassageIndex(passages, rule.keying(passages))
+            self._classes.append((members, index, GramFilter(passages, rule.edit_rate)))
 
     def matches(self, texts: Sequence[bytes]) -> Iterator[tuple[int, int | None, int]]:
         """The position in ``texts``, item id and edit distance of each verified match."""
-        for members, index in self._classes:
-            candidates = index.candidates(texts).tolist()
+        for members, index, grams in self._classes:
+            candidates = grams.plausible(texts, index.candidates(texts)).tolist()
             for (text_nr, passage_nr), rows in groupby(candidates, itemgetter(0, 1)):
                 passage, item_id = members[passage_nr]
                 allowed = int(self._edit_rate * len(passage))

@@ -58,6 +58,17 @@ def test_edited_copies_are_found_at_the_target_recall(rule):
     assert len(found) >= (rule.target_recall - 0.02) * len(passages)
 
 
+@pytest.mark.parametrize("edit_rate", [0, 0.05, 0.125, 0.25])
+def test_no_edited_copy_of_a_short_passage_is_missed(edit_rate):
+    rng = np.random.default_rng(3)
+    passages = [prose(nr).encode()[: 24 + nr % 48] for nr in range(480)]
+    matcher = Matcher([(passage, nr) for nr, passage in enumerate(passages)], LeakRule(edit_rate))
+    copies = [cgk.edited_copy(p, int(edit_rate * len(p)), rng) for p in passages]
+    for texts in (copies, [copy[cgk.CONTEXT_BYTES : -cgk.CONTEXT_BYTES] for copy in copies]):
+        assert {match[:2] for match in matcher.matches(texts)} == {(nr, nr) for nr in range(480)}
+    assert list(matcher.matches([b""])) == []
+
+
 def test_exact_copies_are_found_at_every_offset(monkeypatch):
     passages = [prose(0, 9).encode(), b"a" * 60, b"ab" * 30]
     matcher = Matcher([(passage, nr) for nr, passage in enumerate(passages)], LeakRule())
