@@ -41,7 +41,7 @@ class LeakRule:
     ``target_recall`` or more are. Nothing is reported without an exact check.
     """
 
-    edit_rate: float = 0.05
+    edit_rate: float = 0.125
     target_recall: float = 0.98
     min_item_bytes: int = 24
     min_line_bytes: int = 24

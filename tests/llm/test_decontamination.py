@@ -58,6 +58,18 @@ def test_edited_copies_are_found_at_the_target_recall(rule):
     assert len(found) >= (rule.target_recall - 0.02) * len(passages)
 
 
+def test_reworded_and_trimmed_items_are_leaks():
+    passages = [prose(nr, 25).encode() for nr in range(100)]
+    matcher = Matcher([(passage, nr) for nr, passage in enumerate(passages)], LeakRule())
+    # Edits made up for the test: two words replaced, two dropped, and the last tenth cut.
+    words = [passage.split() for passage in passages]
+    replaced = [b" ".join([*w[:6], b"other", *w[7:17], b"wording", *w[18:]]) for w in words]
+    dropped = [b" ".join(w[:6] + w[7:17] + w[18:]) for w in words]
+    trimmed = [passage[: len(passage) * 9 // 10] for passage in passages]
+    for copies in (replaced, dropped, trimmed):
+        assert {match[:2] for match in matcher.matches(copies)} == {(nr, nr) for nr in range(100)}
+
+
 @pytest.mark.parametrize("edit_rate", [0, 0.05, 0.125, 0.25])
 def test_no_edited_copy_of_a_short_passage_is_missed(edit_rate):
     rng = np.random.default_rng(3)
