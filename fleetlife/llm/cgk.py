@@ -10,6 +10,7 @@ embedded from several starting points, for a length that follows from the passag
 points depend only on nearby content, so a text and a passage choose the same ones.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import ClassVar, Protocol
@@ -152,29 +153,41 @@ def window_width(passage_bytes: int, edit_rate: float) -> int:
     return min(2 * passage_bytes // 3, round(EDITS_PER_WINDOW / max(edit_rate, 0.01)))
 
 
+def length_band(passage_bytes: int) -> int:
+    """Lengths in one band differ by a factor of less than the root of two."""
+    return (passage_bytes**2).bit_length()
+
+
 def calibrate(
     passages: Sequence[bytes], edit_rate: float, target_recall: float, seed: int
 ) -> Scheme:
     """Add walks, then shorten the windows, until edited copies of ``passages`` are found enough.
 
-    The copies carry the full number of edits allowed, at random places. Windows and spacing fit
-    into the shortest passage, so an unedited copy is always found.
+    The copies carry the full number of edits allowed, at random places. Each length band must reach
+    ``target_recall`` on its own, as long passages would hide the misses of short ones. Windows and
+    spacing fit into the shortest passage, so an unedited copy is always found.
     """
     rng = np.random.default_rng(seed)
     width = window_width(min(map(len, passages)), edit_rate)
-    # Length only adds chances of a collision, so trying the start of a long passage errs safely.
-    tried = [passages[nr][: 8 * width] for nr in rng.permutation(len(passages))[:RECALL_TRIALS]]
-    originals = np.arange(RECALL_TRIALS) % len(tried)
+    bands = defaultdict(list)
+    for nr in rng.permutation(len(passages)):
+        # Length only adds chances of a collision, so trying a long passage's start errs safely.
+        start = passages[nr][: 8 * width]
+        bands[length_band(len(start))].append(start)
+    tried, originals = [], np.empty(0, int)
+    for members in bands.values():
+        originals = np.append(originals, len(tried) + np.arange(RECALL_TRIALS) % len(members))
+        tried += members[:RECALL_TRIALS]
     copies = [edited_copy(tried[nr], int(edit_rate * len(tried[nr])), rng) for nr in originals]
     while width >= 4:
-        scheme, found = Scheme(width, width // 2), set()
+        scheme, found = Scheme(width, width // 2), np.zeros(len(copies), bool)
         for _ in range(MAX_WALKS):
             walk = Walk.draw(width, rng)
             scheme = replace(scheme, walks=(*scheme.walks, walk))
             index = PassageIndex(tried, replace(scheme, walks=(walk,)))
             copy_nr, passage_nr, _ = index.candidates(copies).T
-            found.update(copy_nr[originals[copy_nr] == passage_nr].tolist())
-            if len(found) >= target_recall * RECALL_TRIALS:
+            found[copy_nr[originals[copy_nr] == passage_nr]] = True
+            if found.reshape(len(bands), RECALL_TRIALS).mean(axis=1).min() >= target_recall:
                 return scheme
         width = 3 * width // 4
     raise ValueError(f"a recall of {target_recall} is out of reach at an edit rate of {edit_rate}")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetlife.llm.batches import as_bytes, balanced_batches, batched, whole_text
 from fleetlife.llm.cgk import Keying, PassageIndex, calibrate, window_width
-from fleetlife.llm.grams import GramFilter, Pieces
+from fleetlife.llm.grams import GramFilter, Pieces, may_contain
 from fleetlife.llm.joins import drop_documents
 from fleetlife.operators.frames import union_all
 from fleetlife.storage import write_scratch
@@ -165,7 +165,9 @@ class Matcher:
                 if len(texts[text_nr]) < len(passage) - allowed:
                     continue
                 windows = _windows([place for _, _, place in rows], len(passage), allowed)
-                distance = min(infix_distance(passage, texts[text_nr][at]) for at in windows)
+                stretches = (texts[text_nr][at] for at in windows)
+                near = (text for text in stretches if may_contain(text, passage, allowed))
+                distance = min((infix_distance(passage, text) for text in near), default=np.inf)
                 if distance <= allowed:
                     yield text_nr, item_id, distance
 

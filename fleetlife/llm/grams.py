@@ -7,7 +7,6 @@ import numpy as np
 
 from fleetlife.llm import cgk
 
-GRAM_BYTES = 5
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -43,23 +42,25 @@ class Pieces:
 class GramFilter:
     """Rules out places around which too few of a passage's grams occur (Ukkonen, 1992).
 
-    An edit spoils at most ``GRAM_BYTES`` grams, so no place with a match is ruled out.
+    An edit spoils at most ``gram_bytes`` grams, so no place with a match is ruled out.
     """
 
-    def __init__(self, passages: Sequence[bytes], edit_rate: float):
+    def __init__(self, passages: Sequence[bytes], edit_rate: float, gram_bytes: int = 5):
+        self._gram_bytes = gram_bytes
         joined, begins = _join(passages)
         lengths = np.diff(begins) - 1
         allowed = (edit_rate * lengths).astype(int)
-        self._reach, self._needed = lengths + allowed, lengths + 1 - (allowed + 1) * GRAM_BYTES
-        self._shift = 64 - min(len(joined).bit_length() + 7, 25)
-        self._occupied = np.zeros(2 ** (64 - self._shift), bool)
-        owners = np.repeat(np.arange(len(passages)), lengths + 1)[:-1]
-        self._occupied[self._slots(_grams(joined), owners)] = True
+        self._reach, self._needed = lengths + allowed, lengths + 1 - (allowed + 1) * gram_bytes
+        # Each passage marks its grams from its own offset on, so its lookups stay close together.
+        self._bits = min(int(lengths.max()).bit_length() + 6, 24)
+        self._offsets = begins * min(2**24 // len(joined), 128)
+        self._occupied = np.zeros(self._offsets[-1] + 2**self._bits, bool)
+        self._occupied[self._slots(joined) + np.repeat(self._offsets[:-1], lengths + 1)[:-1]] = True
 
     def plausible(self, texts: Sequence[bytes], candidates: np.ndarray) -> np.ndarray:
         """Those rows of a text, a passage and a place in the text that may be part of a match."""
         joined, begins = _join(texts)
-        grams, kept = _grams(joined), []
+        grams, kept = self._slots(joined), []
         portions = np.cumsum(2 * self._reach[candidates[:, 1]]) // cgk.SCAN_BYTES
         for rows in np.split(candidates, np.flatnonzero(np.diff(portions)) + 1):
             shared, offsets, _ = self._shared_around(rows, grams, begins)
@@ -81,13 +82,19 @@ class GramFilter:
         first = begin + np.maximum(place - reach, 0)
         sizes = np.minimum(begin + place + reach, begins[text_nr + 1] - 1) - first
         offsets = np.cumsum(sizes) - sizes
-        around = grams[np.arange(sizes.sum()) + np.repeat(first - offsets, sizes)]
-        slots = self._slots(around, np.repeat(passage_nr, sizes))
+        around = grams.take(np.arange(sizes.sum()) + np.repeat(first - offsets, sizes))
+        slots = around + np.repeat(self._offsets[passage_nr], sizes)
         return self._occupied.take(slots), offsets, sizes
 
-    def _slots(self, grams: np.ndarray, owners: np.ndarray) -> np.ndarray:
-        keys = (_hashes(grams, GRAM_BYTES) + owners.view(np.uint64)) * MIXER
-        return (keys >> self._shift).view(np.int64)
+    def _slots(self, text: bytes) -> np.ndarray:
+        hashes = _hashes(_grams(text), self._gram_bytes)
+        hashes >>= 64 - self._bits
+        return hashes.view(np.int64)
+
+
+def may_contain(text: bytes, passage: bytes, edits: int) -> bool:
+    """False if ``text`` lacks more disjoint pieces of ``passage`` than ``edits`` can spoil."""
+    return sum(passage[at : at + 4] not in text for at in range(0, len(passage), 4)) <= edits
 
 
 def _join(texts: Sequence[bytes]) -> tuple[bytes, np.ndarray]:
@@ -100,4 +107,6 @@ def _grams(text: bytes) -> np.ndarray:
 
 
 def _hashes(grams: np.ndarray, width: int) -> np.ndarray:
-    return (grams & np.uint64(256**width - 1)) * MIXER
+    hashes = grams & np.uint64(256**width - 1)
+    hashes *= MIXER
+    return hashes

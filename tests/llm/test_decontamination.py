@@ -58,6 +58,15 @@ def test_edited_copies_are_found_at_the_target_recall(rule):
     assert len(found) >= (rule.target_recall - 0.02) * len(passages)
 
 
+@pytest.mark.parametrize("rule", [LeakRule(), LeakRule(edit_rate=0.05)])
+def test_long_passages_do_not_hide_the_misses_of_short_ones(rule):
+    rng = np.random.default_rng(7)
+    passages = [prose(nr).encode()[: 80 if nr < 10 else 400] for nr in range(600)]
+    matcher = Matcher([(passage, nr) for nr, passage in enumerate(passages)], rule)
+    copies = [cgk.edited_copy(p, int(rule.edit_rate * 80), rng) for p in passages[:10] * 100]
+    assert len(list(matcher.matches(copies))) >= (rule.target_recall - 0.02) * len(copies)
+
+
 def test_reworded_and_trimmed_items_are_leaks():
     passages = [prose(nr, 25).encode() for nr in range(100)]
     matcher = Matcher([(passage, nr) for nr, passage in enumerate(passages)], LeakRule())
