@@ -8,10 +8,12 @@ from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 
 import numpy as np
 
-# The fit goes in rounds of this many steps, each of which admits at most this many more columns.
+# The fit goes in rounds of this many steps. Each admits this many more columns, or as many as have
+# a weight already if those are more.
 STEPS_PER_ROUND = 30
 COLUMNS_PER_ROUND = 300
 
@@ -48,7 +50,7 @@ class SparseRows:
 
 
 def fit_cumulative_link(
-    rows: SparseRows, levels: np.ndarray, l1: float, l2: float, max_steps: int
+    rows: SparseRows, levels: np.ndarray, l1: float, l2: float, max_steps: int | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights and thresholds of highest likelihood under an elastic-net penalty.
 
@@ -56,25 +58,41 @@ def fit_cumulative_link(
     fitted as the first one and the logarithms of the gaps, which keeps them in order.
 
     Most weights end at 0. So each round reads all columns once, and takes its steps only on those
-    that have a weight already or whose slope overcomes the penalty by most.
+    that have a weight already or whose slope overcomes the penalty by most. The fit ends when the
+    loss has settled and no column waits, or when no step lowers the loss. If ``max_steps`` ends it
+    sooner, ``waiting_columns`` tells which columns were left out.
     """
     gaps, weights = np.zeros(levels.max()), np.zeros(rows.columns.max() + 1)
-    for taken in range(0, max_steps, STEPS_PER_ROUND):
-        _, by_score, _ = log_loss(rows.times(weights), _thresholds(gaps), levels)
+    limit, settled = np.inf if max_steps is None else max_steps, False
+    for taken in count(0, STEPS_PER_ROUND):
+        waiting = waiting_columns(rows, levels, weights, _thresholds(gaps), l1)
+        if taken >= limit or (settled and len(waiting) == 0):
+            break
         is_chosen = weights != 0
-        pull = np.abs(rows.transposed_times(by_score))
-        waiting = np.flatnonzero((pull > l1) & ~is_chosen)
-        is_chosen[waiting[np.argsort(-pull[waiting], kind="stable")[:COLUMNS_PER_ROUND]]] = True
-        best = minimise(
+        is_chosen[waiting[: max(COLUMNS_PER_ROUND, is_chosen.sum())]] = True
+        start = np.concatenate([gaps, weights[is_chosen]])
+        best, settled = minimise(
             partial(_smooth_loss, rows=rows.only(is_chosen), levels=levels, l2=l2),
-            np.concatenate([gaps, weights[is_chosen]]),
+            start,
             np.repeat([0, l1], [len(gaps), is_chosen.sum()]),
-            min(STEPS_PER_ROUND, max_steps - taken),
+            min(STEPS_PER_ROUND, limit - taken),
         )
+        if np.array_equal(best, start):
+            break
         gaps, weights[is_chosen] = np.split(best, [len(gaps)])
     return weights, _thresholds(gaps)
 
 
+def waiting_columns(
+    rows: SparseRows, levels: np.ndarray, weights: np.ndarray, thresholds: np.ndarray, l1: float
+) -> np.ndarray:
+    """The columns without a weight whose slope overcomes ``l1``, the steepest first."""
+    _, by_score, _ = log_loss(rows.times(weights), thresholds, levels)
+    pull = np.abs(rows.transposed_times(by_score))
+    waiting = np.flatnonzero((pull > l1) & (weights == 0))
+    return waiting[np.argsort(-pull[waiting], kind="stable")]
+
+
 def _thresholds(gaps: np.ndarray) -> np.ndarray:
     return np.cumsum([gaps[0], *np.exp(np.minimum(gaps[1:], 10))])
 
@@ -109,8 +127,11 @@ def minimise(
     point: np.ndarray,
     l1: np.ndarray,
     max_steps: int,
-) -> np.ndarray:
-    """Minimise ``smooth(x) + l1 . abs(x)`` by orthant-wise L-BFGS (Andrew and Gao, 2007)."""
+) -> tuple[np.ndarray, bool]:
+    """Minimise ``smooth(x) + l1 . abs(x)`` by orthant-wise L-BFGS (Andrew and Gao, 2007).
+
+    Returns the best point, and whether the value settled within ``max_steps``.
+    """
     value, gradient = smooth(point)
     value += l1 @ np.abs(point)
     history = deque(maxlen=10)
@@ -127,7 +148,7 @@ def minimise(
             if trial_value < value + 1e-4 * min(slope @ (trial - point), 0):
                 break
         else:
-            break
+            return point, True
         moved = trial - point
         turned = np.where(moved == 0, 0, trial_gradient - gradient)
         if moved @ turned > 0:
@@ -135,8 +156,8 @@ def minimise(
         settled = value - trial_value < 1e-6 * value
         point, value, gradient = trial, trial_value, trial_gradient
         if settled:
-            break
-    return point
+            return point, True
+    return point, False
 
 
 def _newton_step(slope: np.ndarray, history: deque) -> np.ndarray:

@@ -1,5 +1,6 @@
 """Grading documents by ordinal regression on hashed text features."""
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -13,12 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife.llm.batches import BatchFunction, batched, list_array, whole_text
-from fleetlife.llm.ordinal import SparseRows, fit_cumulative_link
+from fleetlife.llm.ordinal import SparseRows, fit_cumulative_link, waiting_columns
 from fleetlife.llm.text_features import TextFeatures
 from fleetlife.stages import Stage
 
+logger = logging.getLogger(__name__)
+
 MODEL_SCHEMA = (
-    "grades ARRAY<BIGINT>, thresholds ARRAY<DOUBLE>, columns ARRAY<BIGINT>, weights ARRAY<DOUBLE>"
+    "grades ARRAY<BIGINT>, thresholds ARRAY<DOUBLE>, columns ARRAY<BIGINT>, weights ARRAY<DOUBLE>,"
+    " left_out BIGINT"
 )
 
 
@@ -31,6 +35,8 @@ class QualityGrader(Stage, Estimator):
 
     The fit takes a bounded sample: at most ``max_examples`` ratings, drawn by a hash of their id,
     and of those as many as have ``max_entries`` feature values together, at some 40 bytes each.
+    It goes on until every feature that overcomes ``l1`` has a weight, and logs a warning if it ends
+    sooner, as it may with ``max_steps``.
     """
 
     ratings: DataFrame
@@ -39,7 +45,7 @@ class QualityGrader(Stage, Estimator):
     hash_bits: int = 22
     l1: float = 1.0
     l2: float = 0.01
-    max_steps: int = 300
+    max_steps: int | None = None
 
     def _fit(self, docs: DataFrame) -> "QualityModel":
         features = TextFeatures(self.hash_bits)
@@ -66,7 +72,10 @@ class QualityGrader(Stage, Estimator):
         fit = partial(_fit_sample, max_entries=self.max_entries, **settings)
         in_order = examples.repartition(1).sortWithinPartitions("draw", "grade")
         fitted = in_order.select("grade", "features.*").mapInArrow(fit, MODEL_SCHEMA).collect()
-        return QualityModel(*(fitted[0] if fitted else ([], [], [], [])), self.hash_bits)
+        *fields, left_out = fitted[0] if fitted else ([], [], [], [], 0)
+        if left_out:
+            logger.warning("the grader did not converge: %d features still lack a weight", left_out)
+        return QualityModel(*fields, self.hash_bits)
 
 
 @dataclass(eq=False)
@@ -119,7 +128,7 @@ class QualityModel(Stage, Model):
 
 
 def _fit_sample(
-    batches: Iterator[pa.RecordBatch], max_entries: int, **settings: float
+    batches: Iterator[pa.RecordBatch], max_entries: int, **settings: float | None
 ) -> Iterator[pa.RecordBatch]:
     sample, room = [], max_entries
     for batch in batches:
@@ -132,7 +141,7 @@ def _fit_sample(
     table = pa.Table.from_batches(sample)
     grades, levels = np.unique(table["grade"], return_inverse=True)
     coded = pc.list_flatten(table["columns"]).combine_chunks().dictionary_encode()
-    weights, thresholds = np.zeros(len(coded.dictionary)), np.zeros(0)
+    weights, thresholds, left_out = np.zeros(len(coded.dictionary)), np.zeros(0), 0
     if len(grades) > 1:
         rows = SparseRows(
             pc.list_value_length(table["columns"]).to_numpy(),
@@ -140,7 +149,9 @@ def _fit_sample(
             pc.list_flatten(table["values"]).to_numpy(),
         )
         weights, thresholds = fit_cumulative_link(rows, levels, **settings)
+        left_out = len(waiting_columns(rows, levels, weights, thresholds, settings["l1"]))
     columns = coded.dictionary.to_numpy().astype(np.int64)
     fields = grades, thresholds, columns[weights != 0], weights[weights != 0]
-    names = ["grades", "thresholds", "columns", "weights"]
-    yield pa.record_batch([list_array([field], field.dtype.type) for field in fields], names)
+    names = ["grades", "thresholds", "columns", "weights", "left_out"]
+    lists = [list_array([field], field.dtype.type) for field in fields]
+    yield pa.record_batch([*lists, pa.array([left_out])], names)
