@@ -76,8 +76,13 @@ def fit_boosted_penalised(
 
     Every test reading gets a row. One in an unseen regime has no features and so no prediction.
     """
+
+    def stored_features(train: DataFrame, truth: DataFrame) -> tuple[DataFrame, PipelineModel]:
+        table, recipe = features.multi_regime_features(train, truth)
+        return materialize(table), recipe
+
     learner, fleet = presets.REGIME_MODELS["boosted"], load_fleet(spark, data_dir, "varied")
-    return _fit_on_features(learner, features.multi_regime_features, *fleet, output)
+    return _fit_on_features(learner, stored_features, *fleet, output)
 
 
 def score_new_deliveries(
