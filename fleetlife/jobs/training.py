@@ -49,12 +49,15 @@ def fit_linear(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_linear(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and save the linear model, and predict for every steady test reading."""
-    return _fit_on_sensors(LeastSquares(presets.SCREENED_SENSORS), spark, data_dir, output)
+    train, test = _steady_splits(spark, data_dir)
+    return _fit_on_sensors(LeastSquares(presets.SCREENED_SENSORS), train, test, output)
 
 
 def fit_forest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and save the tuned random forest, and predict for every steady test reading."""
-    return _fit_on_sensors(presets.TUNED_FOREST, spark, data_dir, output)
+    train, test = _steady_splits(spark, data_dir)
+    stored = materialize(features.model_input(train, presets.SCREENED_SENSORS))
+    return _fit_on_sensors(presets.TUNED_FOREST, stored, test, output)
 
 
 def fit_boosted(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -195,9 +198,8 @@ def _steady_splits(spark: SparkSession, data_dir: str) -> Sequence[DataFrame]:
 
 
 def _fit_on_sensors(
-    learner: Estimator, spark: SparkSession, data_dir: str, output: str | None
+    learner: Estimator, train: DataFrame, test: DataFrame, output: str | None
 ) -> DataFrame:
-    train, test = _steady_splits(spark, data_dir)
     return _save_and_predict(PipelineModel([learner.fit(train)]), test, output)
 
 

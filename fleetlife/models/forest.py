@@ -39,6 +39,9 @@ DEEPEST = 30
 # A subtree is grown in one task once at most this many draws reach it.
 MAX_SUBTREE_ROWS = 1_000_000
 
+# A block of binned rows ends with the batch that takes it beyond this many.
+BLOCK_ROWS = 2**20
+
 # Trees are grown in groups with at most this many draws together, or else one by one.
 MAX_GROUP_ROWS = 10**11
 
@@ -100,7 +103,7 @@ class RandomForest(Regressor):
         def fit(fold: int | None) -> ForestModel:
             grower = Grower(edges[fold], *settings)
             rows = without_fold(training.rows, fold).select("row_hash", "label", *features)
-            blocks = _binned_blocks(rows, grower)
+            blocks = _binned_blocks(_in_few_tasks(rows, training), grower)
             if training.n_rows > MAX_SUBTREE_ROWS:
                 blocks = materialize(blocks)
             grown = (_grow(blocks, training.n_rows, grower, trees) for trees in groups)
@@ -151,15 +154,31 @@ def saved_nodes(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _in_few_tasks(rows: DataFrame, training: TrainingSet) -> DataFrame:
+    """``rows`` in as few tasks as fill whole blocks and keep all cores busy.
+
+    Every block sends a share to every node, so small blocks make that work outgrow the rows. Sums
+    of fractional labels depend on their order, and so keep tasks that are the same on any cluster.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = cores * math.ceil(training.n_rows / (cores * BLOCK_ROWS))
+    may_join = training.label_type != "f8" and 2 * n_tasks <= training.n_tasks
+    return rows.coalesce(n_tasks) if may_join else rows
+
+
 def _binned_blocks(rows: DataFrame, grower: Grower) -> DataFrame:
-    """One packed block for each task. ``rows`` has ``row_hash``, ``label`` and the features."""
+    """Packed blocks of ``rows``, which has ``row_hash``, ``label`` and the features."""
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = []
-        for batch in batches:
+    def next_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        n_rows = 0
+        for batch in filter(len, batches):
             hashes, labels, *features = map(np.asarray, batch.columns)
-            parts.append((hashes.copy(), labels.astype(grower.label_type), grower.binned(features)))
-        if any(len(hashes) for hashes, _, _ in parts):
+            yield hashes.copy(), labels.astype(grower.label_type), grower.binned(features)
+            if (n_rows := n_rows + len(hashes)) > BLOCK_ROWS:
+                return
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while parts := list(next_block(batches)):
             packed = [[np.concatenate(field).tobytes()] for field in zip(*parts, strict=True)]
             yield pa.record_batch(packed, ["hashes", "labels", "bins"])
 
