@@ -8,14 +8,16 @@ from fleetlife.operators import pruning, trees
 from fleetlife.operators.frames import complete_rows
 from fleetlife.operators.labels import label_rul
 from fleetlife.plans import presets, studies
-from fleetlife.plans.features import smoothed_training_table
+from fleetlife.plans.features import model_input, smoothed_training_table
 from fleetlife.schema import SENSORS
 from fleetlife.sources.tables import load_readings, load_table
+from fleetlife.storage import materialize
 
 
 def tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the tuned forest on the steady fleet and list every node of every tree."""
-    forest = presets.TUNED_FOREST.fit(label_rul(load_readings(spark, data_dir, "steady_train")))
+    labelled = label_rul(load_readings(spark, data_dir, "steady_train"))
+    forest = presets.TUNED_FOREST.fit(materialize(model_input(labelled, presets.SCREENED_SENSORS)))
     sensor_nrs = F.lit([SENSORS.index(name) + 1 for name in forest.features])
     sensor_nr = F.coalesce(F.get(sensor_nrs, F.col("feature_nr") - 1), F.lit(trees.LEAF))
     renumbered = forest.nodes.withColumn("feature_nr", sensor_nr)

@@ -283,7 +283,7 @@ def _routed(
         columns = growth.by_feature(bins)
         for tree, positions in targets.items():
             draws, own_top = grower.draws(tree, hashes), top[top["tree_id"] == tree]
-            if reached := growth.route(own_top, positions, columns, np.flatnonzero(draws > 0)):
+            if reached := growth.route(own_top, positions, columns, draws > 0):
                 yield tree, hashes[0], Binned(bins, columns, labels, draws), reached
 
 

@@ -29,6 +29,9 @@ LARGE_NODE_ROWS = 2**11
 # Small nodes with about this many rows together are grown to their leaves before the next ones.
 SMALL_NODES_ROWS = 2**17
 
+# A node with at least this share of a block's rows is routed by a mask over all of them.
+MIN_MASKED_SHARE = 0.1
+
 # Below this many rows a node, summing both children beats subtracting one from the parent.
 MIN_ROWS_TO_SUBTRACT = 128
 
@@ -376,27 +379,36 @@ def by_feature(bins: np.ndarray) -> np.ndarray:
 def route(
     top: np.ndarray, targets: Iterable[int], columns: np.ndarray, rows: np.ndarray
 ) -> dict[int, np.ndarray]:
-    """Those of the numbered ``rows`` that reach each of ``targets`` below the ``top`` of one tree.
+    """The numbers of those ``rows`` that reach each of ``targets`` below the ``top`` of one tree.
 
-    ``columns`` has the bins by feature and row. Branches that lead to no target are not followed,
-    and a target that no row reaches is left out.
+    ``rows`` are numbers or a mask, and ``columns`` has the bins by feature and row. Branches that
+    lead to no target are not followed, and a target that no row reaches is left out.
     """
     rules, on_the_way = _rules(top), set()
     for position in targets:
         while position >= 0 and position not in on_the_way:
             on_the_way.add(position)
             position = (position - 1) // 2
-    reached, pending = {}, [(0, rows)] if on_the_way and len(rows) else []
+    reached, pending = {}, [(0, rows)] if on_the_way else []
     while pending:
         position, rows = pending.pop()
+        is_mask = rows.dtype == bool
+        if is_mask and (
+            position not in rules or np.count_nonzero(rows) < MIN_MASKED_SHARE * len(rows)
+        ):
+            rows, is_mask = rows.nonzero()[0], False
+        if not len(rows):
+            continue
         if position not in rules:
             reached[position] = rows
             continue
         feature, last_left_bin = rules[position]
-        goes_right = gather(columns[feature], rows) > last_left_bin
+        bins = columns[feature] if is_mask else gather(columns[feature], rows)
+        goes_right = bins > last_left_bin
         for child, goes_there in enumerate((~goes_right, goes_right), 2 * position + 1):
-            if child in on_the_way and len(own := goes_there.nonzero()[0]):
-                pending.append((child, gather(rows, own)))
+            if child in on_the_way:
+                own = rows & goes_there if is_mask else gather(rows, goes_there.nonzero()[0])
+                pending.append((child, own))
     return reached
 
 
